@@ -1,96 +1,5 @@
-"""Shared fixtures: one local Spark session, table folders, a DuckDB
-connection over the same Parquet tables, and a row-set comparison."""
+"""Fixtures shared by the test modules live in ``sparkfixtures``."""
 
-from __future__ import annotations
+from sparkfixtures import odd, sf0001, sf001, spark
 
-import datetime as dt
-import math
-import os
-import tempfile
-from collections import Counter
-
-import pytest
-from pyspark.sql import SparkSession
-
-TABLES = ("zone_features", "bundle_files", "code_lists", "code_requests",
-          "selection_actions", "vehicles", "telemetry_raw")
-
-
-def data_root() -> str:
-    return os.environ["TEST_DATA_DIR"]
-
-
-@pytest.fixture(scope="session")
-def spark():
-    scratch = tempfile.mkdtemp(prefix="geopresence-tests-")
-    session = (SparkSession.builder.master("local[4]")
-               .appName("geopresence-tests")
-               .config("spark.sql.shuffle.partitions", "8")
-               .config("spark.ui.enabled", "false")
-               .config("spark.sql.session.timeZone", "UTC")
-               .config("spark.sql.adaptive.enabled", "true")
-               .config("spark.checkpoint.dir", scratch)
-               .getOrCreate())
-    session.sparkContext.setLogLevel("ERROR")
-    yield session
-    session.stop()
-
-
-@pytest.fixture(scope="session")
-def sf001() -> str:
-    return os.path.join(data_root(), "sf0.01")
-
-
-@pytest.fixture(scope="session")
-def sf0001() -> str:
-    return os.path.join(data_root(), "sf0.001")
-
-
-@pytest.fixture(scope="session")
-def odd() -> str:
-    return os.path.join(data_root(), "odd")
-
-
-def duck(folder: str):
-    import duckdb
-    con = duckdb.connect()
-    con.execute("SET TimeZone = 'UTC'")
-    for t in TABLES:
-        path = os.path.join(folder, f"{t}.parquet")
-        if os.path.exists(path):
-            con.execute(f"CREATE VIEW {t} AS SELECT * FROM read_parquet('{path}')")
-    return con
-
-
-def _norm(v):
-    if isinstance(v, float):
-        if math.isnan(v):
-            return "nan"
-        return round(v, 6)
-    if isinstance(v, (list, tuple)):
-        return tuple(_norm(x) for x in v)
-    if isinstance(v, dict):
-        return tuple(sorted((k, _norm(x)) for k, x in v.items()))
-    if isinstance(v, dt.datetime):
-        if v.tzinfo is not None:
-            v = v.astimezone(dt.timezone.utc).replace(tzinfo=None)
-        return v
-    if hasattr(v, "asDict"):
-        return _norm(v.asDict())
-    return v
-
-
-def normalized(rows) -> Counter:
-    return Counter(tuple(_norm(x) for x in r) for r in rows)
-
-
-def assert_same_rows(spark_df, duck_rows, columns=None):
-    """Compare a Spark frame with DuckDB rows as multisets (order ignored)."""
-    got_df = spark_df.select(*columns) if columns else spark_df
-    got = normalized(tuple(r) for r in got_df.collect())
-    want = normalized(duck_rows)
-    missing = want - got
-    extra = got - want
-    assert not missing and not extra, (
-        f"{sum(missing.values())} rows missing, e.g. {list(missing)[:3]}; "
-        f"{sum(extra.values())} rows extra, e.g. {list(extra)[:3]}")
+__all__ = ["odd", "sf0001", "sf001", "spark"]

@@ -15,7 +15,7 @@ from geopresence.plans import fleet
 from geopresence.session import join_path, new_run_dir
 from geopresence.sources.state_table import StateTable
 from geopresence.sources.tables import Tables
-from conftest import assert_same_rows, duck
+from sparkfixtures import assert_same_rows, duck
 
 CASES = {
     "ingest_telemetry": sql.INGEST_TELEMETRY_SQL,

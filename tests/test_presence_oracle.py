@@ -7,7 +7,7 @@ import pytest
 
 from geopresence.operators import matching_sql as sql
 from geopresence.plans import presence
-from conftest import assert_same_rows, duck
+from sparkfixtures import assert_same_rows, duck
 
 CASES = {
     "zone_key_binding": sql.ZONE_KEY_BINDING_SQL,

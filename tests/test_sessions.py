@@ -9,7 +9,7 @@ import pytest
 
 from geopresence.operators import matching_sql, sessions_sql
 from geopresence.plans import sessions
-from conftest import assert_same_rows, duck
+from sparkfixtures import assert_same_rows, duck
 
 SQL_CASES = {
     "search_zones": sessions_sql.SEARCH_ZONES_SQL,
