@@ -59,23 +59,29 @@ def match_summary(code_lists: DataFrame, requested: DataFrame, catalog: DataFram
     return _per_list(lists, counts, ["n_requested", "n_matched", "n_unmatched"])
 
 
-def flag_presence(code_lists: DataFrame, zone_features: DataFrame, requested: DataFrame) -> DataFrame:
+def flag_presence(code_lists: DataFrame, zone_features: DataFrame, requested: DataFrame,
+                  carry: tuple[str, ...] = ()) -> DataFrame:
     """Every feature of each usable list's upload with ``present``: the
     feature's key is one of the list's requested codes.
 
     The result is one row per (list, feature), so the list-to-features join
     is as large as the output and no larger; requested codes are distinct per
     list, so the marker join adds no rows.  A layer shared by many lists is a
-    hot join key; AQE splits such skewed partitions.
+    hot join key; AQE splits such skewed partitions.  ``carry`` names extra
+    feature columns to keep (for example ``geometry`` for drawing).  Any set
+    of ``(list_id, code)`` rows can stand for ``requested``, such as a
+    resolved selection.
     """
     lists = usable_lists(code_lists).select(*LIST_KEYS)
-    features = zone_features.select(F.col("upload_id").alias("zone_upload"), "feature_id", "ID", "DEP")
+    features = zone_features.select(F.col("upload_id").alias("zone_upload"), "feature_id", "ID", "DEP",
+                                    *carry)
     keyed = (lists.join(features, "zone_upload")
-             .select("list_id", "feature_id", zone_key(F.col("mode")).alias("code")))
-    req = requested.select("list_id", "code", F.lit(True).alias("_req"))
+             .select("list_id", "zone_upload", "mode", "feature_id", zone_key(F.col("mode")).alias("code"),
+                     *carry))
+    req = requested.select("list_id", "code", F.lit(True).alias("_req")).distinct()
     return (keyed.join(req, ["list_id", "code"], "left")
             .select("list_id", "feature_id", F.coalesce(F.col("_req"), F.lit(False)).alias("present"),
-                    "code"))
+                    "code", "zone_upload", "mode", *carry))
 
 
 def style_features(presence: DataFrame, active: str = ACTIVE_FILL, inactive: str = INACTIVE_FILL,

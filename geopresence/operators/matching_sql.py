@@ -227,3 +227,35 @@ RESOLVE_SELECTION_SQL = _with(RESOLVED_CTE) + "SELECT list_id, code, source FROM
 INVERT_SELECTION_SQL = _with(RESOLVED_CTE) + """
 SELECT u.list_id, c.code FROM usable u JOIN catalog c ON c.upload_id = u.zone_upload AND c.mode = u.mode
 EXCEPT SELECT list_id, code FROM resolved"""
+
+PRESENCE_MAPS_FROM_CODE_LISTS_SQL = _with(RESOLVED_CTE, f"""kfc AS (
+  SELECT upload_id, mode, code, count(*) AS n FROM (
+    SELECT upload_id, 'postal' AS mode, {pad_postal_sql('ID')} AS code FROM zone_features WHERE ID IS NOT NULL
+    UNION ALL SELECT upload_id, 'dept', DEP FROM zone_features WHERE DEP IS NOT NULL) GROUP BY ALL),
+per_list AS (
+  SELECT u.list_id, u.zone_upload, u.mode,
+    (SELECT count(*) FROM zone_features f WHERE f.upload_id = u.zone_upload) AS n_features,
+    (SELECT count(*) FROM catalog c WHERE c.upload_id = u.zone_upload AND c.mode = u.mode) AS n_zones,
+    (SELECT count(*) FROM requested r WHERE r.list_id = u.list_id) AS n_requested,
+    (SELECT count(*) FROM matched m WHERE m.list_id = u.list_id) AS n_matched,
+    (SELECT count(*) FROM resolved s WHERE s.list_id = u.list_id) AS n_selected,
+    (SELECT coalesce(sum(k.n), 0) FROM resolved s JOIN kfc k
+       ON k.upload_id = u.zone_upload AND k.mode = u.mode AND k.code = s.code
+     WHERE s.list_id = u.list_id) AS n_present_features
+  FROM usable u)""") + """
+SELECT list_id, CASE WHEN n_matched > 0 THEN 'csv' ELSE 'default' END AS source,
+       n_features, n_zones, n_requested, n_matched, n_requested - n_matched AS n_unmatched, n_selected,
+       CASE WHEN n_selected > 0 THEN n_selected / n_zones * 100 END AS coverage_pct,
+       CASE WHEN n_selected > 0 THEN printf('%.1f', n_selected / n_zones * 100) || '%' END AS coverage_label,
+       CAST(n_present_features AS BIGINT) AS n_present_features
+FROM per_list"""
+
+PRESENCE_MAPS_CLI_SQL = _with() + """
+SELECT u.list_id,
+  (SELECT count(*) FROM requested r WHERE r.list_id = u.list_id) AS n_requested,
+  (SELECT count(*) FROM matched m WHERE m.list_id = u.list_id) AS n_found,
+  coalesce((SELECT list_sort(list(r.code)) FROM requested r WHERE r.list_id = u.list_id
+            AND NOT EXISTS (SELECT 1 FROM matched m WHERE m.list_id = r.list_id AND m.code = r.code)),
+           []) AS not_found,
+  (SELECT count(*) FROM matched m WHERE m.list_id = u.list_id) > 0 AS map_written
+FROM usable u"""

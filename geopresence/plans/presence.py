@@ -115,7 +115,8 @@ def flag_presence(spark: SparkSession, folder: str) -> DataFrame:
 def style_features(spark: SparkSession, folder: str) -> DataFrame:
     """Fill and outline of every feature of each list's presence layer."""
     i = _Inputs(spark, folder)
-    presence = matching.flag_presence(i.lists, i.features, i.requested).drop("code")
+    presence = matching.flag_presence(i.lists, i.features, i.requested).select(
+        "list_id", "feature_id", "present")
     return matching.style_features(presence)
 
 
