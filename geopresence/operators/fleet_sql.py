@@ -119,3 +119,20 @@ SELECT day, count(DISTINCT vin) AS n_vehicles FROM valid GROUP BY day"""
 
 DELAYS_SQL = _with() + """
 SELECT day, (epoch_us(arrival) - epoch_us(ts)) / 1000000.0 AS delay FROM messages"""
+
+TELEMETRY_ARCHIVE_BACKFILL_SQL = _with() + """
+SELECT day, vin, count(*) AS n_rows, min(ts) AS first_ts, max(ts) AS last_ts FROM messages GROUP BY day, vin"""
+
+TELEMETRY_DAILY_COMPACTION_SQL = _with() + """
+SELECT day, vin, count(*) AS n_rows FROM messages WHERE day = DATE '2024-03-15' GROUP BY day, vin"""
+
+TELEMETRY_STREAM_BUFFER_SQL = _with() + """
+SELECT vin, message_id, ts, day AS event_date, value AS payload, kafka_ts FROM messages"""
+
+STREAMING_VEHICLE_LATEST_STATE_SQL = _with() + """
+SELECT vin, ts, message_id, soc, charging_state FROM (
+  SELECT *, row_number() OVER (PARTITION BY vin ORDER BY ts DESC, message_id DESC) AS rn FROM messages)
+WHERE rn = 1"""
+
+STREAMING_HOURLY_MESSAGE_COUNTS_SQL = _with() + """
+SELECT date_trunc('hour', ts) AS hour, kind, count(*) AS n_messages FROM messages GROUP BY ALL"""

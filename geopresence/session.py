@@ -72,9 +72,39 @@ def shared_root(spark: SparkSession) -> str:
     return root
 
 
+# Folders created by this process; only files under them may be removed.
+_OWN_RUN_DIRS: set[str] = set()
+
+
 def new_run_dir(spark: SparkSession, job: str) -> str:
     """A fresh, unique folder for one run of ``job`` under the shared root."""
-    return _join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+    path = _join(shared_root(spark), "runs", f"{job}-{uuid.uuid4().hex[:12]}")
+    _OWN_RUN_DIRS.add(path.rstrip("/"))
+    return path
+
+
+def _strip_scheme(path: str) -> str:
+    return path[len("file:"):] if path.startswith("file:") else path
+
+
+def remove_own_files(spark: SparkSession, paths: list[str]) -> int:
+    """Delete files this process created under one of its run folders.
+
+    A path outside every run folder of this process (one that came from an
+    argument, a setting or the data) is refused.  Returns the number deleted.
+    """
+    roots = [_strip_scheme(r) for r in _OWN_RUN_DIRS]
+    jvm = spark._jvm
+    conf = spark._jsc.hadoopConfiguration()
+    deleted = 0
+    for p in paths:
+        plain = _strip_scheme(p)
+        if not any(plain.startswith(r.rstrip("/") + "/") for r in roots):
+            raise PermissionError(f"refusing to delete {p}: not created by this run")
+        hp = jvm.org.apache.hadoop.fs.Path(p)
+        if hp.getFileSystem(conf).delete(hp, False):
+            deleted += 1
+    return deleted
 
 
 def _join(base: str, *parts: str) -> str:

@@ -88,3 +88,20 @@ def test_rejects_cover_all_invalid_records(spark, odd):
     n_valid = ops.valid_records(raw).count()
     n_rejects = ops.rejected_records(raw).count()
     assert n_valid + n_rejects == raw.count()
+
+
+ARCHIVE_CASES = {
+    ("archive", "telemetry_archive_backfill"): sql.TELEMETRY_ARCHIVE_BACKFILL_SQL,
+    ("archive", "telemetry_daily_compaction"): sql.TELEMETRY_DAILY_COMPACTION_SQL,
+    ("streams", "telemetry_stream_buffer"): sql.TELEMETRY_STREAM_BUFFER_SQL,
+    ("streams", "streaming_vehicle_latest_state"): sql.STREAMING_VEHICLE_LATEST_STATE_SQL,
+    ("streams", "streaming_hourly_message_counts"): sql.STREAMING_HOURLY_MESSAGE_COUNTS_SQL,
+}
+
+
+@pytest.mark.parametrize("module,name", sorted(ARCHIVE_CASES))
+def test_archive_and_stream_jobs_match_reference_sql(spark, odd, module, name):
+    import importlib
+    job = getattr(importlib.import_module(f"geopresence.plans.{module}"), name)
+    want = duck(odd).execute(ARCHIVE_CASES[(module, name)]).fetchall()
+    assert_same_rows(job(spark, odd), want)
