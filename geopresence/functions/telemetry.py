@@ -62,36 +62,70 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
 
 
-def parse_records(raw: DataFrame) -> DataFrame:
-    """Raw records with the parsed message and a rejection ``reason``.
-
-    Adds ``vin, message_id, ts, day`` and the declared fields; ``reason`` is
-    null for a valid record, else ``null_value``, ``unparseable`` (not a JSON
-    object, truncated text included) or ``missing_field`` (vin, message_id or
-    ts absent, null or of the wrong type).
-    """
+def _checked(raw: DataFrame) -> DataFrame:
+    """Raw records with the variant parse ``_v`` and the checks ``_is_object``,
+    ``_ok`` and the event time ``_ts``."""
+    # Each step is its own projection, so the parse and the validity test
+    # are computed once per record and reused by every output column.
     parsed = raw.withColumn("_v", F.try_parse_json(F.col("value")))
-    is_object = F.coalesce(F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{"), F.lit(False))
-    vin_ok = (_vtype("$.vin") == "STRING") & (F.expr("variant_get(_v, '$.vin', 'string')") != "")
-    mid_ok = _vtype("$.message_id") == "BIGINT"
-    ts_text = F.expr("variant_get(_v, '$.ts', 'string')")
-    ts_type = _vtype("$.ts")
-    ts_from_text = F.when((ts_type == "STRING") & ts_text.rlike(ISO_TS_WITH_ZONE),
+    parsed = parsed.withColumns({
+        "_is_object": F.coalesce(F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{"), F.lit(False)),
+        "_vin_t": _vtype("$.vin"),
+        "_vin": F.expr("variant_get(_v, '$.vin', 'string')"),
+        "_mid_t": _vtype("$.message_id"),
+        "_ts_t": _vtype("$.ts"),
+    })
+    ts_from_text = F.when((F.col("_ts_t") == "STRING")
+                          & F.expr("variant_get(_v, '$.ts', 'string')").rlike(ISO_TS_WITH_ZONE),
                           F.expr("try_cast(variant_get(_v, '$.ts', 'string') AS TIMESTAMP)"))
-    ts_from_millis = F.when(ts_type == "BIGINT",
+    ts_from_millis = F.when(F.col("_ts_t") == "BIGINT",
                             F.timestamp_millis(F.expr("variant_get(_v, '$.ts', 'bigint')")))
     parsed = parsed.withColumn("_ts", F.coalesce(ts_from_text, ts_from_millis))
-    ok = F.coalesce(is_object & vin_ok & mid_ok & F.col("_ts").isNotNull(), F.lit(False))
-    reason = (F.when(F.col("value").isNull(), F.lit(REASON_NULL))
-               .when(~is_object, F.lit(REASON_UNPARSEABLE))
-               .when(~ok, F.lit(REASON_MISSING)))
-    typed = [F.when(ok, F.expr(f"try_variant_get(_v, '{path}', '{typ}')")).alias(name)
+    parsed = parsed.withColumn("_ok", F.coalesce(
+        F.col("_is_object") & (F.col("_vin_t") == "STRING") & (F.col("_vin") != "")
+        & (F.col("_mid_t") == "BIGINT") & F.col("_ts").isNotNull(), F.lit(False)))
+    return parsed
+
+
+def _reason() -> Column:
+    return (F.when(F.col("value").isNull(), F.lit(REASON_NULL))
+             .when(~F.col("_is_object"), F.lit(REASON_UNPARSEABLE))
+             .when(~F.col("_ok"), F.lit(REASON_MISSING)))
+
+
+def _message_struct() -> Column:
+    typed = [F.expr(f"try_variant_get(_v, '{path}', '{typ}')").alias(name)
              for name, (path, typ) in MESSAGE_FIELDS.items()]
-    return parsed.select(
-        *raw.columns,
-        reason.alias("reason"),
-        F.when(ok, F.expr("variant_get(_v, '$.vin', 'string')")).alias("vin"),
-        F.when(ok, F.expr("variant_get(_v, '$.message_id', 'bigint')")).alias("message_id"),
-        F.when(ok, F.col("_ts")).alias("ts"),
-        *typed,
-    ).withColumn("day", utc_day("ts"))
+    return F.struct(F.col("_vin").alias("vin"),
+                    F.expr("variant_get(_v, '$.message_id', 'bigint')").alias("message_id"),
+                    F.col("_ts").alias("ts"), utc_day(F.col("_ts")).alias("day"), *typed)
+
+
+def parse_records(raw: DataFrame) -> DataFrame:
+    """Raw records with the parsed message and a rejection ``reason``.
+
+    Adds ``vin, message_id, ts, day`` and the declared fields (null for an
+    invalid record); ``reason`` is null for a valid record, else
+    ``null_value``, ``unparseable`` (not a JSON object, truncated text
+    included) or ``missing_field`` (vin, message_id or ts absent, null or of
+    the wrong type).
+    """
+    m = _message_struct()
+    return _checked(raw).select(*raw.columns, _reason().alias("reason"),
+                                F.when(F.col("_ok"), m).alias("_m")).select(
+        *raw.columns, "reason", *[f"_m.{c}" for c in ["vin", "message_id", "ts", "day", *MESSAGE_FIELDS]])
+
+
+def valid_messages(raw: DataFrame) -> DataFrame:
+    """Only the valid records, with their parsed fields.
+
+    The records are split by a generator rather than a filter: a filter on
+    validity would be pushed below the parse and evaluate it twice, while a
+    generator keeps one parse per record."""
+    return _checked(raw).select(*raw.columns, F.inline(F.when(F.col("_ok"), F.array(_message_struct()))))
+
+
+def invalid_records(raw: DataFrame) -> DataFrame:
+    """Only the invalid records, with their ``reason`` (split like ``valid_messages``)."""
+    return _checked(raw).select(*raw.columns, F.inline(F.when(~F.col("_ok"), F.array(
+        F.struct(_reason().alias("reason"))))))

@@ -1,6 +1,6 @@
 """Fleet telemetry: validated messages, de-duplication and daily reports.
 
-Raw broker records are parsed once (``parse_records``).  A message is a
+Raw broker records are parsed once into typed messages (``valid_records``).  A message is a
 distinct ``(vin, message_id)``; re-sent copies collapse onto the copy that
 arrived first.  Every report is an aggregation with map-side partial
 aggregation, so a vehicle that sends a large share of all records does not
@@ -13,8 +13,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from ..functions.telemetry import (MESSAGE_FIELDS, RAW_KEYS, READINGS, hours_between, parse_records,
-                                   seconds_between, utc_day)
+from ..functions.telemetry import (MESSAGE_FIELDS, RAW_KEYS, READINGS, hours_between, invalid_records,
+                                   seconds_between, utc_day, valid_messages)
 
 MESSAGE_KEY = ["vin", "message_id"]
 MESSAGE_COLUMNS = ["vin", "message_id", "ts", "day", *MESSAGE_FIELDS]
@@ -22,13 +22,12 @@ MESSAGE_COLUMNS = ["vin", "message_id", "ts", "day", *MESSAGE_FIELDS]
 
 def valid_records(raw: DataFrame) -> DataFrame:
     """One row per valid record, copies included."""
-    return parse_records(raw).where(F.col("reason").isNull())
+    return valid_messages(raw)
 
 
 def rejected_records(raw: DataFrame) -> DataFrame:
     """One row per invalid record with its reason and the raw value."""
-    return (parse_records(raw).where(F.col("reason").isNotNull())
-            .select(*RAW_KEYS, "vin_key", "reason", F.col("value").alias("raw")))
+    return invalid_records(raw).select(*RAW_KEYS, "vin_key", "reason", F.col("value").alias("raw"))
 
 
 def ingested_messages(raw: DataFrame) -> DataFrame:
@@ -132,19 +131,21 @@ def vehicle_history(msgs: DataFrame, vin_frame: DataFrame, first_day: str, last_
 
 def telemetry_daily_audit(records: DataFrame) -> DataFrame:
     """Per arrival day (UTC date of ``kafka_ts``): records, invalid, valid,
-    distinct messages among the valid ones, and copies."""
-    rec = records.withColumn("arrival_day", utc_day("kafka_ts"))
-    totals = rec.groupBy("arrival_day").agg(
-        F.count(F.lit(1)).alias("n_records"),
-        F.count_if(F.col("reason").isNotNull()).alias("n_invalid"),
-        F.count_if(F.col("reason").isNull()).alias("n_valid"))
-    distinct = (rec.where(F.col("reason").isNull())
-                .select("arrival_day", *MESSAGE_KEY).distinct()
-                .groupBy("arrival_day").agg(F.count(F.lit(1)).alias("n_distinct")))
-    return (totals.join(distinct, "arrival_day", "left")
-            .withColumn("n_distinct", F.coalesce("n_distinct", F.lit(0).cast("bigint")))
-            .withColumn("n_copies", F.col("n_valid") - F.col("n_distinct"))
-            .select("arrival_day", "n_records", "n_invalid", "n_valid", "n_distinct", "n_copies"))
+    distinct messages among the valid ones, and copies.
+
+    ``records`` is ``parse_records`` output.  One pass: records are first
+    counted per (arrival day, vin, message_id), where every invalid record
+    of a day falls in the one null key, then rolled up per day.
+    """
+    per_key = (records.withColumn("arrival_day", utc_day("kafka_ts"))
+               .groupBy("arrival_day", *MESSAGE_KEY)
+               .agg(F.count(F.lit(1)).alias("n"), F.count_if(F.col("reason").isNull()).alias("v")))
+    return (per_key.groupBy("arrival_day").agg(
+        F.sum("n").cast("bigint").alias("n_records"),
+        F.sum("v").cast("bigint").alias("n_valid"),
+        F.count_if(F.col("vin").isNotNull()).alias("n_distinct"))
+        .select("arrival_day", "n_records", (F.col("n_records") - F.col("n_valid")).alias("n_invalid"),
+                "n_valid", "n_distinct", (F.col("n_valid") - F.col("n_distinct")).alias("n_copies")))
 
 
 def late_arrivals_report(msgs: DataFrame) -> DataFrame:

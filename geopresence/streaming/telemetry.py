@@ -19,7 +19,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from ..functions.telemetry import parse_records, utc_day, utc_hour
+from ..functions.telemetry import parse_records, utc_day, utc_hour, valid_messages
 from ..operators import archive
 from ..session import join_path
 
@@ -94,7 +94,7 @@ def start_latest_state(raw: DataFrame, out_path: str, checkpoint: str,
     """Keep, per vin, the message with the greatest ``(ts, message_id)`` in
     streaming state; each batch logs the vins it changed.  A late record older
     than the kept one changes nothing."""
-    valid = parse_records(raw).where(F.col("reason").isNull())
+    valid = valid_messages(raw)
     latest = (valid.groupBy("vin")
               .agg(F.max(F.struct("ts", "message_id", "soc", "charging_state")).alias("s"))
               .select("vin", "s.ts", "s.message_id", "s.soc", "s.charging_state"))
@@ -116,7 +116,7 @@ def start_hourly_counts(raw: DataFrame, out_path: str, checkpoint: str,
     holds every seen ``(vin, message_id)``, so copies never count twice and
     late records count whenever they arrive; each batch logs the counts it
     changed."""
-    valid = parse_records(raw).where(F.col("reason").isNull())
+    valid = valid_messages(raw)
     counts = (valid.dropDuplicates(["vin", "message_id"])
               .groupBy(utc_hour("ts").alias("hour"), "kind")
               .agg(F.count(F.lit(1)).alias("n_messages")))
