@@ -12,7 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import pad_postal
-from ..operators import fleet, spatial, zones
+from ..operators import fleet, spatial, vehicle_data, zones
 from ..session import join_path, new_run_dir
 from ..sources.state_table import StateTable
 from ..sources.tables import Tables
@@ -119,3 +119,26 @@ def fleet_presence_zones(spark: SparkSession, folder: str) -> DataFrame:
     return (coded.select("code", "vin", "message_id").distinct()
             .groupBy("code").agg(F.count(F.lit(1)).alias("n_messages"),
                                  F.count_distinct("vin").alias("n_vehicles")))
+
+
+def vehicle_data_cleaning(spark: SparkSession, folder: str) -> DataFrame:
+    """Distinct valid messages with implausible readings removed and flagged."""
+    t = Tables(spark, folder)
+    return vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+
+
+def vehicle_segmentation(spark: SparkSession, folder: str) -> DataFrame:
+    """Driving, charging and idle periods of every vehicle."""
+    t = Tables(spark, folder)
+    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+    return vehicle_data.segment_activity(clean)
+
+
+def battery_results(spark: SparkSession, folder: str) -> DataFrame:
+    """Battery figures per vehicle from cleaned messages and charging periods."""
+    t = Tables(spark, folder)
+    run = new_run_dir(spark, "battery_results")
+    clean_path = join_path(run, "clean")
+    vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles).write.parquet(clean_path)
+    clean = spark.read.parquet(clean_path)
+    return vehicle_data.battery_results(clean, vehicle_data.segment_activity(clean), t.vehicles)
