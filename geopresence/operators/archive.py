@@ -1,16 +1,16 @@
 """Telemetry buffer and daily Parquet archive.
 
-Valid messages are staged as JSON in a buffer laid out by vehicle, event day
-and micro-batch (``vin=…/event_date=…/batch_id=…``), at most 1000 records per
-file.  A nightly job compacts one event day into the archive, one Parquet
+Valid messages are staged as JSON in a buffer laid out by micro-batch,
+vehicle and event day (``batch_id=…/vin=…/event_date=…``), at most 1000
+records per file.  A nightly job compacts one event day into the archive, one Parquet
 file per vehicle per day under ``year=…/month=…/day=…/vin=…``, merging rows
 archived earlier so late arrivals are added without doubling anything.  Buffer
 files are removed only once every row they hold is in the archive.
 
-Every write is idempotent: a buffer batch overwrites only its own
-partitions, and compaction replaces only the partitions of the day it
-rebuilds (dynamic partition overwrite) from a staged copy, so a retried job
-after an executor or driver failure converges to the same files.
+Every write is idempotent and replaces exactly one folder: a buffer batch
+overwrites its ``batch_id=…`` folder, and compaction overwrites the folder of
+the day it rebuilds (from a staged copy), so a retried job after an executor
+or driver failure converges to the same files.
 """
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from ..functions.telemetry import utc_day
 
-BUFFER_PARTITIONS = ["vin", "event_date", "batch_id"]
+BUFFER_PARTITIONS = ["vin", "event_date"]
 ARCHIVE_PARTITIONS = ["year", "month", "day", "vin"]
 BUFFER_FILE_RECORDS = 1000
 # JSON timestamps keep microseconds and an explicit offset.
@@ -38,25 +38,25 @@ def _write_tasks(df: DataFrame) -> int:
     return int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
 
 
-def buffer_rows(records: DataFrame, batch_id: int) -> DataFrame:
+def buffer_rows(records: DataFrame) -> DataFrame:
     """Valid records of one batch in buffer form, copies within the batch
     collapsed onto the earliest (kafka_ts, partition, offset)."""
     order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
     kept = F.struct("ts", F.col("value").alias("payload"), "kafka_ts", "kafka_partition", "kafka_offset")
     return (records.groupBy("vin", "message_id").agg(F.min_by(kept, order).alias("r"))
             .select("vin", "message_id", "r.*")
-            .withColumn("event_date", utc_day("ts"))
-            .withColumn("batch_id", F.lit(batch_id).cast("bigint")))
+            .withColumn("event_date", utc_day("ts")))
 
 
-def write_buffer(rows: DataFrame, buffer_path: str, max_records: int = BUFFER_FILE_RECORDS) -> None:
-    """Stage buffer rows as JSON, one folder per vehicle, day and batch, at
-    most ``max_records`` per file.  Re-running a batch overwrites exactly its
-    own folders."""
+def write_buffer(rows: DataFrame, buffer_path: str, batch_id: int,
+                 max_records: int = BUFFER_FILE_RECORDS) -> None:
+    """Stage one batch as JSON under ``batch_id=<n>/``, one folder per
+    vehicle and day, at most ``max_records`` per file.  Re-running a batch
+    replaces exactly its own folder."""
     (rows.repartition(_write_tasks(rows), "vin", "event_date")
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+     .write.mode("overwrite")
      .option("maxRecordsPerFile", max_records).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
-     .partitionBy(*BUFFER_PARTITIONS).json(buffer_path))
+     .partitionBy(*BUFFER_PARTITIONS).json(f"{buffer_path.rstrip('/')}/batch_id={batch_id}"))
 
 
 def read_buffer(spark: SparkSession, buffer_path: str) -> DataFrame:
@@ -83,12 +83,22 @@ def with_archive_keys(rows: DataFrame) -> DataFrame:
 
 
 def write_archive(rows: DataFrame, archive_path: str) -> None:
-    """Write archive rows, one file per vehicle and day, replacing only the
-    (year, month, day, vin) partitions present in ``rows``."""
+    """Write (or rewrite) a whole archive, one file per vehicle and day."""
     (with_archive_keys(rows).select(*ARCHIVE_COLUMNS, "year", "month", "day")
      .repartition(_write_tasks(rows), *ARCHIVE_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-     .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path))
+     .write.mode("overwrite").partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path))
+
+
+def day_folder(archive_path: str, day: str) -> str:
+    y, m, d = (int(x) for x in day.split("-"))
+    return f"{archive_path.rstrip('/')}/year={y}/month={m}/day={d}"
+
+
+def write_archive_day(rows: DataFrame, archive_path: str, day: str) -> None:
+    """Replace one day of the archive with ``rows`` (all of that day), one
+    file per vehicle; other days are untouched."""
+    (rows.select(*ARCHIVE_COLUMNS).repartition(_write_tasks(rows), "vin")
+     .write.mode("overwrite").partitionBy("vin").parquet(day_folder(archive_path, day)))
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
@@ -101,7 +111,7 @@ def archive_day(spark: SparkSession, archive_path: str, day: str) -> DataFrame |
     """Archived rows of one day, or None when the day has none yet."""
     y, m, d = (int(x) for x in day.split("-"))
     jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(f"{archive_path}/year={y}/month={m}/day={d}")
+    path = jvm.org.apache.hadoop.fs.Path(day_folder(archive_path, day))
     fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
     if not fs.exists(path):
         return None

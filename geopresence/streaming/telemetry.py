@@ -68,8 +68,8 @@ def start_buffer(raw: DataFrame, buffer_path: str, rejects_path: str, checkpoint
         (parsed.where(F.col("reason").isNotNull())
          .select("kafka_partition", "kafka_offset", "vin_key", "reason", F.col("value").alias("raw"))
          .write.mode("overwrite").parquet(join_path(rejects_path, f"batch_id={batch_id}")))
-        archive.write_buffer(archive.buffer_rows(parsed.where(F.col("reason").isNull()), batch_id),
-                             buffer_path, max_records)
+        archive.write_buffer(archive.buffer_rows(parsed.where(F.col("reason").isNull())),
+                             buffer_path, batch_id, max_records)
         parsed.unpersist()
 
     writer = raw.writeStream.foreachBatch(write_batch).option("checkpointLocation", checkpoint)

@@ -41,7 +41,7 @@ def test_buffer_files_hold_at_most_1000_records(spark):
             for i in range(2001)]
     run = new_run_dir(spark, "buffer-cap")
     jobs.stage_raw(spark, _raw(spark, rows), join_path(run, "buffer"))
-    files = glob.glob(os.path.join(run, "buffer", "vin=*", "event_date=*", "batch_id=*", "*.json"))
+    files = glob.glob(os.path.join(run, "buffer", "batch_id=*", "vin=*", "event_date=*", "*.json"))
     counts = [sum(1 for _ in open(f)) for f in files]
     assert sum(counts) == 2001 and max(counts) <= 1000
 
@@ -82,7 +82,7 @@ def test_file_with_an_unarchived_row_is_not_purgeable(spark):
     ops.write_archive(staged.where(F.col("message_id") == 1), archive_path)
     report = jobs.purge_buffer(spark, buffer_path, archive_path, delete=True).collect()
     assert [(r["n_rows"], r["n_unarchived"], r["purgeable"]) for r in report] == [(2, 1, False)]
-    assert glob.glob(os.path.join(buffer_path, "vin=*", "event_date=*", "batch_id=*", "*.json"))
+    assert glob.glob(os.path.join(buffer_path, "batch_id=*", "vin=*", "event_date=*", "*.json"))
 
 
 def test_only_own_files_can_be_removed(spark, tmp_path):
