@@ -23,6 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import contains_ignore_case
+from ..session import materialize
 from .zones import catalog_sizes, first_codes, key_feature_counts
 
 SESSION_KEYS = ["zone_upload", "mode"]
@@ -114,8 +115,8 @@ def selections_at(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
                   cutoffs: DataFrame) -> DataFrame:
     """Selections after chosen actions: ``cutoffs`` holds ``action_id``s; the
     result is ``(session_id, cut_id, zone_upload, mode, code)``."""
-    hits = csv_hits(actions, catalog, requested)
-    ann = _annotated(actions, hits)
+    hits = materialize(csv_hits(actions, catalog, requested), "session_list_hits")
+    ann = materialize(_annotated(actions, hits), "session_actions")
     cut = (ann.join(cutoffs.select(F.col("action_id")), "action_id", "left_semi")
            .select("session_id", *SESSION_KEYS, F.col("action_id").alias("cut_id"),
                    F.col("ts").alias("cut_ts"), F.col("inv_cum").alias("cut_inv"), "g"))

@@ -116,3 +116,14 @@ def _join(base: str, *parts: str) -> str:
 def join_path(base: str, *parts: str) -> str:
     """Join path parts for local paths and URIs alike."""
     return _join(base, *parts)
+
+
+def materialize(df, job: str):
+    """Write ``df`` as Parquet in a fresh run folder and return it read back.
+
+    Used where one intermediate feeds several branches of a plan: it is
+    computed once, its lineage is cut, and it survives executor loss (the
+    folder is on shared storage)."""
+    path = join_path(new_run_dir(df.sparkSession, job), "data")
+    df.write.mode("overwrite").parquet(path)
+    return df.sparkSession.read.parquet(path)
