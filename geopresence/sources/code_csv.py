@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import CSV_COLUMNS
-from ..session import join_path
+from ..session import join_path, materialize
 
 CORRUPT = "_corrupt_record"
 
@@ -41,6 +41,9 @@ def scan_code_csv(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     """
     raw = _read(spark, root).withColumn("_order", F.monotonically_increasing_id())
     raw = raw.withColumn("list_id", F.regexp_extract("file", r"/([^/]+)/[^/]+$", 1))
+    # The parsed lines are written once: Spark cannot query a CSV scan for
+    # its corrupt-record column alone, and both outputs below reuse them.
+    raw = materialize(raw, "code_csv_lines")
     # Within one file the generated id grows in read order, so its rank is
     # the data line number.
     by_file = Window.partitionBy("file")
