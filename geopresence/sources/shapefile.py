@@ -166,7 +166,7 @@ def crs_from_prj(text: str | None) -> str | None:
     return f"EPSG:{m.group(1)}" if m else text
 
 
-def _decode_bundle(key, pdf: pd.DataFrame) -> pd.DataFrame:
+def _decode_bundle(key: tuple, pdf: pd.DataFrame) -> pd.DataFrame:
     upload_id, layer = key
     files = {ext: content for ext, content in zip(pdf["ext"], pdf["content"])}
     encoding = "utf-8"
