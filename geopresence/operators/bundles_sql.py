@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the bundle jobs over ``bundle_files``."""
+"""Expected-result SQL (DuckDB dialect) for the bundle jobs over ``bundle_files``."""
 
 from __future__ import annotations
 

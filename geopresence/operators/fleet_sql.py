@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the telemetry jobs return.
+"""Expected-result SQL (DuckDB dialect) stating what the telemetry jobs return.
 Tests run it over the same Parquet tables and compare with the Spark jobs."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) stating what the code-list and zone jobs
+"""Expected-result SQL (DuckDB dialect) stating what the code-list and zone jobs
 return.  Tests run it over the same Parquet tables, registered as views under
 their table names, and compare the rows with the Spark jobs' output.
 """

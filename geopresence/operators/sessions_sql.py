@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the session search and bulk-action
+"""Expected-result SQL (DuckDB dialect) for the session search and bulk-action
 jobs.  Tests compare it with the Spark jobs."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""Telemetry jobs against reference SQL, approximate jobs against exact
+"""Telemetry jobs against expected-result SQL, approximate jobs against exact
 figures, and the current-state upsert against day-by-day application."""
 
 from __future__ import annotations
@@ -33,7 +33,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, request, folder_name, name):
+def test_job_matches_expected_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     got = getattr(fleet, name)(spark, folder)
     want = duck(folder).execute(CASES[name]).fetchall()

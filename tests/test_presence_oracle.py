@@ -1,4 +1,4 @@
-"""Each code-list and zone job against its reference SQL, on the regular
+"""Each code-list and zone job against its expected-result SQL, on the regular
 tables and on the small table copy with nulls, repeats and repeated keys."""
 
 from __future__ import annotations
@@ -41,7 +41,7 @@ CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(CASES))
-def test_job_matches_reference_sql(spark, request, folder_name, name):
+def test_job_matches_expected_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     job = getattr(presence, name)
     got = job(spark, folder)

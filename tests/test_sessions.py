@@ -1,4 +1,4 @@
-"""Session jobs: searches against reference SQL, and the declarative replay
+"""Session jobs: searches against expected-result SQL, and the declarative replay
 against a brute-force, action-by-action replay in plain Python."""
 
 from __future__ import annotations
@@ -20,7 +20,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
-def test_job_matches_reference_sql(spark, request, folder_name, name):
+def test_job_matches_expected_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     got = getattr(sessions, name)(spark, folder)
     assert_same_rows(got, duck(folder).execute(SQL_CASES[name]).fetchall())

@@ -1,4 +1,4 @@
-"""Bundle audits against reference SQL, and the CSV folder reader on small
+"""Bundle audits against expected-result SQL, and the CSV folder reader on small
 hand-written files (made up for the test) with a byte-order mark, quoted
 commas, quotes and line breaks, empty fields, and one malformed file."""
 
@@ -22,7 +22,7 @@ SQL_CASES = {
 
 @pytest.mark.parametrize("folder_name", ["sf001", "odd"])
 @pytest.mark.parametrize("name", sorted(SQL_CASES))
-def test_job_matches_reference_sql(spark, request, folder_name, name):
+def test_job_matches_expected_sql(spark, request, folder_name, name):
     folder = request.getfixturevalue(folder_name)
     got = getattr(uploads, name)(spark, folder)
     assert_same_rows(got, duck(folder).execute(SQL_CASES[name]).fetchall())
