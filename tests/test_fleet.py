@@ -100,7 +100,7 @@ ARCHIVE_CASES = {
 
 
 @pytest.mark.parametrize("module,name", sorted(ARCHIVE_CASES))
-def test_archive_and_stream_jobs_match_reference_sql(spark, odd, module, name):
+def test_archive_and_stream_jobs_match_expected_sql(spark, odd, module, name):
     import importlib
     job = getattr(importlib.import_module(f"geopresence.plans.{module}"), name)
     want = duck(odd).execute(ARCHIVE_CASES[(module, name)]).fetchall()
