@@ -102,13 +102,42 @@ def _annotated(actions: DataFrame, hits: DataFrame) -> DataFrame:
                      "left").drop("_upload", "_mode")
     kind = (F.when(F.col("action").isin(*RESETS), F.col("action"))
              .when(F.col("_has_hits").isNotNull(), F.lit("apply_csv")))
-    w = (Window.partitionBy("session_id").orderBy("ts", "action_id")
-         .rowsBetween(Window.unboundedPreceding, Window.currentRow))
-    a = a.withColumn("inv_cum", F.sum(F.when(F.col("action") == "invert", 1).otherwise(0)).over(w))
-    reset = F.when(kind.isNotNull(), F.struct(F.col("ts").alias("ts"), F.col("action_id").alias("id"),
-                                               kind.alias("kind"), F.col("value").alias("list_id"),
-                                               F.col("inv_cum").alias("inv")))
-    return a.withColumn("g", F.last(reset, ignorenulls=True).over(w)).drop("_list", "_has_hits")
+    a = a.withColumns({"_kind": kind, "_inv": F.when(F.col("action") == "invert", 1).otherwise(0)})
+    return _prefix_scan(a).drop("_list", "_has_hits", "_kind", "_inv")
+
+
+def _prefix_scan(a: DataFrame) -> DataFrame:
+    """Per action, ``inv_cum`` (inverts so far in its session) and ``g`` (the
+    last resetting action so far, with the invert count at that point).
+
+    A distributed prefix scan rather than one window per session, so that a
+    session holding a large share of all actions is split across tasks: the
+    actions are range-partitioned by (session, ts, action_id), each range is
+    scanned on its own, and every range then adds the totals of the earlier
+    ranges of the same session, taken from a small per-range summary.
+    """
+    n = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    ranged = (a.repartitionByRange(n, "session_id", "ts", "action_id")
+              .withColumn("_part", F.spark_partition_id()))
+    upto = (Window.partitionBy("session_id", "_part").orderBy("ts", "action_id")
+            .rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    ranged = ranged.withColumn("_inv_local", F.sum("_inv").over(upto))
+    earlier = Window.partitionBy("session_id").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    inv_before = (ranged.groupBy("session_id", "_part").agg(F.sum("_inv").alias("_n"))
+                  .select("session_id", "_part",
+                          F.coalesce(F.sum("_n").over(earlier), F.lit(0)).alias("_inv_before")))
+    scanned = (ranged.join(inv_before, ["session_id", "_part"])
+               .withColumn("inv_cum", F.col("_inv_local") + F.col("_inv_before")))
+    reset = F.when(F.col("_kind").isNotNull(), F.struct(
+        F.col("ts").alias("ts"), F.col("action_id").alias("id"), F.col("_kind").alias("kind"),
+        F.col("value").alias("list_id"), F.col("inv_cum").alias("inv")))
+    scanned = scanned.withColumn("_reset", reset).withColumn(
+        "_g_local", F.last("_reset", ignorenulls=True).over(upto))
+    g_before = (scanned.groupBy("session_id", "_part").agg(F.max("_reset").alias("_last"))
+                .select("session_id", "_part", F.max("_last").over(earlier).alias("_g_before")))
+    return (scanned.join(g_before, ["session_id", "_part"])
+            .withColumn("g", F.coalesce("_g_local", "_g_before"))
+            .drop("_part", "_inv_local", "_inv_before", "_reset", "_g_local", "_g_before"))
 
 
 def selections_at(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
@@ -144,12 +173,16 @@ def selections_at(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
                    .join(firsts, SESSION_KEYS).select(*keys))
     base = from_whole.unionByName(from_hits).unionByName(from_firsts)
 
+    # A pick or unpick matters to a cutoff when both follow the same last
+    # reset, so that reset's id is part of the join key: events meet only
+    # the cutoffs of their own reset segment.
+    segment = F.coalesce(F.col("g.id"), F.lit(-1).cast("bigint"))
     picks = (ann.where(F.col("action").isin("pick", "unpick") & F.col("value").isNotNull())
-             .select("session_id", F.col("ts").alias("e_ts"), F.col("action_id").alias("e_id"),
-                     "action", F.col("value").alias("code"), F.col("inv_cum").alias("e_inv")))
-    after_reset = F.col("g").isNull() | (F.struct("e_ts", "e_id") > F.struct(F.col("g.ts"), F.col("g.id")))
+             .select("session_id", segment.alias("_segment"), F.col("ts").alias("e_ts"),
+                     F.col("action_id").alias("e_id"), "action", F.col("value").alias("code"),
+                     F.col("inv_cum").alias("e_inv")))
     upto_cut = F.struct("e_ts", "e_id") <= F.struct("cut_ts", "cut_id")
-    touched = (cut.join(picks, "session_id").where(after_reset & upto_cut)
+    touched = (cut.withColumn("_segment", segment).join(picks, ["session_id", "_segment"]).where(upto_cut)
                .groupBy("session_id", "cut_id", *SESSION_KEYS, "code", "cut_inv")
                .agg(F.max(F.struct("e_ts", "e_id", "action", "e_inv")).alias("e"))
                .join(cat.withColumn("_in_cat", F.lit(True)), [*SESSION_KEYS, "code"], "left"))

@@ -100,3 +100,46 @@ def test_export_maps_match_brute_force(spark, replayed):
     folder, (_, exports, _) = replayed
     want = [(a, *v) for a, v in exports.items()]
     assert_same_rows(sessions.session_export_maps(spark, folder), want)
+
+
+def test_one_huge_session_spanning_many_ranges(spark):
+    """A made-up session of 3000 actions (most of all actions) replays like
+    the action-by-action walk, though it spans several scan ranges."""
+    import datetime as dt
+    import random
+
+    from geopresence.operators import sessions as ops
+    rnd = random.Random(11)
+    codes = [f"{n:05d}" for n in range(10000, 10040)]
+    features = spark.createDataFrame([(i, "u1", c, None) for i, c in enumerate(codes)],
+                                     "feature_id long, upload_id string, ID string, DEP string")
+    from geopresence.operators import zones
+    catalog = zones.zone_catalog(features)
+    requested = spark.createDataFrame([("L1", "u1", "postal", c) for c in codes[5:12]],
+                                      "list_id string, zone_upload string, mode string, code string")
+    kinds = ["pick", "unpick", "invert", "select_all", "clear", "apply_csv", "search", "export"]
+    weights = [30, 20, 8, 2, 2, 3, 5, 3]
+    start = dt.datetime(2024, 3, 1)
+    rows, sel = [], set(sorted(codes)[:5])
+    for i in range(3000):
+        action = rnd.choices(kinds, weights)[0]
+        value = (rnd.choice(codes + ["99999"]) if action in ("pick", "unpick")
+                 else rnd.choice(["L1", "L2"]) if action == "apply_csv" else None)
+        rows.append((i, "hot", "u1", "postal", start + dt.timedelta(seconds=i // 2), action, value))
+        if action == "pick":
+            sel.add(value)
+        elif action == "unpick":
+            sel.discard(value)
+        elif action == "invert":
+            sel = set(codes) - sel
+        elif action == "select_all":
+            sel = set(codes)
+        elif action == "clear":
+            sel = set()
+        elif action == "apply_csv" and value == "L1":
+            sel = set(codes[5:12])
+    rows.append((5000, "small", "u1", "postal", start, "pick", "99999"))
+    actions = spark.createDataFrame(rows, "action_id long, session_id string, zone_upload string, mode string, "
+                                          "ts timestamp, action string, value string")
+    want = [("hot", c) for c in sel] + [("small", c) for c in sorted(codes)[:5] + ["99999"]]
+    assert_same_rows(ops.session_selection_replay(actions, catalog, requested), want)
