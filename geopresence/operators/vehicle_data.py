@@ -10,6 +10,7 @@
   window over one row per vehicle-day.
 * ``battery_results``: per-vehicle battery figures from clean messages and
   charging periods.
+* ``activity_per_day``: hours per vehicle and UTC day in each activity.
 """
 
 from __future__ import annotations
@@ -122,3 +123,20 @@ def battery_results(clean: DataFrame, periods: DataFrame, vehicles: DataFrame) -
                     "mean_battery_temp_c", "max_battery_temp_c", "share_hot",
                     F.coalesce("n_charge_sessions", F.lit(0).cast("bigint")).alias("n_charge_sessions"),
                     F.coalesce("soc_charged", F.lit(0.0)).alias("soc_charged")))
+
+
+def activity_per_day(periods: DataFrame) -> DataFrame:
+    """Hours per vehicle and UTC day spent in each activity: every period is
+    cut at UTC midnights and each piece counts toward its own day."""
+    from ..functions.telemetry import MICROS_PER_DAY, utc_day
+    days = F.sequence(utc_day("start_ts"), utc_day("end_ts"))
+    pieces = periods.select("vin", "activity", "start_ts", "end_ts", F.explode(days).alias("day"))
+    day_start = F.unix_date("day").cast("bigint") * F.lit(MICROS_PER_DAY)
+    lo = F.greatest(F.unix_micros("start_ts"), day_start)
+    hi = F.least(F.unix_micros("end_ts"), day_start + F.lit(MICROS_PER_DAY))
+    hours = (hi - lo) / F.lit(3_600_000_000.0)
+    return (pieces.select("vin", "day", "activity", hours.alias("h"))
+            .groupBy("day", "vin").agg(
+                *[F.sum(F.when(F.col("activity") == a, F.col("h")).otherwise(0.0)).alias(f"{a}_hours")
+                  for a in (DRIVING, CHARGING, IDLE)],
+                F.count(F.lit(1)).alias("n_periods")))

@@ -142,3 +142,10 @@ def battery_results(spark: SparkSession, folder: str) -> DataFrame:
     vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles).write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     return vehicle_data.battery_results(clean, vehicle_data.segment_activity(clean), t.vehicles)
+
+
+def vehicle_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
+    """Hours driving, charging and idle per vehicle and UTC day."""
+    t = Tables(spark, folder)
+    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+    return vehicle_data.activity_per_day(vehicle_data.segment_activity(clean))

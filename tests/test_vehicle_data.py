@@ -58,3 +58,25 @@ def test_cleaning_nulls_implausible_readings(spark):
     assert got["V2"]["odometer_km"] is None and got["V2"]["lat"] is None
     assert got["V2"]["issues"] == ["odometer_km_out_of_range", "lat_out_of_range", "unregistered_vin"]
     assert got["V1"]["registered"] and not got["V2"]["registered"]
+
+
+def test_activity_hours_split_at_midnight(spark):
+    # Made-up periods: one crossing midnight, one instant.
+    periods = spark.createDataFrame(
+        [("V1", dt.datetime(2024, 3, 5, 22), dt.datetime(2024, 3, 6, 1, 30), "driving"),
+         ("V1", dt.datetime(2024, 3, 6, 2), dt.datetime(2024, 3, 6, 2), "idle")],
+        "vin string, start_ts timestamp, end_ts timestamp, activity string")
+    got = {r["day"]: r for r in vehicle_data.activity_per_day(periods).collect()}
+    assert got[dt.date(2024, 3, 5)]["driving_hours"] == 2.0
+    assert got[dt.date(2024, 3, 6)]["driving_hours"] == 1.5
+    assert got[dt.date(2024, 3, 6)]["n_periods"] == 2 and got[dt.date(2024, 3, 6)]["idle_hours"] == 0.0
+
+
+def test_activity_hours_add_up_to_period_durations(spark, sf001):
+    t = Tables(spark, sf001)
+    periods = vehicle_data.segment_activity(fleet.messages(t.telemetry_raw)).cache()
+    per_day = vehicle_data.activity_per_day(periods)
+    total = per_day.selectExpr("sum(driving_hours + charging_hours + idle_hours) AS h").first()["h"]
+    want = periods.selectExpr("sum(duration_s) / 3600 AS h").first()["h"]
+    assert abs(total - want) < 1e-6
+    periods.unpersist()
