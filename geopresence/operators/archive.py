@@ -135,3 +135,11 @@ def reconcile_buffer(buffer: DataFrame, archive: DataFrame) -> DataFrame:
             .groupBy("file").agg(F.count(F.lit(1)).alias("n_rows"),
                                  F.count_if(F.col("_archived").isNull()).alias("n_unarchived"))
             .withColumn("purgeable", F.col("n_unarchived") == 0))
+
+
+def previous_day_messages(msgs: DataFrame, run_date: str, ts: str = "ts") -> DataFrame:
+    """Messages of the UTC day before ``run_date`` (a one-day tumbling
+    window taken from an argument, never from the clock): 23:59:59.999999
+    and the next 00:00:00 fall on different days."""
+    day = F.date_sub(F.lit(run_date).cast("date"), 1)
+    return msgs.where(utc_day(ts) == day)

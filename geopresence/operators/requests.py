@@ -122,4 +122,17 @@ def request_row_counts(code_lists: DataFrame, code_requests: DataFrame) -> DataF
 
 __all__ = ["usable_lists", "code_column_errors", "inline_pieces", "raw_code_values",
            "requested_codes", "inline_code_lists", "code_quality_profile",
-           "duplicate_request_rows", "postal_code_normalization", "request_row_counts"]
+           "duplicate_request_rows", "postal_code_normalization", "request_row_counts", "extract_codes"]
+
+
+def extract_codes(rows: DataFrame, mode: str, column: str | None = None) -> DataFrame:
+    """Distinct codes of one uploaded table of any columns: ``column`` when
+    given (it must exist, names compare with case), else ``CP`` when there is
+    one, else the first column.  Missing values are dropped and postal codes
+    padded before de-duplication."""
+    if column is not None and column not in rows.columns:
+        raise ValueError(f"column '{column}' not found; available: {', '.join(rows.columns)}")
+    name = column or ("CP" if "CP" in rows.columns else rows.columns[0])
+    raw = F.col(name).cast("string")
+    return (rows.select(raw.alias("raw")).where(~is_missing_code("raw"))
+            .select(normalize_code("raw", mode).alias("code")).distinct())

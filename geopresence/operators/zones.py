@@ -141,3 +141,15 @@ def catalog_gaps_vs_reference(zone_features: DataFrame, code_lists: DataFrame) -
                  .select("postal_code"))
     others = (cat.join(ref, cat.upload_id == ref.reference_upload, "left_anti"))
     return others.join(ref_codes, "postal_code", "left_anti").select("upload_id", "postal_code")
+
+
+def bind_zone_key(features: DataFrame, mode: str, column: str | None = None) -> DataFrame:
+    """Features with ``code``: the key column of ``mode`` (``ID`` for postal,
+    ``DEP`` for dept, or ``column`` when given) cast to text, padded in
+    postal mode.  Names match exactly, case included; an absent column is an
+    error that lists the columns there are."""
+    name = column or ("ID" if mode == POSTAL else "DEP")
+    if name not in features.columns:
+        raise ValueError(f"column '{name}' not found; available: {', '.join(features.columns)}")
+    code = F.col(name).cast("string")
+    return features.withColumn("code", pad_postal(code) if mode == POSTAL else code)
