@@ -25,7 +25,7 @@ def _read(spark: SparkSession, root: str) -> DataFrame:
             .option("header", True).option("enforceSchema", False)
             .option("multiLine", True).option("escape", '"').option("encoding", "UTF-8")
             .option("mode", "PERMISSIVE").option("columnNameOfCorruptRecord", CORRUPT)
-            .option("pathGlobFilter", "*.csv")
+            .option("pathGlobFilter", "*.[cC][sS][vV]")
             .csv(join_path(root, "*"))
             .select("*", F.col("_metadata.file_path").alias("file")))
 
