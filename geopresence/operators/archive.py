@@ -143,3 +143,19 @@ def previous_day_messages(msgs: DataFrame, run_date: str, ts: str = "ts") -> Dat
     and the next 00:00:00 fall on different days."""
     day = F.date_sub(F.lit(run_date).cast("date"), 1)
     return msgs.where(utc_day(ts) == day)
+
+
+def history_from_archive(spark: SparkSession, archive_path: str, vin: str, first_day: str,
+                         last_day: str) -> DataFrame:
+    """One vehicle's archived messages over ``[first_day, last_day]``.
+
+    Filters on the partition columns (``vin`` and the date parts), so only
+    that vehicle's folders of those days are listed and read; nothing else
+    of the archive is touched."""
+    lo = F.lit(first_day).cast("date")
+    hi = F.lit(last_day).cast("date")
+    day = F.make_date("year", "month", "day")
+    return (read_archive(spark, archive_path)
+            .where((F.col("vin") == vin) & day.between(lo, hi)
+                   & F.col("year").between(F.year(lo), F.year(hi)))
+            .select("vin", "message_id", "ts", "payload", day.alias("day")))

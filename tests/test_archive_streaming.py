@@ -158,3 +158,17 @@ def test_stream_buffer_stages_each_message_once(spark, raw_parts):
     assert_same_rows(st.buffered_messages(spark, buffer_path), [tuple(r) for r in msgs.collect()])
     n_rejects = spark.read.parquet(rejects).count()
     assert n_rejects == fleet.rejected_records(raw).count()
+
+
+def test_history_from_archive_prunes_to_one_vehicle(spark):
+    rows = [(0, i, "k", _msg(vin, i, f"2024-03-{d:02d}T10:00:00Z"), _at(f"2024-03-{d:02d} 10:00:01"))
+            for i, (vin, d) in enumerate([("VIN00000000000004", 3), ("VIN00000000000004", 5),
+                                          ("VIN00000000000004", 12), ("VIN00000000000005", 5)])]
+    run = new_run_dir(spark, "history")
+    buffer_path, archive_path = join_path(run, "buffer"), join_path(run, "archive")
+    jobs.stage_raw(spark, _raw(spark, rows), buffer_path)
+    jobs.backfill(spark, buffer_path, archive_path)
+    got = ops.history_from_archive(spark, archive_path, "VIN00000000000004", "2024-03-04", "2024-03-10")
+    assert [r["message_id"] for r in got.collect()] == [1]
+    plan = got._jdf.queryExecution().executedPlan().toString()
+    assert "PartitionFilters: [" in plan and "vin" in plan.split("PartitionFilters: [")[1].split("]")[0]
