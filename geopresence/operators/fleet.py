@@ -37,25 +37,34 @@ def ingested_messages(raw: DataFrame) -> DataFrame:
                                      F.col("value").alias("payload"))
 
 
-def distinct_messages(records: DataFrame) -> DataFrame:
+ALL_MESSAGE_COLUMNS = ["ts", "day", *MESSAGE_FIELDS, "payload"]
+# Message columns the cleaning and segmentation jobs read (no raw payload).
+CLEAN_COLUMNS = ["ts", "day", *MESSAGE_FIELDS]
+
+
+def distinct_messages(records: DataFrame, columns: list[str] | None = None) -> DataFrame:
     """Collapse copies: one row per ``(vin, message_id)``, taken from the copy
     with the earliest ``kafka_ts`` (ties: lowest partition, then offset).
 
-    ``arrival`` is that earliest ``kafka_ts``.  ``min_by`` aggregates
-    partially on the map side, so copies merge before the shuffle.
+    Output: ``vin, message_id``, the message ``columns`` (default: all of
+    ``ALL_MESSAGE_COLUMNS``) and ``arrival``, that earliest ``kafka_ts``.
+    ``min_by`` aggregates partially on the map side, so copies merge before
+    the shuffle; naming only the columns a report needs keeps the raw payload
+    (the widest column) out of the shuffle, since fields inside the
+    aggregated struct cannot be pruned later.
     """
+    columns = ALL_MESSAGE_COLUMNS if columns is None else columns
+    source = {c: F.col("value") if c == "payload" else F.col(c) for c in columns}
     order = F.struct("kafka_ts", "kafka_partition", "kafka_offset")
-    kept = F.struct("ts", "day", *MESSAGE_FIELDS, F.col("value").alias("payload"),
-                    "kafka_ts", "kafka_partition", "kafka_offset")
+    kept = F.struct(*[source[c].alias(c) for c in columns], "kafka_ts")
     return (records.groupBy(*MESSAGE_KEY)
             .agg(F.min_by(kept, order).alias("m"))
-            .select(*MESSAGE_KEY, "m.ts", "m.day", *[f"m.{c}" for c in MESSAGE_FIELDS], "m.payload",
-                    F.col("m.kafka_ts").alias("arrival"), "m.kafka_partition", "m.kafka_offset"))
+            .select(*MESSAGE_KEY, *[f"m.{c}" for c in columns], F.col("m.kafka_ts").alias("arrival")))
 
 
-def messages(raw: DataFrame) -> DataFrame:
-    """Distinct valid messages of a raw record table."""
-    return distinct_messages(valid_records(raw))
+def messages(raw: DataFrame, columns: list[str] | None = None) -> DataFrame:
+    """Distinct valid messages of a raw record table (see ``distinct_messages``)."""
+    return distinct_messages(valid_records(raw), columns)
 
 
 def unregistered_vehicle_messages(msgs: DataFrame, vehicles: DataFrame) -> DataFrame:

@@ -45,7 +45,7 @@ def telemetry_rejects(spark: SparkSession, folder: str) -> DataFrame:
 def unregistered_vehicle_messages(spark: SparkSession, folder: str) -> DataFrame:
     """Vehicles sending messages without being registered."""
     t = Tables(spark, folder)
-    return fleet.unregistered_vehicle_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+    return fleet.unregistered_vehicle_messages(fleet.messages(t.telemetry_raw, ["ts"]), t.vehicles)
 
 
 def vehicle_latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,26 +55,27 @@ def vehicle_latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
     maximum, so this equals merging each day in turn, in any order.
     """
     table = StateTable(spark, join_path(new_run_dir(spark, "vehicle_state"), "state"))
-    msgs = fleet.messages(_raw(spark, folder))
+    msgs = fleet.messages(_raw(spark, folder), ["ts", *fleet.STATE_FIELDS])
     return table.upsert(lambda current: fleet.merge_latest_state(current, msgs))
 
 
 def vehicle_daily_stats(spark: SparkSession, folder: str) -> DataFrame:
     """Messages, distance and charge range per vehicle and day."""
-    return fleet.vehicle_daily_stats(fleet.messages(_raw(spark, folder)))
+    return fleet.vehicle_daily_stats(fleet.messages(_raw(spark, folder), ["day", "odometer_km", "soc"]))
 
 
 def fleet_daily_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Reporting vehicles and messages per fleet and day."""
     t = Tables(spark, folder)
-    return fleet.fleet_daily_summary(fleet.messages(t.telemetry_raw), t.vehicles)
+    return fleet.fleet_daily_summary(fleet.messages(t.telemetry_raw, ["day"]), t.vehicles)
 
 
 def vehicle_history_lookup(spark: SparkSession, folder: str, first_day: str = HISTORY_FIRST_DAY,
                            last_day: str = HISTORY_LAST_DAY) -> DataFrame:
     """One week of the busiest vehicle's messages."""
     records = fleet.valid_records(_raw(spark, folder))
-    return fleet.vehicle_history(fleet.distinct_messages(records), fleet.busiest_vin(records),
+    return fleet.vehicle_history(fleet.distinct_messages(records, ["ts", "day", "kind", "payload"]),
+                                 fleet.busiest_vin(records),
                                  first_day, last_day)
 
 
@@ -86,7 +87,7 @@ def telemetry_daily_audit(spark: SparkSession, folder: str) -> DataFrame:
 
 def late_arrivals_report(spark: SparkSession, folder: str) -> DataFrame:
     """Messages per event day that missed the nightly compaction."""
-    return fleet.late_arrivals_report(fleet.messages(_raw(spark, folder)))
+    return fleet.late_arrivals_report(fleet.messages(_raw(spark, folder), ["ts", "day"]))
 
 
 def approx_active_vehicles_per_day(spark: SparkSession, folder: str) -> DataFrame:
@@ -96,12 +97,12 @@ def approx_active_vehicles_per_day(spark: SparkSession, folder: str) -> DataFram
 
 def approx_arrival_delay_quantiles(spark: SparkSession, folder: str) -> DataFrame:
     """Approximate arrival-delay percentiles per event day."""
-    return fleet.approx_arrival_delay_quantiles(fleet.messages(_raw(spark, folder)))
+    return fleet.approx_arrival_delay_quantiles(fleet.messages(_raw(spark, folder), ["ts", "day"]))
 
 
 def top_vehicles_per_day(spark: SparkSession, folder: str) -> DataFrame:
     """The ten busiest vehicles of each day."""
-    return fleet.top_vehicles_per_day(fleet.messages(_raw(spark, folder)))
+    return fleet.top_vehicles_per_day(fleet.messages(_raw(spark, folder), ["day"]))
 
 
 def fleet_presence_zones(spark: SparkSession, folder: str) -> DataFrame:
@@ -112,8 +113,8 @@ def fleet_presence_zones(spark: SparkSession, folder: str) -> DataFrame:
     features = (layer.join(ref, layer.upload_id == ref.reference_upload)
                 .select("feature_id", pad_postal("ID").alias("code"), "geometry")
                 .where(F.col("code").isNotNull()))
-    msgs = fleet.messages(t.telemetry_raw).select("vin", "message_id", F.col("lon").alias("x"),
-                                                    F.col("lat").alias("y"))
+    msgs = fleet.messages(t.telemetry_raw, ["lat", "lon"]).select(
+        "vin", "message_id", F.col("lon").alias("x"), F.col("lat").alias("y"))
     hits = spatial.points_in_features(msgs, features.select("feature_id", "geometry"))
     coded = hits.join(features.select("feature_id", "code"), "feature_id")
     return (coded.select("code", "vin", "message_id").distinct()
@@ -124,13 +125,13 @@ def fleet_presence_zones(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_data_cleaning(spark: SparkSession, folder: str) -> DataFrame:
     """Distinct valid messages with implausible readings removed and flagged."""
     t = Tables(spark, folder)
-    return vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+    return vehicle_data.clean_messages(fleet.messages(t.telemetry_raw, fleet.CLEAN_COLUMNS), t.vehicles)
 
 
 def vehicle_segmentation(spark: SparkSession, folder: str) -> DataFrame:
     """Driving, charging and idle periods of every vehicle."""
     t = Tables(spark, folder)
-    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw, fleet.CLEAN_COLUMNS), t.vehicles)
     return vehicle_data.segment_activity(clean)
 
 
@@ -139,7 +140,8 @@ def battery_results(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     run = new_run_dir(spark, "battery_results")
     clean_path = join_path(run, "clean")
-    vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles).write.parquet(clean_path)
+    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw, fleet.CLEAN_COLUMNS), t.vehicles)
+    clean.write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
     return vehicle_data.battery_results(clean, vehicle_data.segment_activity(clean), t.vehicles)
 
@@ -147,5 +149,5 @@ def battery_results(spark: SparkSession, folder: str) -> DataFrame:
 def vehicle_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     """Hours driving, charging and idle per vehicle and UTC day."""
     t = Tables(spark, folder)
-    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw), t.vehicles)
+    clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw, fleet.CLEAN_COLUMNS), t.vehicles)
     return vehicle_data.activity_per_day(vehicle_data.segment_activity(clean))
