@@ -54,7 +54,7 @@ def write_buffer(rows: DataFrame, buffer_path: str, batch_id: int,
     vehicle and day, at most ``max_records`` per file.  Re-running a batch
     replaces exactly its own folder."""
     (rows.repartition(_write_tasks(rows), "vin", "event_date")
-     .write.mode("overwrite")
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy(*BUFFER_PARTITIONS).json(f"{buffer_path.rstrip('/')}/batch_id={batch_id}"))
 
@@ -86,7 +86,8 @@ def write_archive(rows: DataFrame, archive_path: str) -> None:
     """Write (or rewrite) a whole archive, one file per vehicle and day."""
     (with_archive_keys(rows).select(*ARCHIVE_COLUMNS, "year", "month", "day")
      .repartition(_write_tasks(rows), *ARCHIVE_PARTITIONS)
-     .write.mode("overwrite").partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path))
 
 
 def day_folder(archive_path: str, day: str) -> str:
@@ -98,7 +99,8 @@ def write_archive_day(rows: DataFrame, archive_path: str, day: str) -> None:
     """Replace one day of the archive with ``rows`` (all of that day), one
     file per vehicle; other days are untouched."""
     (rows.select(*ARCHIVE_COLUMNS).repartition(_write_tasks(rows), "vin")
-     .write.mode("overwrite").partitionBy("vin").parquet(day_folder(archive_path, day)))
+     .write.mode("overwrite").option("partitionOverwriteMode", "static")
+     .partitionBy("vin").parquet(day_folder(archive_path, day)))
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:

@@ -172,3 +172,21 @@ def test_history_from_archive_prunes_to_one_vehicle(spark):
     assert [r["message_id"] for r in got.collect()] == [1]
     plan = got._jdf.queryExecution().executedPlan().toString()
     assert "PartitionFilters: [" in plan and "vin" in plan.split("PartitionFilters: [")[1].split("]")[0]
+
+
+def test_rerun_batch_replaces_its_whole_folder(spark):
+    """A replayed batch replaces exactly its own folder, even when the
+    session asks for dynamic partition overwrite."""
+    rows = [(0, i, "k", _msg(f"VIN0000000000001{i}", i, "2024-03-05T10:00:00Z"), _at("2024-03-05 10:00:01"))
+            for i in range(3)]
+    run = new_run_dir(spark, "rerun")
+    buffer_path = join_path(run, "buffer")
+    before = spark.conf.get("spark.sql.sources.partitionOverwriteMode")
+    spark.conf.set("spark.sql.sources.partitionOverwriteMode", "dynamic")
+    try:
+        jobs.stage_raw(spark, _raw(spark, rows), buffer_path, batch_id=7)
+        jobs.stage_raw(spark, _raw(spark, rows[:1]), buffer_path, batch_id=7)
+    finally:
+        spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
+    vins = glob.glob(os.path.join(buffer_path, "batch_id=7", "vin=*"))
+    assert len(vins) == 1
