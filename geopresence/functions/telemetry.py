@@ -12,6 +12,8 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from ..session import spread_small_input
+
 # The message schema: output column -> (JSON path, Spark type).
 MESSAGE_FIELDS = {
     "kind": ("$.kind", "string"),
@@ -66,8 +68,9 @@ def _checked(raw: DataFrame) -> DataFrame:
     """Raw records with the variant parse ``_v`` and the checks ``_is_object``,
     ``_ok`` and the event time ``_ts``."""
     # Each step is its own projection, so the parse and the validity test
-    # are computed once per record and reused by every output column.
-    parsed = raw.withColumn("_v", F.try_parse_json(F.col("value")))
+    # are computed once per record and reused by every output column.  The
+    # parse is the costly step, so a scan with too few splits is spread first.
+    parsed = spread_small_input(raw).withColumn("_v", F.try_parse_json(F.col("value")))
     parsed = parsed.withColumns({
         "_is_object": F.coalesce(F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{"), F.lit(False)),
         "_vin_t": _vtype("$.vin"),
