@@ -84,6 +84,14 @@ def latest_state(msgs: DataFrame, fields: list[str] = STATE_FIELDS) -> DataFrame
     return msgs.groupBy("vin").agg(best).select("vin", "s.ts", "s.message_id", *[f"s.{f}" for f in fields])
 
 
+def latest_state_per_day(msgs: DataFrame, fields: list[str] = STATE_FIELDS) -> DataFrame:
+    """Each day's increment to the state table: per (vin, day) the latest
+    message, by ``(ts, message_id)``."""
+    best = F.max(F.struct("ts", "message_id", *fields)).alias("s")
+    return (msgs.groupBy("vin", "day").agg(best)
+            .select("vin", "day", "s.ts", "s.message_id", *[f"s.{f}" for f in fields]))
+
+
 def merge_latest_state(state: DataFrame | None, incoming: DataFrame,
                        fields: list[str] = STATE_FIELDS) -> DataFrame:
     """Upsert ``incoming`` messages into a current-state table by vin: a row

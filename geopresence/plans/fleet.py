@@ -49,14 +49,24 @@ def unregistered_vehicle_messages(spark: SparkSession, folder: str) -> DataFrame
 
 
 def vehicle_latest_state_upsert(spark: SparkSession, folder: str) -> DataFrame:
-    """Current-state table per vehicle, upserted from the messages.
+    """Current-state table per vehicle, upserted from each day's messages.
 
-    The whole history is merged as one increment; the merge is a per-vin
-    maximum, so this equals merging each day in turn, in any order.
+    Every day's increment (its latest message per vehicle) is merged into
+    the table by vin in one job; the merge is a per-vin maximum, so this
+    equals merging the days one night at a time, in any order.
     """
     table = StateTable(spark, join_path(new_run_dir(spark, "vehicle_state"), "state"))
-    msgs = fleet.messages(_raw(spark, folder), ["ts", *fleet.STATE_FIELDS])
-    return table.upsert(lambda current: fleet.merge_latest_state(current, msgs))
+    msgs = fleet.messages(_raw(spark, folder), ["ts", "day", *fleet.STATE_FIELDS])
+    daily = fleet.latest_state_per_day(msgs)
+    return table.upsert(lambda current: fleet.merge_latest_state(current, daily))
+
+
+def nightly_state_upsert(spark: SparkSession, state_path: str, raw: DataFrame, day: str) -> DataFrame:
+    """Merge one UTC day's messages into the state table at ``state_path``
+    (a new version is written; a row changes only for a later message)."""
+    msgs = fleet.messages(raw, ["ts", "day", *fleet.STATE_FIELDS])
+    increment = msgs.where(F.col("day") == F.lit(day).cast("date"))
+    return StateTable(spark, state_path).upsert(lambda current: fleet.merge_latest_state(current, increment))
 
 
 def vehicle_daily_stats(spark: SparkSession, folder: str) -> DataFrame:

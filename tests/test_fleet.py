@@ -3,6 +3,7 @@ figures, and the current-state upsert against day-by-day application."""
 
 from __future__ import annotations
 
+import datetime as dt
 import random
 from collections import defaultdict
 
@@ -105,3 +106,13 @@ def test_archive_and_stream_jobs_match_expected_sql(spark, odd, module, name):
     job = getattr(importlib.import_module(f"geopresence.plans.{module}"), name)
     want = duck(odd).execute(ARCHIVE_CASES[(module, name)]).fetchall()
     assert_same_rows(job(spark, odd), want)
+
+
+def test_nightly_upserts_reach_the_full_state(spark, sf001):
+    from geopresence.plans import fleet as jobs
+    raw = Tables(spark, sf001).telemetry_raw
+    path = join_path(new_run_dir(spark, "nightly"), "state")
+    for day in ["2024-03-09", "2024-03-02", "2024-03-09"]:
+        state = jobs.nightly_state_upsert(spark, path, raw, day)
+    msgs = ops.messages(raw).where(F.col("day").isin(dt.date(2024, 3, 2), dt.date(2024, 3, 9)))
+    assert_same_rows(state, [tuple(r) for r in ops.merge_latest_state(None, msgs).collect()])
