@@ -117,8 +117,10 @@ def _prefix_scan(a: DataFrame) -> DataFrame:
     ranges of the same session, taken from a small per-range summary.
     """
     n = int(a.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    ranged = (a.repartitionByRange(n, "session_id", "ts", "action_id")
-              .withColumn("_part", F.spark_partition_id()))
+    # The range id is written with the rows: every branch below must see the
+    # same ranges, which re-running the exchange per branch would not promise.
+    ranged = materialize(a.repartitionByRange(n, "session_id", "ts", "action_id")
+                         .withColumn("_part", F.spark_partition_id()), "session_action_ranges")
     upto = (Window.partitionBy("session_id", "_part").orderBy("ts", "action_id")
             .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     ranged = ranged.withColumn("_inv_local", F.sum("_inv").over(upto))

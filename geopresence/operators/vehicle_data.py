@@ -4,10 +4,8 @@
   nulled and listed in ``issues``, tagged with the vehicle register.
 * ``segment_activity``: consecutive messages of a vehicle in the same
   activity (driving, charging, idle) with no gap over ``max_gap`` form one
-  period.  Islands are found per vehicle-day (windows over one day of one
-  vehicle, so a vehicle sending a large share of all records is split by
-  day), and periods crossing midnight are stitched with a second, small
-  window over one row per vehicle-day.
+  period.  Islands are found by a range-partitioned scan, so a vehicle
+  sending a large share of all records is split over many tasks.
 * ``battery_results``: per-vehicle battery figures from clean messages and
   charging periods.
 * ``activity_per_day``: hours per vehicle and UTC day in each activity.
@@ -19,6 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.telemetry import READINGS, seconds_between
+from ..session import materialize
 
 # Plausible ranges of each reading; values outside are treated as sensor errors.
 READING_RANGES = {
@@ -63,32 +62,39 @@ def activity(kind="kind", speed="speed_kmh", charging_state="charging_state"):
 
 def segment_activity(msgs: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) -> DataFrame:
     """Activity periods: ``(vin, start_ts, end_ts, activity, n_messages,
-    duration_s, soc_start, soc_end, odometer_start, odometer_end)``."""
-    m = msgs.select("vin", "day", "ts", "message_id", "soc", "odometer_km",
-                    activity().alias("activity"))
-    in_day = Window.partitionBy("vin", "day").orderBy("ts", "message_id")
-    m = m.withColumns({"_prev_act": F.lag("activity").over(in_day), "_prev_ts": F.lag("ts").over(in_day)})
-    # Last message of every vehicle-day, carried to the first message of the
-    # vehicle's next reporting day.
-    day_last = (m.groupBy("vin", "day")
-                .agg(F.max(F.struct("ts", "message_id", "activity")).alias("_last")))
-    by_day = Window.partitionBy("vin").orderBy("day")
-    carried = day_last.select("vin", "day", F.lag("_last").over(by_day).alias("_before"))
-    m = m.join(carried, ["vin", "day"], "left")
+    duration_s, soc_start, soc_end, odometer_start, odometer_end)``.
+
+    A distributed scan: messages are range-partitioned by (vin, ts,
+    message_id) so one vehicle's history can span many tasks; each range
+    finds its period starts with windows over its own rows, and the row
+    before a range's first message and the last period start of earlier
+    ranges come from a small per-range summary."""
+    n = int(msgs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    # The range id is written with the rows: every branch below must see the
+    # same ranges, which re-running the exchange per branch would not promise.
+    m = materialize(msgs.select("vin", "ts", "message_id", "soc", "odometer_km", activity().alias("activity"))
+                    .repartitionByRange(n, "vin", "ts", "message_id")
+                    .withColumn("_part", F.spark_partition_id()), "activity_ranges")
+    in_range = Window.partitionBy("vin", "_part").orderBy("ts", "message_id")
+    earlier = Window.partitionBy("vin").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
+    m = m.withColumns({"_prev_act": F.lag("activity").over(in_range), "_prev_ts": F.lag("ts").over(in_range)})
+    # The vehicle's last message before each range, for the range's first row.
+    before = (m.groupBy("vin", "_part").agg(F.max(F.struct("ts", "message_id", "activity")).alias("_last"))
+              .select("vin", "_part", F.max("_last").over(earlier).alias("_before")))
+    m = m.join(before, ["vin", "_part"])
     prev_act = F.coalesce(F.col("_prev_act"), F.col("_before.activity"))
     prev_ts = F.coalesce(F.col("_prev_ts"), F.col("_before.ts"))
     starts = (prev_act.isNull() | (prev_act != F.col("activity"))
               | (seconds_between(F.col("ts"), prev_ts) > max_gap_seconds))
     m = m.withColumn("_start", F.when(starts, F.struct("ts", "message_id")))
-    # Start of the period each message belongs to: the last start so far in
-    # its day, else the last start of the vehicle's earlier days.
-    upto = in_day.rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    m = m.withColumn("_start_in_day", F.last("_start", ignorenulls=True).over(upto))
-    day_starts = m.groupBy("vin", "day").agg(F.max("_start").alias("_day_start"))
-    earlier = by_day.rowsBetween(Window.unboundedPreceding, -1)
-    carried_start = day_starts.select("vin", "day", F.max("_day_start").over(earlier).alias("_carried"))
-    m = (m.join(carried_start, ["vin", "day"], "left")
-         .withColumn("_period", F.coalesce("_start_in_day", "_carried")))
+    # Start of each message's period: the last start so far in its range,
+    # else the last start of the vehicle's earlier ranges.
+    upto = in_range.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    m = m.withColumn("_start_here", F.last("_start", ignorenulls=True).over(upto))
+    carried = (m.groupBy("vin", "_part").agg(F.max("_start").alias("_range_start"))
+               .select("vin", "_part", F.max("_range_start").over(earlier).alias("_carried")))
+    m = (m.join(carried, ["vin", "_part"])
+         .withColumn("_period", F.coalesce("_start_here", "_carried")))
     order = F.struct("ts", "message_id")
     return (m.groupBy("vin", "_period").agg(
         F.first("activity").alias("activity"),
