@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from ..functions.codes import (ACTIVE_FILL, INACTIVE_FILL, POSTAL, STROKE, STROKE_WIDTH,
                                pad_postal, percent_label, zone_key)
 from .requests import request_row_counts, usable_lists
+from .skew import salted_join
 from .zones import catalog_sizes, key_feature_counts, upload_feature_counts
 
 LIST_KEYS = ["list_id", "zone_upload", "mode"]
@@ -67,7 +68,7 @@ def flag_presence(code_lists: DataFrame, zone_features: DataFrame, requested: Da
     The result is one row per (list, feature), so the list-to-features join
     is as large as the output and no larger; requested codes are distinct per
     list, so the marker join adds no rows.  A layer shared by many lists is a
-    hot join key; AQE splits such skewed partitions.  ``carry`` names extra
+    hot join key, split explicitly by ``salted_join``.  ``carry`` names extra
     feature columns to keep (for example ``geometry`` for drawing).  Any set
     of ``(list_id, code)`` rows can stand for ``requested``, such as a
     resolved selection.
@@ -75,7 +76,7 @@ def flag_presence(code_lists: DataFrame, zone_features: DataFrame, requested: Da
     lists = usable_lists(code_lists).select(*LIST_KEYS)
     features = zone_features.select(F.col("upload_id").alias("zone_upload"), "feature_id", "ID", "DEP",
                                     *carry)
-    keyed = (lists.join(features, "zone_upload")
+    keyed = (salted_join(lists, features, ["zone_upload"], "list_id")
              .select("list_id", "zone_upload", "mode", "feature_id", zone_key(F.col("mode")).alias("code"),
                      *carry))
     req = requested.select("list_id", "code", F.lit(True).alias("_req")).distinct()

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import contains_ignore_case
 from ..session import materialize
+from .skew import salted_join
 from .zones import catalog_sizes, first_codes, key_feature_counts
 
 SESSION_KEYS = ["zone_upload", "mode"]
@@ -43,7 +44,7 @@ def _search_texts(actions: DataFrame) -> DataFrame:
 
 def _text_hits(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     texts = _search_texts(actions)
-    return (texts.join(_catalog(catalog), SESSION_KEYS)
+    return (salted_join(texts, _catalog(catalog), SESSION_KEYS, "value")
             .where(contains_ignore_case(F.col("code"), F.col("value"))))
 
 
@@ -161,7 +162,7 @@ def selections_at(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
 
     needs_catalog = ((F.col("kind") == "select_all") & ~F.col("flip")) | (
         (F.col("kind") != "select_all") & F.col("flip"))
-    whole = (cut.where(needs_catalog).join(cat, SESSION_KEYS)
+    whole = (salted_join(cut.where(needs_catalog), cat, SESSION_KEYS, "cut_id")
              .join(firsts, [*SESSION_KEYS, "code"], "left")
              .join(hit_mark, [*SESSION_KEYS, "list_id", "code"], "left"))
     in_base = (F.when(F.col("kind") == "select_all", True)

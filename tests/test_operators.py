@@ -37,3 +37,16 @@ def test_previous_day_boundaries(spark):
                                  "message_id long, ts timestamp")
     got = sorted(r["message_id"] for r in previous_day_messages(msgs, "2024-03-16").collect())
     assert got == [1, 3]
+
+
+def test_salted_join_equals_plain_join_with_a_hot_key(spark):
+    from geopresence.operators.skew import salted_join
+    # Made-up lists: 200 on a hot layer, 3 on another, 1 on a layer without features.
+    lists = spark.createDataFrame([(f"L{i}", "hot" if i < 200 else ("cold" if i < 203 else "none"))
+                                   for i in range(204)], "list_id string, zone_upload string")
+    features = spark.createDataFrame([(f, "hot") for f in range(30)] + [(100 + f, "cold") for f in range(5)],
+                                     "feature_id long, zone_upload string")
+    got = salted_join(lists, features, ["zone_upload"], "list_id", left_rows_per_salt=8, max_salts=16)
+    want = lists.join(features, "zone_upload")
+    assert sorted(tuple(r) for r in got.select("zone_upload", "list_id", "feature_id").collect()) == \
+        sorted(tuple(r) for r in want.select("zone_upload", "list_id", "feature_id").collect())
