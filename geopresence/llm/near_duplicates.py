@@ -85,7 +85,7 @@ def sets_of(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[Sets]:
 def agreement(sets: Sets, band: np.ndarray) -> np.ndarray:
     """Cells (of those that ``sketch`` gives) in which each set agrees with any set it links with, at least."""
     sizes, cells = sets.sizes(), 1 << band
-    differ = np.minimum(sizes // 3, (14 * (cells - 2) // 3 + 4) // 7)
+    differ = np.minimum(sizes // 3, cells // 2 - 1)
     owner = np.repeat(np.arange(len(sets)), sizes)
     cell = sets.members >> (64 - band).astype(np.uint64)[owner]
     new = np.ones(len(owner), bool)
@@ -108,8 +108,8 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 
 def cells_needed(total: np.ndarray) -> np.ndarray:
-    """Cells for two sets with ``total`` shingles together: half as many again as can differ."""
-    return 3 * total // 14 + 2
+    """Cells for two sets with ``total`` shingles together: twice as many as can differ."""
+    return 2 * (total // 7 + 1)
 
 
 def bands(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -254,6 +254,45 @@ def keep_rare_runs(runs: DataFrame, sizes: DataFrame) -> DataFrame:
             .join(needs, ["set_id", "band"]).where("so_far >= agree").select("run_id", "set_id"))
 
 
+def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Links that join all sets that sets linking with each other can join, and the components they make.
+
+    ``met`` has the runs (sets that share a cell).  Each round compares one set
+    of every run with all others there, as long as that closes a tenth of what is
+    open; as runs draw their sets in one order, few sets take that part.  At last all
+    sets that share a run but no component are compared."""
+    links, components, turn, before, narrowing = None, None, 0, None, True
+    while True:
+        placed = met if components is None else met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+        placed = placed.select("run_id", "set_id", (F.lit(None) if components is None else F.col("component")).cast("long").alias("component"))
+        placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+        split = placed.groupBy("run_id").agg(
+            F.min("component").alias("low"), F.max("component").alias("high"),
+            F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("a")).where("low <> high")
+        several = save(placed.join(split.select("run_id", "a"), "run_id"), "open_runs")
+        still = several.count()
+        narrowing = before is None or 10 * still <= 9 * before
+        before = still
+        if narrowing:
+            own = several.where("a = set_id").select("run_id", F.col("component").alias("own"))
+            pairs = several.join(own, "run_id").where("own <> component").select("a", F.col("set_id").alias("b"))
+        else:
+            one, other = (several.select("run_id", F.col("set_id").alias(s), F.col("component").alias(f"component_{s}"))
+                          for s in "ab")
+            pairs = one.join(other, "run_id").where("component_a < component_b").select("a", "b")
+        found = save(check_links(pairs.distinct(), sets), "links")
+        if links is None:
+            links, components = found, connected_components(found)
+        elif not found.isEmpty():
+            all_links = save(links.union(found), "links")
+            drop(links, components)
+            links, components = all_links, connected_components(all_links)
+        drop(several)
+        if not narrowing:
+            return links, components
+        turn += 1
+
+
 def link_documents(docs: DataFrame) -> DataFrame:
     """Every row's ``doc_id, n_shingles, component_id``: the smallest doc_id that links reach."""
     spark, parts = docs.sparkSession, shuffle_partitions(docs.sparkSession)
@@ -271,20 +310,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
         docs.join(chosen.where("doc_id is not null"), "doc_id").select("set_id", "text")
         .mapInArrow(_keep_sets, "set_id long, members binary").dropDuplicates(["set_id"]), "sets")
 
-    # First every set with the first of its run.
-    leaders = met.groupBy("run_id").agg(F.min("set_id").alias("a"))
-    first = met.join(leaders, "run_id").select("a", F.col("set_id").alias("b"))
-    linked = save(check_links(first.where("a <> b").distinct(), sets), "links")
-    reached = connected_components(linked)
-    # Then those that share a cell but have not been joined by a chain of links.
-    placed = (met.join(reached.withColumnRenamed("node", "set_id"), "set_id", "left")
-              .select("run_id", "set_id", F.coalesce("component", "set_id").alias("component")))
-    split = placed.groupBy("run_id").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low <> high")
-    open_runs = save(placed.join(split.select("run_id"), "run_id"), "open_runs")
-    one, other = (open_runs.select("run_id", F.col("set_id").alias(s), F.col("component").alias(f"component_{s}")) for s in "ab")
-    rest = (one.join(other, "run_id").where("component_a < component_b").select("a", "b").distinct())
-    more = save(check_links(rest, sets), "links")
-    joined = connected_components(linked.union(more))
+    links, joined = link_runs(met, sets)
 
     # Name each component by its smallest document.
     classes = (sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
@@ -292,7 +318,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
                .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
     named = classes.groupBy("component").agg(F.min("least").alias("component_id"))
     labels = save(classes.join(named, "component").select("set_id", "component_id"), "labels")
-    drop(runs, met, sets, linked, more, open_runs, reached, joined)
+    drop(runs, met, sets, links, joined)
     return sizes.join(labels, "set_id", "left").select(
         "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
 

@@ -123,3 +123,11 @@ def shingles(words: Words, size: int) -> tuple[np.ndarray, np.ndarray]:
         runs[words.first[text]] = (own * _steps[:len(own)]).sum(dtype=np.uint64) + np.uint64(len(own))
     place = np.arange(total) - np.repeat(words.first[:-1], n)
     return mix(runs[place < np.repeat(per_text, n)]), per_text
+
+
+def byte_sums(data: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Running sums and inverse powers from which the hash of any string of ``data`` follows."""
+    power, unpower = powers(len(data) + 1)
+    sums = np.zeros(len(data) + 1, np.uint64)
+    np.cumsum(_codes[False][data] * power[:-1], out=sums[1:])
+    return sums, unpower
