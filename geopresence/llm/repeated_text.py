@@ -12,9 +12,11 @@ far as 200 bytes deep:
   suffixes, so a position that reaches none with a twin has no twin itself.
 * Cover suffixes with a twin are sorted again by their first 332 bytes.  Those
   that still have one settle all 133 positions from there on, which leaves the
-  ends of long repeats.
-* The suffixes at the positions that are left are named by their first 200
-  bytes and sorted, a bucket for each task.  Neighbours with equal names repeat.
+  ends of long repeats.  Positions that are not settled open the cover suffixes
+  they reach, and with them all twins of these.
+* The suffixes at the positions that reach an open one are named by their first
+  200 bytes and sorted, a bucket for each task.  Neighbours with equal names
+  repeat.
 
 A bucket is a share of the names, so its size follows the number of buckets and
 not how often a passage repeats in a text.  Names are 64-bit hashes, and travel
@@ -66,7 +68,7 @@ def deal(group: np.ndarray, keys: np.ndarray, owner: np.ndarray, places: np.ndar
         columns[0].append(int(group[b]))
         columns[1].append(keys[owner[b:e][own]].tobytes())
         columns[2].append(np.diff(np.append(own, e - b)).astype(np.int32).tobytes())
-        columns[3].append(places[b:e].astype(np.int32).tobytes())
+        columns[3].append(np.diff(places[b:e], prepend=0).astype(np.int32).tobytes())
         columns[4].append(b"" if names is None else names[b:e].tobytes())
     if names is None:
         columns.pop()
@@ -76,6 +78,12 @@ def deal(group: np.ndarray, keys: np.ndarray, owner: np.ndarray, places: np.ndar
         [f.split()[0] for f in fields])
 
 
+def unpack_places(table: pa.Table) -> np.ndarray:
+    """Places travel as steps from one to the next, which compress well."""
+    parts = [np.cumsum(np.frombuffer(x, np.int32), dtype=np.int32) for x in table.column("places").to_pylist()]
+    return np.concatenate(parts) if parts else np.zeros(0, np.int32)
+
+
 def unpack(table: pa.Table | pa.RecordBatch, column: str, kind: type) -> np.ndarray:
     parts = [np.frombuffer(x, kind) for x in table.column(column).to_pylist()]
     return np.concatenate(parts) if parts else np.zeros(0, kind)
@@ -102,12 +110,14 @@ def _name_cover(buckets: int):
                 places, owner = places[fits], owner[fits]
                 if len(places):
                     names = names_at(sums, unpower, places + begins[owner], depth)
-                    yield deal((names % np.uint64(buckets)).astype(np.int32), keys[at:to], owner, places, names)
+                    yield deal(((names >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32), keys[at:to], owner, places, names)
     return name
 
 
-def _sort_buckets(homes: int, long: bool = False):
-    """Places whose name another place of the same bucket has too; those of long strings come as -1 - place."""
+def _sort_buckets(homes: int, long: bool = False, marked: bool = False):
+    """Places whose name another place of the same bucket has too; those of long strings come as -1 - place.
+
+    With ``marked``, places whose name, but for its last bit, belongs to an unsettled place."""
     def sort(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         table = pa.Table.from_batches(list(batches)) if (batches := list(batches)) else None
         if table is None:
@@ -115,14 +125,19 @@ def _sort_buckets(homes: int, long: bool = False):
         names = unpack(table, "names", np.uint64)
         order = np.argsort(names)
         in_order = names[order]
-        same = np.zeros(len(names) + 1, bool)
-        same[1:-1] = in_order[1:] == in_order[:-1]
-        twin = np.sort(order[same[1:] | same[:-1]])
-        del names, order, in_order, same
+        if marked:
+            begins = np.flatnonzero(np.diff(in_order >> np.uint64(1), prepend=~in_order[:1]))
+            ends = np.append(begins[1:], len(names))
+            twin = np.sort(order[np.repeat(in_order[ends - 1] & np.uint64(1) == 1, ends - begins)])
+        else:
+            same = np.zeros(len(names) + 1, bool)
+            same[1:-1] = in_order[1:] == in_order[:-1]
+            twin = np.sort(order[same[1:] | same[:-1]])
+        del names, order, in_order
         if not len(twin):
             return
         owner = np.repeat(np.arange(sum(len(x) // 8 for x in table.column("keys").to_pylist())), unpack(table, "counts", np.int32))[twin]
-        keys, places = unpack(table, "keys", np.int64), unpack(table, "places", np.int32)[twin]
+        keys, places = unpack(table, "keys", np.int64), unpack_places(table)[twin]
         places = -1 - places if long else places
         home = (keys.astype(np.uint64) % np.uint64(homes)).astype(np.int32)[owner]
         yield deal(home, keys, owner, places, None)
@@ -131,7 +146,7 @@ def _sort_buckets(homes: int, long: bool = False):
 
 def by_document(found: pa.Table) -> dict[int, np.ndarray]:
     """Places of each document key."""
-    keys, counts, places = unpack(found, "keys", np.int64), unpack(found, "counts", np.int32), unpack(found, "places", np.int32)
+    keys, counts, places = unpack(found, "keys", np.int64), unpack(found, "counts", np.int32), unpack_places(found)
     owner = np.repeat(keys, counts)
     order = np.argsort(owner, kind="stable")
     owner, places = owner[order], places[order]
@@ -146,11 +161,20 @@ def covered(places: np.ndarray, before: int, after: int, size: int) -> np.ndarra
     return np.cumsum(begins - ends)[:-1] > 0
 
 
-def open_starts(found: np.ndarray, size: int) -> np.ndarray:
-    """Places in a text of ``size`` bytes whose 200-byte strings may repeat and are not settled by long ones."""
+def unsettled(found: np.ndarray, places: np.ndarray, size: int) -> np.ndarray:
+    """Which cover places can be reached from a start that no long string settles."""
     starts = size - REPEAT_BYTES + 1
-    near = covered(found[found >= 0], COVER_MODULUS - 1, 1, starts)
-    return np.flatnonzero(near & ~covered(-1 - found[found < 0], 0, COVER_MODULUS, starts))
+    left = np.concatenate([[0], np.cumsum(~covered(-1 - found[found < 0], 0, COVER_MODULUS, starts))])
+    return left[np.minimum(places + 1, starts)] > left[np.clip(places - COVER_MODULUS + 1, 0, starts)]
+
+
+def twin_places(found: np.ndarray, size: int) -> np.ndarray:
+    return found[found >= 0]
+
+
+def near_starts(found: np.ndarray, size: int) -> np.ndarray:
+    """Starts of 200-byte strings that reach one of the cover places."""
+    return np.flatnonzero(covered(found, COVER_MODULUS - 1, 1, size - REPEAT_BYTES + 1))
 
 
 def long_starts(found: np.ndarray, size: int) -> np.ndarray:
@@ -158,8 +182,10 @@ def long_starts(found: np.ndarray, size: int) -> np.ndarray:
     return found[found <= size - LONG_BYTES]
 
 
-def _name_suffixes(buckets: int, choose: Callable[[np.ndarray, int], np.ndarray], depth: int):
-    """Names of the strings of ``depth`` bytes at the places that ``choose`` takes from what is found so far."""
+def _name_suffixes(buckets: int, choose: Callable[[np.ndarray, int], np.ndarray], depth: int, mark: bool = False):
+    """Names of the strings of ``depth`` bytes at the places that ``choose`` takes from what is found so far.
+
+    With ``mark``, a name's last bit tells whether its place is unsettled."""
     def name(docs: pa.Table, found: pa.Table) -> pa.Table:
         twins, out = by_document(found), []
         docs = docs.combine_chunks()
@@ -167,16 +193,20 @@ def _name_suffixes(buckets: int, choose: Callable[[np.ndarray, int], np.ndarray]
         data, offsets = text_bytes(pa.concat_arrays(docs.column("text").chunks) if len(docs) else pa.array([], pa.string()))
         for at, to in blocks(offsets):
             sums, unpower = byte_sums(data[offsets[at]:offsets[to]])
-            places, owners = [], []
+            places, owners, marks = [], [], []
             for k in range(at, to):
                 size = int(offsets[k + 1] - offsets[k])
                 if (own := twins.get(int(keys[k]))) is not None and size >= REPEAT_BYTES:
                     places.append(choose(own, size))
                     owners.append(np.full(len(places[-1]), k - at))
+                    if mark:
+                        marks.append(unsettled(own, places[-1], size))
             if places and sum(map(len, places)):
                 place, owner = np.concatenate(places), np.concatenate(owners)
                 names = names_at(sums, unpower, place + (offsets[at:to] - offsets[at])[owner], depth)
-                out.append(deal((names % np.uint64(buckets)).astype(np.int32), keys[at:to], owner, place, names))
+                if mark:
+                    names = names & ~np.uint64(1) | np.concatenate(marks).astype(np.uint64)
+                out.append(deal(((names >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32), keys[at:to], owner, place, names))
         return pa.Table.from_batches(out) if out else pa.table(
             {"bucket": pa.array([], pa.int32()), **{c: pa.array([], pa.binary()) for c in ("keys", "counts", "places", "names")}})
     return name
@@ -213,13 +243,16 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
                  .repartition(buckets, "bucket").mapInArrow(_sort_buckets(homes), FOUND), "cover_twins")
     texts = at_home.select("home", "key", "text").groupBy("home")
 
-    def sort_suffixes(found: DataFrame, choose: Callable, depth: int, name: str) -> DataFrame:
-        named = texts.cogroup(found.groupBy("home")).applyInArrow(_name_suffixes(buckets, choose, depth), PACKED)
-        return save(named.repartition(buckets, "bucket").mapInArrow(_sort_buckets(homes, depth == LONG_BYTES), FOUND), name)
+    def sort_suffixes(name: str, found: DataFrame, choose: Callable, depth: int, **kind: bool) -> DataFrame:
+        named = texts.cogroup(found.groupBy("home")).applyInArrow(
+            _name_suffixes(buckets, choose, depth, kind.get("marked", False)), PACKED)
+        return save(named.repartition(buckets, "bucket").mapInArrow(_sort_buckets(homes, **kind), FOUND), name)
 
-    long = sort_suffixes(twins, long_starts, LONG_BYTES, "long_repeats")
-    short = sort_suffixes(twins.union(long), open_starts, REPEAT_BYTES, "repeats")
-    drop(twins)
+    long = sort_suffixes("long_repeats", twins, long_starts, LONG_BYTES, long=True)
+    still_open = sort_suffixes(
+        "open_places", twins.union(long), twin_places, REPEAT_BYTES - COVER_MODULUS + 1, marked=True)
+    short = sort_suffixes("repeats", still_open, near_starts, REPEAT_BYTES)
+    drop(twins, still_open)
     repeats = long.union(short)
     return at_home.groupBy("home").cogroup(repeats.groupBy("home")).applyInArrow(
         _cut, "doc_id long, row long, n_removed long, n_spans long, kept binary")
