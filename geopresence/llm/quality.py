@@ -46,20 +46,25 @@ _fold = np.arange(256, dtype=np.uint8)
 _fold[65:91] += 32
 
 
+def letter_runs(data: np.ndarray, begins: np.ndarray, symbols: bool = False) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """First and last byte (exclusive) of all runs of letters and digits, also of symbols if asked, and the lower-cased bytes."""
+    kind = _kind[data]
+    edge = np.ones(len(data) + 1, bool)
+    edge[1:-1] = kind[1:] != kind[:-1]
+    edge[begins] = True
+    edges = np.flatnonzero(edge)
+    first, last = edges[:-1], edges[1:]
+    wanted = (kind[first] == 1) | (symbols & (kind[first] == 2)) if len(data) else np.zeros(len(first), bool)
+    return first[wanted], last[wanted], _fold[data]
+
+
 def ngram_cells(texts: pa.Array) -> Iterator[tuple[np.ndarray, np.ndarray]]:
     """Cells of all n-grams of a block of texts, and the text (of the whole column) each belongs to."""
     data, offsets = text_bytes(texts)
     for at, to in blocks(offsets):
         part, begins = data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at]
-        kind = _kind[part]
-        edge = np.ones(len(part) + 1, bool)
-        edge[1:-1] = kind[1:] != kind[:-1]
-        edge[begins] = True
-        edges = np.flatnonzero(edge)
-        first, last = edges[:-1], edges[1:]
-        real = kind[first] > 0 if len(part) else np.zeros(0, bool)
-        first, last = first[real], last[real]
-        sums, unpower = byte_sums(_fold[part])
+        first, last, folded = letter_runs(part, begins, symbols=True)
+        sums, unpower = byte_sums(folded)
         runs = mix((sums[last] - sums[first]) * unpower[first], 13)
         owner = np.searchsorted(begins, first, "right") - 1
         pairs = mix(runs[:-1] + mix(runs[1:], 14), 15)[owner[1:] == owner[:-1]]
