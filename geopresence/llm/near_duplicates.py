@@ -40,6 +40,8 @@ from geopresence.llm.words import blocks, mix, shingles, split_words, text_bytes
 from geopresence.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Pairs of sets that are checked in one job.
+PAIRS_AT_ONCE = 400_000
 
 
 @dataclass
@@ -236,6 +238,21 @@ def check_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     return pairs.join(left, "a").join(right, "b").select("a", "b", "set_a", "set_b").mapInArrow(_linked, "a long, b long")
 
 
+def check_in_turns(pairs: DataFrame, sets: DataFrame) -> DataFrame:
+    """``check_links`` for a share of the pairs at a time, so that sets under way never take much disk."""
+    pairs = save(pairs, "pairs")
+    turns = 1 + pairs.count() // PAIRS_AT_ONCE
+    found = None
+    for turn in range(turns):
+        own = pairs if turns == 1 else pairs.where(F.pmod(F.xxhash64("a", "b"), F.lit(turns)) == turn)
+        links = save(check_links(own, sets), "links")
+        found = links if found is None else found.union(links)
+    if turns > 1:
+        found = save(found, "links")
+    drop(pairs)
+    return found
+
+
 def keep_rare_runs(runs: DataFrame, sizes: DataFrame) -> DataFrame:
     """``run_id, set_id`` of the runs in which each set still has to look for partners.
 
@@ -280,7 +297,7 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             one, other = (several.select("run_id", F.col("set_id").alias(s), F.col("component").alias(f"component_{s}"))
                           for s in "ab")
             pairs = one.join(other, "run_id").where("component_a < component_b").select("a", "b")
-        found = save(check_links(pairs.distinct(), sets), "links")
+        found = check_in_turns(pairs.distinct(), sets)
         if links is None:
             links, components = found, connected_components(found)
         elif not found.isEmpty():
