@@ -12,8 +12,6 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from ..session import spread_small_input
-
 # The message schema: output column -> (JSON path, Spark type).
 MESSAGE_FIELDS = {
     "kind": ("$.kind", "string"),
@@ -27,13 +25,18 @@ MESSAGE_FIELDS = {
 }
 READINGS = [k for k in MESSAGE_FIELDS if k != "kind"]
 
-# ISO-8601 date-time with an explicit zone: "Z" or a +hh:mm / -hh:mm offset.
-ISO_TS_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}:[0-9]{2}(\.[0-9]{1,9})?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+# ISO-8601 date-time, seconds optional, with an explicit zone: "Z" or a +hh:mm / -hh:mm offset.
+ISO_TS_WITH_ZONE = r"^[0-9]{4}-[0-9]{2}-[0-9]{2}T[0-9]{2}:[0-9]{2}(:[0-9]{2}(\.[0-9]{1,9})?)?(Z|[+-][0-9]{2}:[0-9]{2})\z"
+
+# Epoch milliseconds from year 1 to year 9999; others name no date.
+FIRST_MILLIS, LAST_MILLIS = -62_135_596_800_000, 253_402_300_799_999
 
 REASON_NULL = "null_value"
 REASON_UNPARSEABLE = "unparseable"
 REASON_MISSING = "missing_field"
 
+DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
+
 RAW_KEYS = ["kafka_partition", "kafka_offset"]
 
 MICROS_PER_DAY = 86_400_000_000
@@ -64,15 +67,25 @@ def seconds_between(later, earlier) -> Column:
     return (F.unix_micros(later) - F.unix_micros(earlier)) / F.lit(1e6)
 
 
+def _parse_json(raw: DataFrame) -> DataFrame:
+    """Add the parsed ``value`` as ``_v``; of a key given twice, the last value counts."""
+    conf = raw.sparkSession.conf
+    before = conf.get(DUPLICATE_KEYS, "false")
+    conf.set(DUPLICATE_KEYS, "true")
+    try:
+        return raw.withColumn("_v", F.try_parse_json(F.col("value")))
+    finally:
+        conf.set(DUPLICATE_KEYS, before)
+
+
 def _checked(raw: DataFrame) -> DataFrame:
     """Raw records with the variant parse ``_v`` and the checks ``_is_object``,
     ``_ok`` and the event time ``_ts``."""
     # Each step is its own projection, so the parse and the validity test
-    # are computed once per record and reused by every output column.  The
-    # parse is the costly step, so a scan with too few splits is spread first.
-    parsed = spread_small_input(raw).withColumn("_v", F.try_parse_json(F.col("value")))
+    # are computed once per record and reused by every output column.
+    parsed = _parse_json(raw)
     parsed = parsed.withColumns({
-        "_is_object": F.coalesce(F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{"), F.lit(False)),
+        "_is_object": F.coalesce(F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.lit(False)),
         "_vin_t": _vtype("$.vin"),
         "_vin": F.expr("variant_get(_v, '$.vin', 'string')"),
         "_mid_t": _vtype("$.message_id"),
@@ -80,9 +93,12 @@ def _checked(raw: DataFrame) -> DataFrame:
     })
     ts_from_text = F.when((F.col("_ts_t") == "STRING")
                           & F.expr("variant_get(_v, '$.ts', 'string')").rlike(ISO_TS_WITH_ZONE),
-                          F.expr("try_cast(variant_get(_v, '$.ts', 'string') AS TIMESTAMP)"))
-    ts_from_millis = F.when(F.col("_ts_t") == "BIGINT",
-                            F.timestamp_millis(F.expr("variant_get(_v, '$.ts', 'bigint')")))
+                          # Spark reads a time with a zone only if it has seconds.
+                          F.regexp_replace(F.expr("variant_get(_v, '$.ts', 'string')"),
+                                           "(T[0-9]{2}:[0-9]{2})(Z|[+-])", "$1:00$2").try_cast("timestamp"))
+    millis = F.expr("try_variant_get(_v, '$.ts', 'bigint')")
+    ts_from_millis = F.when((F.col("_ts_t") == "BIGINT") & millis.between(FIRST_MILLIS, LAST_MILLIS),
+                            F.timestamp_millis(F.when(millis.between(FIRST_MILLIS, LAST_MILLIS), millis)))
     parsed = parsed.withColumn("_ts", F.coalesce(ts_from_text, ts_from_millis))
     parsed = parsed.withColumn("_ok", F.coalesce(
         F.col("_is_object") & (F.col("_vin_t") == "STRING") & (F.col("_vin") != "")

@@ -7,14 +7,17 @@ file per vehicle per day under ``year=…/month=…/day=…/vin=…``, merging r
 archived earlier so late arrivals are added without doubling anything.  Buffer
 files are removed only once every row they hold is in the archive.
 
-Every write is idempotent and replaces exactly one folder: a buffer batch
-overwrites its ``batch_id=…`` folder, and compaction overwrites the folder of
-the day it rebuilds (from a staged copy), so a retried job after an executor
-or driver failure converges to the same files.
+A buffer batch overwrites exactly its own ``batch_id=…`` folder.  Compaction
+writes a day's new files to a fresh folder and moves it into place once they
+are complete; the folder it replaces is moved aside, never deleted, and a run
+that finds a day moved aside but not replaced starts from there.  A job that
+fails at any point therefore loses nothing when it is run again.
 """
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -28,6 +31,8 @@ JSON_TIMESTAMP_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX"
 
 BUFFER_SCHEMA = ("message_id bigint, ts timestamp, payload string, kafka_ts timestamp, "
                  "kafka_partition int, kafka_offset bigint, vin string, event_date date, batch_id bigint")
+ARCHIVE_SCHEMA = ("message_id bigint, ts timestamp, payload string, kafka_ts timestamp, "
+                  "kafka_partition int, kafka_offset bigint, year int, month int, day int, vin string")
 ARCHIVE_COLUMNS = ["vin", "message_id", "ts", "payload", "kafka_ts", "kafka_partition", "kafka_offset"]
 
 
@@ -95,30 +100,61 @@ def day_folder(archive_path: str, day: str) -> str:
     return f"{archive_path.rstrip('/')}/year={y}/month={m}/day={d}"
 
 
-def write_archive_day(rows: DataFrame, archive_path: str, day: str) -> None:
+def _folder(spark: SparkSession, path: str):
+    path = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return path, path.getFileSystem(spark._jsc.hadoopConfiguration())
+
+
+def replaced_folder(archive_path: str, day: str) -> str:
+    """Where the folders of a day go that newer ones have replaced."""
+    return f"{archive_path.rstrip('/')}_replaced/{day}"
+
+
+def write_archive_day(rows: DataFrame, archive_path: str, day: str, staging_path: str) -> None:
     """Replace one day of the archive with ``rows`` (all of that day), one
-    file per vehicle; other days are untouched."""
+    file per vehicle; other days are untouched.
+
+    The files are written to a new folder under ``staging_path``, which must
+    be on the archive's file system, and moved into place when complete."""
+    spark = rows.sparkSession
+    staged = f"{staging_path.rstrip('/')}/{uuid.uuid4().hex}"
     (rows.select(*ARCHIVE_COLUMNS).repartition(_write_tasks(rows), "vin")
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy("vin").parquet(day_folder(archive_path, day)))
+     .write.partitionBy("vin").parquet(staged))
+    target, fs = _folder(spark, day_folder(archive_path, day))
+    if fs.exists(target):
+        # Later replacements sort after earlier ones.
+        aside, _ = _folder(spark, replaced_folder(archive_path, day))
+        fs.mkdirs(aside)
+        number = len(fs.listStatus(aside))
+        if not fs.rename(target, _folder(spark, f"{aside.toString()}/{number:08d}")[0]):
+            raise OSError(f"cannot move {target.toString()} aside")
+    fs.mkdirs(target.getParent())
+    if not fs.rename(_folder(spark, staged)[0], target):
+        raise OSError(f"cannot move {staged} to {target.toString()}")
 
 
 def read_archive(spark: SparkSession, archive_path: str) -> DataFrame:
     """The archive with its partition columns; filters on year, month, day
     and vin prune folders."""
-    return spark.read.option("basePath", archive_path).parquet(archive_path)
+    return spark.read.schema(ARCHIVE_SCHEMA).option("basePath", archive_path).parquet(archive_path)
 
 
 def archive_day(spark: SparkSession, archive_path: str, day: str) -> DataFrame | None:
-    """Archived rows of one day, or None when the day has none yet."""
+    """Archived rows of one day, or None when the day has none yet.
+
+    Only the day's folder is listed.  If a run failed after it moved the day
+    aside, the folder it moved is read."""
     y, m, d = (int(x) for x in day.split("-"))
-    jvm = spark._jvm
-    path = jvm.org.apache.hadoop.fs.Path(day_folder(archive_path, day))
-    fs = path.getFileSystem(spark._jsc.hadoopConfiguration())
+    path, fs = _folder(spark, day_folder(archive_path, day))
     if not fs.exists(path):
-        return None
-    return (read_archive(spark, archive_path)
-            .where((F.col("year") == y) & (F.col("month") == m) & (F.col("day") == d)))
+        aside, _ = _folder(spark, replaced_folder(archive_path, day))
+        older = sorted(x.getPath().toString() for x in fs.listStatus(aside)) if fs.exists(aside) else []
+        if not older:
+            return None
+        path, _ = _folder(spark, older[-1])
+    own = "message_id bigint, ts timestamp, payload string, kafka_ts timestamp, kafka_partition int, kafka_offset bigint, vin string"
+    return (spark.read.schema(own).parquet(path.toString())
+            .withColumns({"year": F.lit(y), "month": F.lit(m), "day": F.lit(d)}))
 
 
 def day_summary(archive: DataFrame) -> DataFrame:

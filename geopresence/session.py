@@ -126,21 +126,3 @@ def materialize(df, job: str):
     path = join_path(new_run_dir(df.sparkSession, job), "data")
     df.write.mode("overwrite").parquet(path)
     return df.sparkSession.read.parquet(path)
-
-
-def spread_small_input(df):
-    """Spread a batch input over the cluster's default parallelism when its
-    scan yields fewer splits than that (for example one large row group).
-
-    The check counts input splits at planning time (no job runs), so an
-    input that already has enough splits, as any large table does, is
-    returned untouched and never shuffled."""
-    if df.isStreaming:
-        return df
-    try:
-        target = df.sparkSession.sparkContext.defaultParallelism
-        splits = df.rdd.getNumPartitions()
-    except Exception:
-        # Sessions without RDD access (Spark Connect) keep the scan as it is.
-        return df
-    return df if splits >= target else df.repartition(target)

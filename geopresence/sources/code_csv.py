@@ -53,6 +53,6 @@ def scan_code_csv(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]
     failures = (flagged.where(F.col(CORRUPT).isNotNull())
                 .select("file", "list_id", "line_no",
                         F.concat(F.lit("unparseable record: "),
-                                 F.substring(F.coalesce(F.col(CORRUPT), F.col(CSV_COLUMNS[0])), 1, 200))
+                                 F.coalesce(F.col(CORRUPT), F.col(CSV_COLUMNS[0])))
                         .alias("reason")))
     return rows, failures
