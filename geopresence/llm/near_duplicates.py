@@ -288,6 +288,8 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("a")).where("low <> high")
         several = save(placed.join(split.select("run_id", "a"), "run_id"), "open_runs")
         still = several.count()
+        if not still and links is not None:
+            return links, components
         narrowing = before is None or 10 * still <= 9 * before
         before = still
         if narrowing:

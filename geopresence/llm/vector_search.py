@@ -123,7 +123,9 @@ def top_products(vectors: DataFrame, is_query, k: int = 5) -> DataFrame:
     best = Window.partitionBy("row").orderBy(F.desc("score"), "vec_id")
     ranked = first.withColumn("rank", F.row_number().over(best))
     bound = ranked.where(F.col("rank") == k).select("row", F.col("score").alias("least"))
-    reach = F.coalesce(F.sqrt(F.greatest(square + longest - 2 * F.col("least"), F.lit(0.0))), F.lit(float("inf")))
+    # A query that has found fewer than k so far has no bound.
+    reach = F.when(F.col("least").isNull(), float("inf")).otherwise(
+        F.sqrt(F.greatest(square + longest - 2 * F.col("least"), F.lit(0.0))))
     rest = (queries.join(bound, "row", "left").withColumn("reach", reach)
             .join(own.select("row", F.col("pivot").alias("own")), "row").join(blocks, F.expr("pivot <> own"))
             .select("vec_id", "row", "v", "pivot", "reach", "block"))
