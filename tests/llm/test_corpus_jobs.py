@@ -159,9 +159,9 @@ def test_model_scores(docs, texts, none):
 
 
 def test_model_spends_no_more_than_all_probability():
-    strings = np.array([int.from_bytes(b"     a"), int.from_bytes(b"    ab"), int.from_bytes(b"   ab ")])
+    strings = np.array([int.from_bytes(b"    a"), int.from_bytes(b"   ab"), int.from_bytes(b"  ab ")])
     tree = language_model.ContextTree(strings, np.array([5.0, 3.0, 3.0]))
-    for context in (b"     ", b"    a", b"zzzzz"):
+    for context in (b"    ", b"   a", b"zzzz"):
         every = np.array([int.from_bytes(context + bytes([b])) for b in range(256)])
         assert math.isclose((10 ** tree.log10(every)).sum(), 1, rel_tol=1e-5)
 
