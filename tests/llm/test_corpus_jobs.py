@@ -158,10 +158,25 @@ def test_model_scores(docs, texts, none):
     assert language_model.score_texts(none, F.lit(False)).count() == 0
 
 
+def test_model_beats_word_frequencies_on_held_out_rows(spark):
+    # Made-up sentences in which each word allows few others after it.
+    draw = random.Random(8)
+    after = {k: [draw.randrange(50) for _ in range(3)] for k in range(50)}
+    rows = []
+    for k in range(300):
+        w = [draw.randrange(50)]
+        while len(w) < 80:
+            w.append(draw.choice(after[w[-1]]))
+        rows.append((k, " ".join(f"w{x}" for x in w)))
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0)
+    held_out = scored.where("held_out").collect()
+    assert len(held_out) == 30 and all(r["score"] > 0.6 * r["base_score"] for r in held_out)
+
+
 def test_model_spends_no_more_than_all_probability():
-    strings = np.array([int.from_bytes(b"    a"), int.from_bytes(b"   ab"), int.from_bytes(b"  ab ")])
+    strings = np.array([int.from_bytes(b"  a"), int.from_bytes(b" ab"), int.from_bytes(b"ab ")])
     tree = language_model.ContextTree(strings, np.array([5.0, 3.0, 3.0]))
-    for context in (b"    ", b"   a", b"zzzz"):
+    for context in (b"  ", b" a", b"zz"):
         every = np.array([int.from_bytes(context + bytes([b])) for b in range(256)])
         assert math.isclose((10 ** tree.log10(every)).sum(), 1, rel_tol=1e-5)
 
