@@ -320,7 +320,7 @@ def link_documents(docs: DataFrame) -> DataFrame:
                                              "high long, high_agree long"), "set_sizes")
     runs = save(
         docs.select("text").mapInArrow(_deal_cells(parts), "part int, names binary, counts binary, cells binary")
-        .repartition(parts, "part").mapInArrow(_equal_cells, "run_id long, band long, cells long, members array<long>")
+        .repartitionById(parts, "part").mapInArrow(_equal_cells, "run_id long, band long, cells long, members array<long>")
         .groupBy("run_id", "band").agg(F.sum("cells").alias("cells"), F.first("members").alias("members")), "equal_cells")
     met = save(keep_rare_runs(runs, sizes), "met")
     chosen = (sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))

@@ -35,6 +35,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from geopresence.llm.partitions import apply_to_both
 from geopresence.llm.store import drop, save, shuffle_partitions
 from geopresence.llm.words import blocks, byte_sums, mix, text_bytes
 from geopresence.sources.tables import read_table
@@ -240,13 +241,13 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     homes = 2 * buckets
     at_home = docs.withColumn("home", F.pmod(F.conv(F.hex("key"), 16, 10).cast("decimal(20,0)"), F.lit(homes)).cast("int"))
     twins = save(docs.select("key", "text").mapInArrow(_name_cover(buckets), PACKED)
-                 .repartition(buckets, "bucket").mapInArrow(_sort_buckets(homes), FOUND), "cover_twins")
-    texts = at_home.select("home", "key", "text").groupBy("home")
+                 .repartitionById(buckets, "bucket").mapInArrow(_sort_buckets(homes), FOUND), "cover_twins")
+    texts = at_home.select("home", "key", "text")
 
     def sort_suffixes(name: str, found: DataFrame, choose: Callable, depth: int, **kind: bool) -> DataFrame:
-        named = texts.cogroup(found.groupBy("home")).applyInArrow(
-            _name_suffixes(buckets, choose, depth, kind.get("marked", False)), PACKED)
-        return save(named.repartition(buckets, "bucket").mapInArrow(_sort_buckets(homes, **kind), FOUND), name)
+        named = apply_to_both(
+            texts, found, "home", homes, _name_suffixes(buckets, choose, depth, kind.get("marked", False)), PACKED)
+        return save(named.repartitionById(buckets, "bucket").mapInArrow(_sort_buckets(homes, **kind), FOUND), name)
 
     long = sort_suffixes("long_repeats", twins, long_starts, LONG_BYTES, long=True)
     still_open = sort_suffixes(
@@ -254,8 +255,8 @@ def remove_repeats(docs: DataFrame) -> DataFrame:
     short = sort_suffixes("repeats", still_open, near_starts, REPEAT_BYTES)
     drop(twins, still_open)
     repeats = long.union(short)
-    return at_home.groupBy("home").cogroup(repeats.groupBy("home")).applyInArrow(
-        _cut, "doc_id long, row long, n_removed long, n_spans long, kept binary")
+    return apply_to_both(
+        at_home, repeats, "home", homes, _cut, "doc_id long, row long, n_removed long, n_spans long, kept binary")
 
 
 def repeated_text(spark: SparkSession, folder: str) -> DataFrame:
