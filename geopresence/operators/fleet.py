@@ -135,14 +135,15 @@ def busiest_vin(records: DataFrame) -> DataFrame:
     return counts.agg(F.min_by("vin", F.struct(-F.col("n"), F.col("vin"))).alias("vin"))
 
 
-def vehicle_history(msgs: DataFrame, vin_frame: DataFrame, first_day: str, last_day: str) -> DataFrame:
-    """Messages of the vins in ``vin_frame`` over ``[first_day, last_day]``.
+def of_vehicles(records: DataFrame, vin_frame: DataFrame) -> DataFrame:
+    """Records of the vehicles in ``vin_frame``, a frame of a few vins that is broadcast."""
+    return records.join(F.broadcast(vin_frame.select("vin")), "vin", "left_semi")
 
-    The day range is a literal predicate (pushed into the scan of an
-    archive partitioned by day); the vin frame is tiny and broadcast.
-    """
-    window = msgs.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
-    return (window.join(F.broadcast(vin_frame.select("vin")), "vin")
+
+def vehicle_history(msgs: DataFrame, first_day: str, last_day: str) -> DataFrame:
+    """Messages over ``[first_day, last_day]``; the day range is a literal
+    predicate (pushed into the scan of an archive partitioned by day)."""
+    return (msgs.where(F.col("day").between(F.lit(first_day).cast("date"), F.lit(last_day).cast("date")))
             .select("message_id", "ts", "kind", "payload"))
 
 

@@ -143,18 +143,46 @@ def _prefix_scan(a: DataFrame) -> DataFrame:
             .drop("_part", "_inv_local", "_inv_before", "_reset", "_g_local", "_g_before"))
 
 
+def _cut_points(ann: DataFrame, cutoffs: DataFrame) -> DataFrame:
+    """The chosen actions with the last reset before each and whether later inverts flip it."""
+    cut = (ann.join(cutoffs.select(F.col("action_id")), "action_id", "left_semi")
+           .select("session_id", *SESSION_KEYS, F.col("action_id").alias("cut_id"),
+                   F.col("ts").alias("cut_ts"), F.col("inv_cum").alias("cut_inv"), "g"))
+    return cut.select("*", F.coalesce(F.col("g.kind"), F.lit("initial")).alias("kind"),
+                     F.col("g.list_id").alias("list_id"),
+                     ((F.col("cut_inv") - F.coalesce(F.col("g.inv"), F.lit(0))) % 2 == 1).alias("flip"))
+
+
+def _touched_codes(ann: DataFrame, cut: DataFrame, cat: DataFrame) -> DataFrame:
+    """Codes picked or unpicked since the last reset of each chosen action:
+    ``_in_cat`` (null outside the catalogue) and ``ends_selected``."""
+    # A pick or unpick matters to a cutoff when both follow the same last
+    # reset, so that reset's id is part of the join key: events meet only
+    # the cutoffs of their own reset segment.
+    segment = F.coalesce(F.col("g.id"), F.lit(-1).cast("bigint"))
+    picks = (ann.where(F.col("action").isin("pick", "unpick") & F.col("value").isNotNull())
+             .select("session_id", segment.alias("_segment"), F.col("ts").alias("e_ts"),
+                     F.col("action_id").alias("e_id"), "action", F.col("value").alias("code"),
+                     F.col("inv_cum").alias("e_inv")))
+    upto_cut = F.struct("e_ts", "e_id") <= F.struct("cut_ts", "cut_id")
+    touched = (cut.withColumn("_segment", segment).join(picks, ["session_id", "_segment"]).where(upto_cut)
+               .groupBy("session_id", "cut_id", *SESSION_KEYS, "code", "cut_inv")
+               .agg(F.max(F.struct("e_ts", "e_id", "action", "e_inv")).alias("e"))
+               .join(cat.withColumn("_in_cat", F.lit(True)), [*SESSION_KEYS, "code"], "left"))
+    picked = F.col("e.action") == "pick"
+    later_inverts = F.col("cut_inv") - F.col("e.e_inv")
+    ends_selected = F.when(F.col("_in_cat").isNotNull(), picked != (later_inverts % 2 == 1)).otherwise(
+        picked & (later_inverts == 0))
+    return touched.withColumn("ends_selected", ends_selected)
+
+
 def selections_at(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
                   cutoffs: DataFrame) -> DataFrame:
     """Selections after chosen actions: ``cutoffs`` holds ``action_id``s; the
     result is ``(session_id, cut_id, zone_upload, mode, code)``."""
     hits = materialize(csv_hits(actions, catalog, requested), "session_list_hits")
     ann = materialize(_annotated(actions, hits), "session_actions")
-    cut = (ann.join(cutoffs.select(F.col("action_id")), "action_id", "left_semi")
-           .select("session_id", *SESSION_KEYS, F.col("action_id").alias("cut_id"),
-                   F.col("ts").alias("cut_ts"), F.col("inv_cum").alias("cut_inv"), "g"))
-    cut = cut.select("*", F.coalesce(F.col("g.kind"), F.lit("initial")).alias("kind"),
-                     F.col("g.list_id").alias("list_id"),
-                     ((F.col("cut_inv") - F.coalesce(F.col("g.inv"), F.lit(0))) % 2 == 1).alias("flip"))
+    cut = _cut_points(ann, cutoffs)
     cat = _catalog(catalog)
     firsts = _catalog(first_codes(catalog, DEFAULT_PICK)).withColumn("_first", F.lit(True))
     hit_mark = hits.withColumn("_hit", F.lit(True))
@@ -176,26 +204,10 @@ def selections_at(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
                    .join(firsts, SESSION_KEYS).select(*keys))
     base = from_whole.unionByName(from_hits).unionByName(from_firsts)
 
-    # A pick or unpick matters to a cutoff when both follow the same last
-    # reset, so that reset's id is part of the join key: events meet only
-    # the cutoffs of their own reset segment.
-    segment = F.coalesce(F.col("g.id"), F.lit(-1).cast("bigint"))
-    picks = (ann.where(F.col("action").isin("pick", "unpick") & F.col("value").isNotNull())
-             .select("session_id", segment.alias("_segment"), F.col("ts").alias("e_ts"),
-                     F.col("action_id").alias("e_id"), "action", F.col("value").alias("code"),
-                     F.col("inv_cum").alias("e_inv")))
-    upto_cut = F.struct("e_ts", "e_id") <= F.struct("cut_ts", "cut_id")
-    touched = (cut.withColumn("_segment", segment).join(picks, ["session_id", "_segment"]).where(upto_cut)
-               .groupBy("session_id", "cut_id", *SESSION_KEYS, "code", "cut_inv")
-               .agg(F.max(F.struct("e_ts", "e_id", "action", "e_inv")).alias("e"))
-               .join(cat.withColumn("_in_cat", F.lit(True)), [*SESSION_KEYS, "code"], "left"))
-    picked = F.col("e.action") == "pick"
-    later_inverts = F.col("cut_inv") - F.col("e.e_inv")
-    ends_selected = F.when(F.col("_in_cat").isNotNull(), picked != (later_inverts % 2 == 1)).otherwise(
-        picked & (later_inverts == 0))
+    touched = _touched_codes(ann, cut, cat)
     touched_keys = touched.select(*keys)
     return (base.join(touched_keys, keys, "left_anti")
-            .unionByName(touched.where(ends_selected).select(*keys)))
+            .unionByName(touched.where("ends_selected").select(*keys)))
 
 
 def final_actions(actions: DataFrame) -> DataFrame:
@@ -212,8 +224,10 @@ def session_selection_replay(actions: DataFrame, catalog: DataFrame, requested:
 
 def missing_selected(actions: DataFrame, catalog: DataFrame, requested: DataFrame) -> DataFrame:
     """Codes of each session's final selection that own no feature."""
-    final = selections_at(actions, catalog, requested, final_actions(actions))
-    return final.join(_catalog(catalog), [*SESSION_KEYS, "code"], "left_anti").select("session_id", "code")
+    # Every other way to select a code takes it from the catalogue.
+    ann = materialize(_annotated(actions, csv_hits(actions, catalog, requested)), "session_actions")
+    touched = _touched_codes(ann, _cut_points(ann, final_actions(actions)), _catalog(catalog))
+    return touched.where(F.col("ends_selected") & F.col("_in_cat").isNull()).select("session_id", "code")
 
 
 def session_export_maps(actions: DataFrame, catalog: DataFrame, requested: DataFrame,

@@ -84,9 +84,9 @@ def vehicle_history_lookup(spark: SparkSession, folder: str, first_day: str = HI
                            last_day: str = HISTORY_LAST_DAY) -> DataFrame:
     """One week of the busiest vehicle's messages."""
     records = fleet.valid_records(_raw(spark, folder))
-    return fleet.vehicle_history(fleet.distinct_messages(records, ["ts", "day", "kind", "payload"]),
-                                 fleet.busiest_vin(records),
-                                 first_day, last_day)
+    # Only the vehicle's own records are shuffled with their payload.
+    own = fleet.of_vehicles(records, fleet.busiest_vin(records))
+    return fleet.vehicle_history(fleet.distinct_messages(own, ["ts", "day", "kind", "payload"]), first_day, last_day)
 
 
 def telemetry_daily_audit(spark: SparkSession, folder: str) -> DataFrame:

@@ -38,8 +38,6 @@ MEMBER_SCHEMA = "upload_id string, archive string, path string, content binary"
 RECORD_SCHEMA = ("upload_id string, layer string, record int, shape_type int, "
                  "geometry array<array<struct<x: double, y: double>>>, "
                  "attributes map<string, string>, crs string")
-# Largest archive member unpacked into a row (Spark's binary rows are capped at 2 GB).
-MAX_MEMBER_BYTES = 1 << 30
 
 POLYGON_TYPES = {5, 15, 25}    # polygon, polygon Z, polygon M
 POLYLINE_TYPES = {3, 13, 23}   # arc shapes share the parts-and-points layout
@@ -62,8 +60,7 @@ def _unzip(batches):
                     for info in zf.infolist():
                         if info.is_dir():
                             continue
-                        data = zf.read(info) if info.file_size <= MAX_MEMBER_BYTES else None
-                        out.append((upload_id, archive, info.filename, data))
+                        out.append((upload_id, archive, info.filename, zf.read(info)))
             except zipfile.BadZipFile:
                 out.append((upload_id, archive, None, None))
         yield pd.DataFrame(out, columns=["upload_id", "archive", "path", "content"])
