@@ -9,7 +9,9 @@ have a Jaccard similarity of 0.75 or more.  The join finds every such link:
   differ.  With more cells than that, linked sets agree in at least one cell.
 * K depends on |a| + |b| alone and grows in powers of two (the size bands), so
   a set is sketched for the one or two bands its partners can fall into, and
-  cells are matched by an equi-join on (band, cell, content).
+  cells are matched by an equi-join on (band, cell, content).  In the bands of
+  fewer than 64 cells many shingles may fall into few cells, so small sets have
+  a cell for every shingle instead.
 * Linked sets agree in many cells, so all but one fewer may be left out: each
   set leaves out those it shares with most others.
 * Sets that share a cell are compared with one of them first.  Then only sets that no chain of links has joined so far are compared
@@ -40,6 +42,8 @@ from geopresence.llm.words import blocks, mix, shingles, split_words, text_bytes
 from geopresence.sources.tables import read_table
 
 SHINGLE_WORDS = 5
+#: Bands below the first have so many cells (as a power of two) that no two shingles share one.
+LEAST_BAND, OWN_CELLS = 6, 60
 #: Pairs of sets that are checked in one job.
 PAIRS_AT_ONCE = 400_000
 
@@ -85,7 +89,9 @@ def sets_of(texts: pa.Array, size: int = SHINGLE_WORDS) -> Iterator[Sets]:
 
 
 def agreement(sets: Sets, band: np.ndarray) -> np.ndarray:
-    """Cells (of those that ``sketch`` gives) in which each set agrees with any set it links with, at least."""
+    """Cells (of those that ``sketch`` gives) in which each set agrees with any set it links with, at least.
+
+    A set that gives its empty cells may link with one that does not, so one cell is all that is sure."""
     sizes, cells = sets.sizes(), 1 << band
     differ = np.minimum(sizes // 3, cells // 2 - 1)
     owner = np.repeat(np.arange(len(sets)), sizes)
@@ -93,7 +99,7 @@ def agreement(sets: Sets, band: np.ndarray) -> np.ndarray:
     new = np.ones(len(owner), bool)
     new[1:] = (cell[1:] != cell[:-1]) | (owner[1:] != owner[:-1])
     filled = np.bincount(owner[new], minlength=len(sets))
-    return np.maximum(1, np.where(filled <= sizes // 3, cells, filled) - differ)
+    return np.where(filled <= sizes // 3, 1, np.maximum(1, filled - differ))
 
 
 def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -115,9 +121,10 @@ def cells_needed(total: np.ndarray) -> np.ndarray:
 
 
 def bands(sizes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """Lowest and highest band (power of two of the cells) that sets need, for their smallest to largest partner."""
-    least, most = cells_needed(sizes + -(-3 * sizes // 4)), cells_needed(sizes + 4 * sizes // 3)
-    return np.ceil(np.log2(least)).astype(int), np.ceil(np.log2(most)).astype(int)
+    """Bands (powers of two of the cells) that sets need for their smallest and their largest partner."""
+    needed = (cells_needed(sizes + -(-3 * sizes // 4)), cells_needed(sizes + 4 * sizes // 3))
+    low, high = (np.ceil(np.log2(cells)).astype(int) for cells in needed)
+    return np.where(low < LEAST_BAND, OWN_CELLS, low), np.where(high < LEAST_BAND, OWN_CELLS, high)
 
 
 def sketch(sets: Sets, chosen: np.ndarray, band: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -157,7 +164,7 @@ def _deal_cells(parts: int):
                     continue
                 low, high = bands(sets.sizes()[once])
                 cells, owner = map(np.concatenate, zip(sketch(sets, once, low), *(
-                    [sketch(sets, once[high > low], high[high > low])] if (high > low).any() else [])))
+                    [sketch(sets, once[high != low], high[high != low])] if (high != low).any() else [])))
                 part = ((cells >> np.uint64(6)) % np.uint64(parts)).astype(np.int32)
                 order = np.lexsort((owner, part))
                 cells, owner, part = cells[order], owner[order], part[order]

@@ -9,6 +9,7 @@ import re
 from collections import Counter
 
 import numpy as np
+import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
@@ -70,6 +71,28 @@ def test_near_copies_match_brute_force(docs, texts, none):
     assert near_duplicates.link_documents(none).count() == 0
 
 
+def test_linked_short_texts_share_the_cells_they_count_on():
+    draw = random.Random(2)
+    texts = []
+    for k in range(4000):
+        words = [f"w{draw.randrange(10 ** 6)}" for _ in range(7 + k % 14)]
+        texts += [" ".join(words), " ".join(words[:-1])]
+    linked = 0
+    for sets in near_duplicates.sets_of(pa.array(texts)):
+        cells = [{} for _ in range(len(sets))]
+        for band in near_duplicates.bands(sets.sizes()):
+            agree = near_duplicates.agreement(sets, band)
+            for name, k in zip(*near_duplicates.sketch(sets, np.arange(len(sets)), band)):
+                cells[k].setdefault(int(band[k]), (int(agree[k]), set()))[1].add(int(name))
+        for a in range(0, len(sets), 2):
+            one, other = set(sets[a].tolist()), set(sets[a + 1].tolist())
+            if 100 * len(one & other) >= 75 * len(one | other):
+                linked += 1
+                assert any(len(cells[a][b][1] & cells[a + 1][b][1]) >= max(cells[a][b][0], cells[a + 1][b][0])
+                           for b in cells[a].keys() & cells[a + 1].keys())
+    assert linked > 3000
+
+
 def test_repeats_match_brute_force(docs, texts, none):
     raw = {k: (t or "").encode() for k, t in texts.items()}
     seen = Counter(b[i:i + 200] for b in raw.values() for i in range(len(b) - 199))
