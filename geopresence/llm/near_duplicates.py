@@ -21,8 +21,8 @@ have a Jaccard similarity of 0.75 or more.  The join finds every such link:
 Cells and sets travel as packed arrays, a row for each task and target
 partition, which keeps the join's shuffle near eight bytes a cell.
 
-Repeated ``doc_id`` values are separate rows of one document group: each row
-comes out, and they share a component.  Texts that are null or have no words
+Ids may be null or repeat: each row comes out, and its component follows from
+its text alone.  Texts that are null or have no words
 have an empty set and link with nothing; other columns are ignored.
 """
 
@@ -37,6 +37,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from geopresence.llm.graph import connected_components
+from geopresence.llm.rows import row_key
 from geopresence.llm.store import drop, save, shuffle_partitions
 from geopresence.llm.words import blocks, mix, shingles, split_words, text_bytes
 from geopresence.sources.tables import read_table
@@ -110,9 +111,9 @@ def _summarise(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             found.append(np.stack([sets.sizes(), sets.names(), low, agreement(sets, low), high, agreement(sets, high)]))
         sizes, names, *needs = np.concatenate(found, axis=1)
         yield pa.RecordBatch.from_arrays(
-            [batch.column("doc_id"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64(), mask=sizes == 0),
+            [batch.column("doc_id"), batch.column("row"), pa.array(sizes, pa.int64()), pa.array(names, pa.int64(), mask=sizes == 0),
              *(pa.array(x, pa.int64()) for x in needs)],
-            ["doc_id", "n_shingles", "set_id", "low", "low_agree", "high", "high_agree"])
+            ["doc_id", "row", "n_shingles", "set_id", "low", "low_agree", "high", "high_agree"])
 
 
 def cells_needed(total: np.ndarray) -> np.ndarray:
@@ -320,35 +321,41 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
 
 
 def link_documents(docs: DataFrame) -> DataFrame:
-    """Every row's ``doc_id, n_shingles, component_id``: the smallest doc_id that links reach."""
+    """Every row's ``doc_id, row, n_shingles, component_id, first_row``.
+
+    ``component_id`` is the smallest doc_id that links reach, and ``first_row`` the row that has it.  ``row`` is the
+    input's column ``row`` if it has one that tells rows apart, else a hash of id and text."""
     spark, parts = docs.sparkSession, shuffle_partitions(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-    sizes = save(docs.mapInArrow(_summarise, "doc_id long, n_shingles long, set_id long, low long, low_agree long, "
+    docs = docs.select(F.col("doc_id").cast("long"), row_key(docs, "doc_id", "text").alias("row"), F.col("text").cast("string"))
+    sizes = save(docs.mapInArrow(_summarise, "doc_id long, row long, n_shingles long, set_id long, low long, low_agree long, "
                                              "high long, high_agree long"), "set_sizes")
     runs = save(
         docs.select("text").mapInArrow(_deal_cells(parts), "part int, names binary, counts binary, cells binary")
         .repartitionById(parts, "part").mapInArrow(_equal_cells, "run_id long, band long, cells long, members array<long>")
         .groupBy("run_id", "band").agg(F.sum("cells").alias("cells"), F.first("members").alias("members")), "equal_cells")
     met = save(keep_rare_runs(runs, sizes), "met")
-    chosen = (sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("doc_id"))
+    chosen = (sizes.where("set_id is not null").groupBy("set_id").agg(F.min("row").alias("row"))
               .join(met.select("set_id").distinct(), "set_id"))
     sets = save(
-        docs.join(chosen.where("doc_id is not null"), "doc_id").select("set_id", "text")
+        docs.join(chosen, "row").select("set_id", "text")
         .mapInArrow(_keep_sets, "set_id long, members binary").dropDuplicates(["set_id"]), "sets")
 
     links, joined = link_runs(met, sets)
 
-    # Name each component by its smallest document.
-    classes = (sizes.where("set_id is not null").groupBy("set_id").agg(F.min("doc_id").alias("least"))
+    # Name each component by its smallest document; null ids come last.
+    document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
+    classes = (sizes.where("set_id is not null").groupBy("set_id").agg(F.min(document).alias("least"))
                .join(joined.withColumnRenamed("node", "set_id"), "set_id", "left")
                .select("set_id", "least", F.coalesce("component", "set_id").alias("component")))
-    named = classes.groupBy("component").agg(F.min("least").alias("component_id"))
-    labels = save(classes.join(named, "component").select("set_id", "component_id"), "labels")
+    named = classes.groupBy("component").agg(F.min("least").alias("first"))
+    labels = save(classes.join(named, "component").select(
+        "set_id", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row")), "labels")
     drop(runs, met, sets, links, joined)
     return sizes.join(labels, "set_id", "left").select(
-        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"))
+        "doc_id", "row", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
+        F.coalesce("first_row", "row").alias("first_row"))
 
 
 def near_duplicate_components(spark: SparkSession, folder: str) -> DataFrame:
     """Size of every document's shingle set and the component of near copies it belongs to."""
-    return link_documents(read_table(spark, folder, "documents"))
+    return link_documents(read_table(spark, folder, "documents")).select("doc_id", "n_shingles", "component_id")

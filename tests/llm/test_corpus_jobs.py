@@ -93,6 +93,18 @@ def test_linked_short_texts_share_the_cells_they_count_on():
     assert linked > 3000
 
 
+def test_near_copies_link_whatever_their_ids(spark):
+    # Made-up texts: a chain in which each links with the next only, under repeated and null ids.
+    words = [f"w{k}" for k in range(160)]
+    chain = [" ".join(words[k:k + 100]) for k in (0, 10, 20, 30)]
+    others = [" ".join(f"{x}{k}" for k in range(50)) for x in "abcdef"]
+    ids = [7, None, None, 3]
+    rows = [*zip(ids, chain), *((7 if k % 2 else None, t) for k, t in enumerate(others))]
+    found = near_duplicates.link_documents(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert sorted((r["doc_id"] or 0, r["component_id"] or 0) for r in found if r["n_shingles"] == 96) == [(0, 3), (0, 3), (3, 3), (7, 3)]
+    assert len({r["first_row"] for r in found}) == 1 + len(others)
+
+
 def test_repeats_match_brute_force(docs, texts, none):
     raw = {k: (t or "").encode() for k, t in texts.items()}
     seen = Counter(b[i:i + 200] for b in raw.values() for i in range(len(b) - 199))
