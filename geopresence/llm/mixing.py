@@ -20,6 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geopresence.llm.rows import row_key
 from geopresence.llm.store import save
 from geopresence.sources.tables import read_table
 
@@ -65,12 +66,14 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, budget: float = B
 
 
 def queue_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, budget: float = BUDGET) -> DataFrame:
-    """``doc_id, source, size, source_size, target, place`` and ``copies``: how often the mix takes the document.
+    """``doc_id, row, source, size, source_size, target, place`` and ``copies``: how often the mix takes the document.
 
-    ``place`` is the words that the source's queue sends before the document."""
+    ``place`` is the words that the source's queue sends before the document.  ``row`` is the input's column ``row``
+    if it has one that tells rows apart, else a hash of id, source and text."""
+    row = row_key(docs, "doc_id", "source", "text")
     sized = save(docs.select(
-        F.col("doc_id").cast("long"), F.col("source").cast("string"), word_count(F.col("text").cast("string")).alias("size"),
-        F.xxhash64("doc_id", "source", F.lit(seed)).alias("turn")), "sizes")
+        F.col("doc_id").cast("long"), row.alias("row"), F.col("source").cast("string"), word_count(F.col("text").cast("string")).alias("size"),
+        F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), row), "source", F.lit(seed)).alias("turn")), "sizes")
     targets = save(source_targets(sized, weights, budget), "targets")
     placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     ranges = F.ceil(F.col("n_docs") / RANGE_ROWS)
@@ -80,13 +83,13 @@ def queue_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, bu
         Window.partitionBy("source").orderBy("range").rowsBetween(Window.unboundedPreceding, Window.currentRow)) - F.col("range_size"))
     joined = placed.alias("p").join(
         before.alias("b"), F.col("p.source").eqNullSafe(F.col("b.source")) & (F.col("p.range") == F.col("b.range")))
-    own = Window.partitionBy("p.source", "p.range").orderBy("turn", "doc_id", "size").rowsBetween(
+    own = Window.partitionBy("p.source", "p.range").orderBy("turn", "doc_id", "size", "row").rowsBetween(
         Window.unboundedPreceding, Window.currentRow)
     place = F.col("before") + F.sum("size").over(own) - F.col("size")
     # A copy is taken if at least half of it lies before the source's target.
     rounds = F.ceil((F.col("target") - F.col("place") - F.col("size") / 2) / F.col("source_size"))
     return (joined.withColumn("place", place)
-            .select("doc_id", "p.source", "size", "source_size", "target", "place",
+            .select("doc_id", "row", "p.source", "size", "source_size", "target", "place",
                     F.when(F.col("size") > 0, F.greatest(F.lit(0), F.least(F.lit(MOST_REPEATS), rounds)))
                     .otherwise(0).cast("int").alias("copies")))
 
@@ -94,17 +97,16 @@ def queue_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, bu
 def mix_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, budget: float = BUDGET) -> DataFrame:
     """The documents of the mix, with their repeats, in the order of their virtual finish times.
 
-    The columns are those of ``docs``.  Rows that repeat a ``doc_id`` within a
-    source are taken as often as the queue takes them together."""
-    taken = (queue_documents(docs, seed, weights, budget).where("copies > 0")
-             .select(F.col("doc_id").alias("_doc"), F.col("source").alias("_source"), "copies", "place", "size", "source_size", "target")
-             .groupBy("_doc", "_source").agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"),
+    The columns are those of ``docs``.  Rows alike in every column are
+    taken as often as the queue takes them together."""
+    rows = docs.withColumn("row", row_key(docs))
+    taken = (queue_documents(rows, seed, weights, budget).where("copies > 0")
+             .groupBy("row").agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"),
                                              F.sum("copies").alias("copies"), F.min(F.col("place") + F.col("size")).alias("end")))
-    again = taken.select("_doc", "_source", "target", "source_size", "end", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_k"))
-    timed = again.select("_doc", "_source", ((F.col("end") + (F.col("_k") - 1) * F.col("source_size")) / F.col("target")).alias("_finish"))
-    one_each = docs.dropDuplicates(["doc_id", "source"])
-    return (one_each.join(timed, one_each["doc_id"].eqNullSafe(timed["_doc"]) & one_each["source"].eqNullSafe(timed["_source"]))
-            .repartitionByRange("_finish").sortWithinPartitions("_finish", "_doc").select(*(one_each[c] for c in docs.columns)))
+    again = taken.select("row", "target", "source_size", "end", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_k"))
+    timed = again.select("row", ((F.col("end") + (F.col("_k") - 1) * F.col("source_size")) / F.col("target")).alias("_finish"))
+    return (rows.dropDuplicates(["row"]).join(timed, "row")
+            .repartitionByRange("_finish").sortWithinPartitions("_finish", "doc_id", "row").select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

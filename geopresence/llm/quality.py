@@ -25,6 +25,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from geopresence.llm.rows import row_key
 from geopresence.llm.store import save
 from geopresence.llm.words import blocks, byte_sums, mix, text_bytes
 from geopresence.sources.tables import read_table
@@ -90,29 +91,32 @@ def _score(ratios: np.ndarray):
                 total += np.bincount(owner, ratios[cells], minlength=len(batch))
                 count += np.bincount(owner, minlength=len(batch))
             yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id"), batch.column("good"), pa.array(total / np.maximum(count, 1))], ["doc_id", "good", "ratio"])
+                [batch.column("doc_id"), batch.column("row"), batch.column("good"), pa.array(total / np.maximum(count, 1))],
+                ["doc_id", "row", "good", "ratio"])
     return score
 
 
 def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
-    """``doc_id, good, ratio``: mean log ratio of the good to the raw model; ``good`` marks the target sample."""
+    """``doc_id, row, good, ratio``: mean log ratio of the good to the raw model; ``good`` marks the target sample."""
     sample = (labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
               .orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCUMENTS).withColumn("good", F.lit(True)))
-    marked = (docs.select(F.col("doc_id").cast("long"), F.col("text").cast("string"))
-              .join(F.broadcast(sample), "doc_id", "left").select("doc_id", "text", F.coalesce("good", F.lit(False)).alias("good")))
+    marked = (docs.select(F.col("doc_id").cast("long"), row_key(docs, "doc_id", "text").alias("row"), F.col("text").cast("string"))
+              .join(F.broadcast(sample), "doc_id", "left").select("doc_id", "row", "text", F.coalesce("good", F.lit(False)).alias("good")))
     counts = np.zeros((2, CELLS))
     for row in (marked.mapInArrow(_count, "cell long, raw long, target long")
                 .groupBy("cell").agg(F.sum("raw"), F.sum("target")).collect()):
         counts[:, row[0]] = row[1:]
     shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + CELLS)
     ratios = np.log(shares[1] / shares[0]) if counts[1].sum() else np.zeros(CELLS)
-    return marked.mapInArrow(_score(ratios), "doc_id long, good boolean, ratio double")
+    return marked.mapInArrow(_score(ratios), "doc_id long, row long, good boolean, ratio double")
 
 
 def draw_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
-    """``doc_id, ratio, log_weight, kept`` of every document."""
+    """``doc_id, row, ratio, log_weight, kept`` of every document.
+
+    ``row`` is the input's column ``row`` if it has one that tells rows apart, else a hash of id and text."""
     scored = score_documents(docs, labels)
-    noise = -F.log(-F.log((F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
+    noise = -F.log(-F.log((F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
     weighed = save(scored.withColumn("log_weight", SHARPNESS * F.col("ratio") + noise), "weights")
     cut = weighed.where("good").agg(F.percentile_approx("ratio", MISSED, 100_000)).first()[0]
     k = weighed.where(F.col("ratio") >= (cut if cut is not None else float("-inf"))).count()
@@ -122,13 +126,14 @@ def draw_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFra
     above = Window.orderBy(F.desc("step")).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     edge = steps.withColumn("so_far", F.sum("n").over(above)).where(F.col("so_far") >= k).orderBy(F.desc("step")).first()
     if edge is None:
-        return weighed.select("doc_id", "ratio", "log_weight", F.lit(True).alias("kept"))
-    rank = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("log_weight"), "doc_id"))
+        return weighed.select("doc_id", "row", "ratio", "log_weight", F.lit(True).alias("kept"))
+    rank = F.row_number().over(Window.partitionBy("step").orderBy(F.desc("log_weight"), "doc_id", "row"))
     at_edge = weighed.withColumn("step", step).where(F.col("step") == edge["step"]).withColumn("rank", rank)
-    return (weighed.where(step != edge["step"]).select("doc_id", "ratio", "log_weight", (step > edge["step"]).alias("kept"))
-            .union(at_edge.select("doc_id", "ratio", "log_weight", F.col("rank") <= k - (edge["so_far"] - edge["n"]))))
+    return (weighed.where(step != edge["step"]).select("doc_id", "row", "ratio", "log_weight", (step > edge["step"]).alias("kept"))
+            .union(at_edge.select("doc_id", "row", "ratio", "log_weight", F.col("rank") <= k - (edge["so_far"] - edge["n"]))))
 
 
 def quality_selection(spark: SparkSession, folder: str) -> DataFrame:
     """Every document with its weight and whether the draw keeps it."""
-    return draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    drawn = draw_documents(read_table(spark, folder, "documents"), read_table(spark, folder, "labels"))
+    return drawn.drop("row")

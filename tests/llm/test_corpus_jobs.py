@@ -13,6 +13,7 @@ import pyarrow as pa
 import pytest
 from pyspark.sql import functions as F
 
+import corpus_pipeline
 from geopresence.llm import language_model, licenses, mixing, near_duplicates, packing, quality, repeated_text, rules, toxicity, vector_search
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, extra string"
@@ -156,6 +157,28 @@ def test_mix_meets_targets(docs, texts, none):
     assert mixing.queue_documents(none).count() == 0
 
 
+def test_stages_keep_documents_whatever_their_ids(spark, tmp_path):
+    # Made-up texts that share nothing, half under null ids and half under one id; the last is a near copy of the first.
+    texts = [" ".join(f"{x}{k}" for k in range(60)) for x in "abcdefgh"]
+    texts.append(texts[0] + " end")
+    rows = [(None if k % 2 else 7, t, "en", "s", len(t), "x") for k, t in enumerate(texts)]
+    docs = spark.createDataFrame(rows, SCHEMA)
+    left = corpus_pipeline.drop_near_copies(spark, docs, "").collect()
+    assert len(left) == 8 and {r["text"] for r in left} >= set(texts[1:8])
+    mixed = Counter(r["text"] for r in corpus_pipeline.mix_sources(spark, docs, "").collect())
+    assert set(mixed) == set(texts) and max(mixed.values()) == 2
+    cut = corpus_pipeline.cut_repeats(spark, docs, "").collect()
+    assert sorted(r["text"] for r in cut) == sorted([*texts[1:8], " end"])
+
+    labels = str(tmp_path / "labels.parquet")
+    good = [(k, " ".join(["fine words here"] * 20), "en", "s", 300, "") for k in range(100, 130)]
+    bad = [(None, f"*** {k} " * 40, "en", "s", 300, "") for k in range(30)]
+    odd = [(None, good[0][1], "en", "s", 300, "")]
+    spark.createDataFrame([(k, 1, 0) for k in range(100, 130)], "doc_id long, quality int, toxic int").write.parquet(labels)
+    kept = corpus_pipeline.select_quality(spark, spark.createDataFrame(good + bad + odd, SCHEMA), str(tmp_path)).collect()
+    assert odd[0][1] in {r["text"] for r in kept if r["doc_id"] is None} and sum("*" in r["text"] for r in kept) < 5
+
+
 def test_search_matches_brute_force(spark):
     draw = np.random.default_rng(1)
     vectors = [(i, draw.normal(size=8).tolist()) for i in range(300)]
