@@ -231,6 +231,15 @@ def test_model_beats_word_frequencies_on_held_out_rows(spark):
     assert len(held_out) == 30 and all(r["score"] > 0.6 * r["base_score"] for r in held_out)
 
 
+def test_long_unseen_words_cost_by_their_length(spark):
+    # Made-up texts; the long ones are single words that the model has never seen.
+    rows = [*((k, "some plain words here") for k in range(1, 9)), (10, "zq" * 500), (20, "zq" * 5000), (30, "zq" * 50000)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 == 0)
+    score = {r["doc_id"]: r["score"] for r in scored.collect()}
+    assert all(math.isfinite(s) for s in score.values())
+    assert 9 < score[20] / score[10] < 11 and 9 < score[30] / score[20] < 11
+
+
 def test_model_spends_no_more_than_all_probability():
     strings = np.array([int.from_bytes(b"  a"), int.from_bytes(b" ab"), int.from_bytes(b"ab ")])
     tree = language_model.ContextTree(strings, np.array([5.0, 3.0, 3.0]))
