@@ -7,6 +7,7 @@ import os
 import random
 import re
 from collections import Counter
+from importlib import resources
 
 import numpy as np
 import pyarrow as pa
@@ -277,3 +278,22 @@ def test_notices_are_found(spark, none):
          (5, "this work is licensed under the gnu general public license version 3 or later")], "doc_id long, text string")
     assert sorted((r[0], r[1]) for r in licenses.scan_notices(docs, notices).collect()) == [(1, "MIT"), (5, "GPL-3.0")]
     assert licenses.scan_notices(none, notices).count() == 0
+
+
+def test_notices_tell_licences_and_versions_apart(spark):
+    header = ("# This {} is free software: you can redistribute it and/or modify\n# it under the terms of the GNU {} Public License as published by\n"
+              "# the Free Software Foundation, either version {} of the License, or\n# (at your option) any later version.")
+    texts = {
+        "GPL-2.0": ["This work is licensed under the GNU General Public License, version 2", header.format("program", "General", 2)],
+        "GPL-3.0": [header.format("program", "General", 3)], "LGPL-2.1": [header.format("library", "Lesser General", "2.1")],
+        "AGPL-3.0": [header.format("program", "Affero General", 3)],
+        "CC-BY-SA-4.0": ["This work is licensed under a Creative Commons Attribution-ShareAlike 4.0 International License."],
+        "ISC": ["Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, "
+                "provided that the above copyright notice and this permission notice appear in all copies."]}
+    rows = [(k, license, text) for k, (license, text) in enumerate((x, t) for x, own in texts.items() for t in own)]
+    # The whole text up to its end, without the notice that follows there.
+    whole = resources.files(licenses.__package__).joinpath("license_texts", "GPL-3.0.txt").read_text("utf-8")
+    rows.append((len(rows), "GPL-3.0", whole[:whole.index("END OF TERMS")]))
+    notices = spark.createDataFrame(list(licenses.NOTICES), "license string, notice string")
+    docs = spark.createDataFrame([(k, t) for k, _, t in rows], "doc_id long, text string")
+    assert sorted((r[0], r[1]) for r in licenses.scan_notices(docs, notices).collect()) == [(k, x) for k, x, _ in rows]
