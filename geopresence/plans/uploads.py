@@ -3,9 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from ..operators import bundles
-from ..sources.code_csv import scan_code_csv
+from ..session import join_path, materialize, new_run_dir
+from ..sources.code_csv import code_file_values, codes_of_values, scan_code_csv
 from ..sources.tables import Tables
 
 
@@ -24,7 +26,29 @@ def bundle_validation_audit(spark: SparkSession, folder: str) -> DataFrame:
     return bundles.bundle_validation_audit(Tables(spark, folder).bundle_files)
 
 
-def code_csv_rows(spark: SparkSession, csv_root: str) -> DataFrame:
-    """All lines of a folder of code-list CSV files, tagged with their list."""
-    rows, _ = scan_code_csv(spark, csv_root)
+def code_csv_rows(spark: SparkSession, csv_root: str, out: str | None = None) -> DataFrame:
+    """All lines of a folder of code-list CSV files, tagged with their list.
+
+    Files that cannot be read are named, with the reason, in the table ``<out>/failures``."""
+    rows, failures = scan_code_csv(spark, csv_root)
+    failures.write.parquet(join_path(out or new_run_dir(spark, "code_csv_scan"), "failures"))
     return rows
+
+
+def import_code_files(spark: SparkSession, folder: str, out: str | None = None) -> DataFrame:
+    """Distinct codes of uploaded CSV files with any header: ``(file_id, code_column, code, error)``.
+
+    A file that fails has one row with its ``error``: ``unreadable``, or ``no_column`` if its header lacks
+    the chosen column.  The table ``<out>/failures`` names those files."""
+    return imported_codes(Tables(spark, folder).code_files, out or new_run_dir(spark, "code_files"))
+
+
+def imported_codes(files: DataFrame, out: str) -> DataFrame:
+    """``import_code_files`` over a table of files; also writes ``<out>/failures``."""
+    values = materialize(code_file_values(files), "code_file_values")
+    failed = values.where(F.col("error").isNotNull()).select("file_id", "error")
+    (failed.join(files.select("file_id", "name"), "file_id").select("file_id", "name", F.col("error").alias("reason"))
+     .write.parquet(join_path(out, "failures")))
+    none = F.lit(None).cast("string")
+    return (codes_of_values(values, files).select("file_id", "code_column", "code", none.alias("error"))
+            .unionByName(failed.select("file_id", none.alias("code_column"), none.alias("code"), "error")))

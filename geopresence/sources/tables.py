@@ -17,6 +17,8 @@ CODE_REQUESTS = "code_requests"
 SELECTION_ACTIONS = "selection_actions"
 VEHICLES = "vehicles"
 TELEMETRY_RAW = "telemetry_raw"
+LAYER_FILES = "layer_files"
+CODE_FILES = "code_files"
 
 
 def table_path(folder: str, name: str) -> str:
@@ -65,3 +67,11 @@ class Tables:
     @property
     def telemetry_raw(self) -> DataFrame:
         return self._read(TELEMETRY_RAW)
+
+    @property
+    def layer_files(self) -> DataFrame:
+        return self._read(LAYER_FILES)
+
+    @property
+    def code_files(self) -> DataFrame:
+        return self._read(CODE_FILES)
