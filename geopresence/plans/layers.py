@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.bundles import bundle_validation_audit
-from ..session import join_path
-from ..sources.shapefile import decode_bundles, scan_upload_members
+from ..session import join_path, materialize
+from ..sources.shapefile import TRUNCATED, bundle_files, decode_layers, plan_layers, scan_upload_members
 
 # dBASE fields of a zone layer and the feature-table columns they fill.
 LAYER_FIELDS = {"feature_id": ("FEATURE_ID", "bigint"), "DEP": ("DEP", "string"), "ID": ("ID", "string"),
@@ -30,11 +30,14 @@ def features_from_records(records: DataFrame) -> DataFrame:
 
 def ingest_zone_layers(spark: SparkSession, uploads_root: str, out: str) -> DataFrame:
     """Audit and decode every upload under ``uploads_root``; write
-    ``out/audit`` and ``out/features`` (Parquet) and return the features."""
-    members = scan_upload_members(spark, uploads_root)
+    ``out/audit`` and ``out/features`` (Parquet) and return the features.
+
+    A bundle whose files are all there may still be broken; its ``error`` in the audit then says how."""
+    members = materialize(scan_upload_members(spark, uploads_root), "upload_members")
+    files = bundle_files(members)
+    plan = materialize(plan_layers(files), "layer_plan")
+    broken = plan.where(F.col("error").startswith(TRUNCATED)).select("upload_id", F.col("layer").alias("stem"), "error")
     audit = bundle_validation_audit(members.where(F.col("path").isNotNull()).select("upload_id", "archive", "path"))
-    audit.write.mode("overwrite").parquet(join_path(out, "audit"))
-    audit = spark.read.parquet(join_path(out, "audit"))
-    features = features_from_records(decode_bundles(members, audit.where("valid")))
-    features.write.mode("overwrite").parquet(join_path(out, "features"))
+    audit.join(broken, ["upload_id", "stem"], "left").write.mode("overwrite").parquet(join_path(out, "audit"))
+    features_from_records(decode_layers(files, plan)).write.mode("overwrite").parquet(join_path(out, "features"))
     return spark.read.parquet(join_path(out, "features"))

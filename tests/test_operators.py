@@ -46,7 +46,7 @@ def test_salted_join_equals_plain_join_with_a_hot_key(spark):
                                    for i in range(204)], "list_id string, zone_upload string")
     features = spark.createDataFrame([(f, "hot") for f in range(30)] + [(100 + f, "cold") for f in range(5)],
                                      "feature_id long, zone_upload string")
-    got = salted_join(lists, features, ["zone_upload"], "list_id", left_rows_per_salt=8)
+    got = salted_join(lists, features, ["zone_upload"], "list_id", rows_per_salt=8)
     want = lists.join(features, "zone_upload")
     assert sorted(tuple(r) for r in got.select("zone_upload", "list_id", "feature_id").collect()) == \
         sorted(tuple(r) for r in want.select("zone_upload", "list_id", "feature_id").collect())
