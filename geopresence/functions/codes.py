@@ -92,6 +92,13 @@ def pick_csv_column(chosen: Column) -> Column:
     return expr
 
 
+def canonical_code(c) -> Column:
+    """What a code is without the usual slips of hand entry: spaces around it, a final ``.0``, case and
+    leading zeros.  Null if nothing is left."""
+    bare = F.upper(F.regexp_replace(F.trim(_col(c)), r"\.0\z", ""))
+    return F.nullif(F.ltrim(bare, F.lit("0")), F.lit(""))
+
+
 def code_class(c) -> Column:
     """Profile class of a raw code: missing, digits5, digits_short or other."""
     c = _col(c)

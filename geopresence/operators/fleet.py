@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from ..functions.telemetry import (MESSAGE_FIELDS, RAW_KEYS, READINGS, hours_between, invalid_records,
                                    seconds_between, utc_day, valid_messages)
+from .ranges import with_neighbours
 
 MESSAGE_KEY = ["vin", "message_id"]
 MESSAGE_COLUMNS = ["vin", "message_id", "ts", "day", *MESSAGE_FIELDS]
@@ -209,3 +210,16 @@ __all__ = ["READINGS", "valid_records", "rejected_records", "ingested_messages",
            "vehicle_daily_stats", "fleet_daily_summary", "busiest_vin", "vehicle_history",
            "telemetry_daily_audit", "late_arrivals_report", "approx_active_vehicles_per_day",
            "approx_arrival_delay_quantiles", "top_vehicles_per_day"]
+
+
+def lost_messages(msgs: DataFrame) -> DataFrame:
+    """Gaps in each vehicle's message counter, which counts up by one: ``(vin, first_missing, last_missing,
+    n_missing, before_ts, after_ts)``, one row per run of ids that no message has, between two that have one.
+
+    A busy vehicle's messages are looked at in many ranges of ids.  ``n_missing`` is null if it exceeds a bigint."""
+    m = with_neighbours(msgs.select("vin", "message_id", "ts"), "vin", ["message_id"], "message_id_ranges")
+    before = F.col("_before.message_id")
+    return (m.where(before + 1 < F.col("message_id"))
+            .select("vin", (before + 1).alias("first_missing"), (F.col("message_id") - 1).alias("last_missing"),
+                    F.try_subtract(F.try_subtract("message_id", before), F.lit(1).cast("long")).alias("n_missing"),
+                    F.col("_before.ts").alias("before_ts"), F.col("ts").alias("after_ts")))

@@ -136,3 +136,10 @@ WHERE rn = 1"""
 
 STREAMING_HOURLY_MESSAGE_COUNTS_SQL = _with() + """
 SELECT date_trunc('hour', ts) AS hour, kind, count(*) AS n_messages FROM messages GROUP BY ALL"""
+
+TELEMETRY_LOST_MESSAGES_SQL = _with("""ordered AS (
+  SELECT vin, message_id, ts, lead(message_id) OVER w AS next_id, lead(ts) OVER w AS next_ts
+  FROM messages WINDOW w AS (PARTITION BY vin ORDER BY message_id))""") + """
+SELECT vin, message_id + 1 AS first_missing, next_id - 1 AS last_missing, next_id - message_id - 1 AS n_missing,
+       ts AS before_ts, next_ts AS after_ts
+FROM ordered WHERE next_id > message_id + 1"""

@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.codes import (ACTIVE_FILL, INACTIVE_FILL, POSTAL, STROKE, STROKE_WIDTH,
-                               pad_postal, percent_label, zone_key)
+                               canonical_code, pad_postal, percent_label, zone_key)
 from .requests import request_row_counts, usable_lists
 from .skew import salted_join
 from .zones import catalog_sizes, key_feature_counts, upload_feature_counts
@@ -43,6 +43,16 @@ def unmatched_codes(requested: DataFrame, catalog: DataFrame) -> DataFrame:
     return requested.join(_catalog_as_list_key(catalog), ["zone_upload", "mode", "code"], "left_anti")
 
 
+def code_repairs(unmatched: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Catalogue codes that each unmatched code may have meant: ``(list_id, code, suggestion)``.
+
+    Both sides meet on their canonical form (see ``canonical_code``)."""
+    meant = _catalog_as_list_key(catalog).select("zone_upload", "mode", F.col("code").alias("suggestion"),
+                                                 canonical_code("code").alias("_form"))
+    return (unmatched.withColumn("_form", canonical_code("code")).where(F.col("_form").isNotNull())
+            .join(meant, ["zone_upload", "mode", "_form"]).select("list_id", "code", "suggestion"))
+
+
 def _per_list(lists: DataFrame, counts: DataFrame, names: list[str]) -> DataFrame:
     """Attach per-list counts to every list, zero where a list has none."""
     zero = F.lit(0).cast("bigint")

@@ -259,3 +259,10 @@ SELECT u.list_id,
            []) AS not_found,
   (SELECT count(*) FROM matched m WHERE m.list_id = u.list_id) > 0 AS map_written
 FROM usable u"""
+
+CODE_REPAIR_SUGGESTIONS_SQL = _with("""unmatched AS (
+  SELECT list_id, zone_upload, mode, code FROM requested EXCEPT SELECT list_id, zone_upload, mode, code FROM matched)""") + r"""
+SELECT u.list_id, u.code, c.code AS suggestion
+FROM unmatched u JOIN catalog c ON c.upload_id = u.zone_upload AND c.mode = u.mode
+  AND ltrim(upper(regexp_replace(trim(u.code, ' '), '\.0$', '')), '0') = ltrim(upper(regexp_replace(trim(c.code, ' '), '\.0$', '')), '0')
+WHERE ltrim(upper(regexp_replace(trim(u.code, ' '), '\.0$', '')), '0') <> ''"""

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from ..functions.codes import contains_ignore_case
 from ..session import materialize
+from .search import first_hits, hit_counts
 from .skew import salted_join
 from .zones import catalog_sizes, first_codes, key_feature_counts
 
@@ -36,41 +37,18 @@ def _catalog(catalog: DataFrame) -> DataFrame:
     return catalog.select(F.col("upload_id").alias("zone_upload"), "mode", "code")
 
 
-def _search_texts(actions: DataFrame) -> DataFrame:
-    """Distinct (layer, mode, text) of search actions: repeated searches are
-    matched against the catalogue once."""
-    return actions.where(F.col("action") == "search").select(*SESSION_KEYS, "value").distinct()
-
-
-def _text_hits(actions: DataFrame, catalog: DataFrame) -> DataFrame:
-    texts = _search_texts(actions)
-    return (salted_join(texts, _catalog(catalog), SESSION_KEYS, "value")
-            .where(contains_ignore_case(F.col("code"), F.col("value"))))
-
-
-def _join_text(searches: DataFrame, per_text: DataFrame, how: str = "left") -> DataFrame:
-    cond = [searches.zone_upload == per_text.zone_upload, searches.mode == per_text.mode,
-            searches.value.eqNullSafe(per_text.value)]
-    return searches.join(per_text, cond, how)
+def _searches(actions: DataFrame) -> DataFrame:
+    return actions.where(F.col("action") == "search").select("action_id", "session_id", *SESSION_KEYS, "value")
 
 
 def search_zones(actions: DataFrame, catalog: DataFrame) -> DataFrame:
     """Per search action, catalogue codes containing its text (ignoring case)."""
-    counts = (_text_hits(actions, catalog).groupBy(*SESSION_KEYS, "value")
-              .agg(F.count(F.lit(1)).alias("n_hits")).alias("h"))
-    searches = actions.where(F.col("action") == "search").alias("s")
-    return (_join_text(searches, counts)
-            .select("s.action_id", "s.session_id",
-                    F.coalesce(F.col("h.n_hits"), F.lit(0).cast("bigint")).alias("n_hits")))
+    return hit_counts(_searches(actions), catalog).select("action_id", "session_id", "n_hits")
 
 
 def default_selection(actions: DataFrame, catalog: DataFrame, n: int = DEFAULT_PICK) -> DataFrame:
     """Per search action, the first ``n`` hits in binary order, ranked."""
-    w = Window.partitionBy(*SESSION_KEYS, "value").orderBy("code")
-    firsts = (_text_hits(actions, catalog).withColumn("rank", F.row_number().over(w))
-              .where(F.col("rank") <= n).alias("h"))
-    searches = actions.where(F.col("action") == "search").alias("s")
-    return _join_text(searches, firsts, "inner").select("s.action_id", "h.rank", "h.code")
+    return first_hits(_searches(actions), catalog, n).select("action_id", "rank", "code")
 
 
 def select_all_or_none(actions: DataFrame, catalog: DataFrame) -> DataFrame:
@@ -233,23 +211,69 @@ def missing_selected(actions: DataFrame, catalog: DataFrame, requested: DataFram
 def session_export_maps(actions: DataFrame, catalog: DataFrame, requested: DataFrame,
                         zone_features: DataFrame) -> DataFrame:
     """What each exported map shows: selection size, codes found, present
-    features and coverage, with the selection replayed up to the export."""
+    features and coverage, with the selection replayed up to the export.
+
+    No selection is built: sizes start from those of the catalogue, the applied
+    list or the first codes, and only codes picked or unpicked since then correct them."""
     exports = actions.where(F.col("action") == "export")
-    sel = selections_at(actions, catalog, requested, exports.select("action_id"))
-    kfc = key_feature_counts(zone_features).select(F.col("upload_id").alias("zone_upload"), "mode",
-                                                    "code", "n_features")
-    counts = (sel.join(kfc, [*SESSION_KEYS, "code"], "left")
-              .groupBy("cut_id").agg(
-                  F.count(F.lit(1)).alias("n_selected"),
-                  F.count_if(F.col("n_features").isNotNull()).alias("n_found"),
-                  F.sum(F.coalesce(F.col("n_features"), F.lit(0))).cast("bigint").alias("n_present_features")))
-    sizes = catalog_sizes(catalog).select(F.col("upload_id").alias("zone_upload"), "mode", "n_zones")
-    zero = F.lit(0).cast("bigint")
-    out = (exports.join(counts, exports.action_id == counts.cut_id, "left")
-           .join(sizes, SESSION_KEYS, "left")
-           .select("action_id", "session_id", F.col("value").alias("format"),
-                   *[F.coalesce(F.col(c), zero).alias(c) for c in
-                     ("n_selected", "n_found", "n_present_features")], "n_zones"))
-    return out.select("action_id", "session_id", "format", "n_selected", "n_found", "n_present_features",
-                      F.when(F.col("n_found") > 0, F.col("n_found") / F.col("n_zones") * 100)
-                      .alias("coverage_pct"))
+    hits = materialize(csv_hits(actions, catalog, requested), "session_list_hits")
+    ann = materialize(_annotated(actions, hits), "session_actions")
+    cut = _cut_points(ann, exports.select("action_id"))
+    per_code = key_feature_counts(zone_features).select(F.col("upload_id").alias("zone_upload"), "mode", "code", "n_features")
+    firsts = _catalog(first_codes(catalog, DEFAULT_PICK))
+    size = lambda codes, keys, name: (codes.join(per_code, [*SESSION_KEYS, "code"]).groupBy(*keys)
+                                      .agg(F.struct(F.count("*").alias("codes"), F.sum("n_features").alias("features")).alias(name)))
+    none = F.struct(F.lit(0).cast("long").alias("codes"), F.lit(0).cast("long").alias("features"))
+    base = (cut.join(size(_catalog(catalog), SESSION_KEYS, "_all"), SESSION_KEYS, "left")
+            .join(size(hits, [*SESSION_KEYS, "list_id"], "_list"), [*SESSION_KEYS, "list_id"], "left")
+            .join(size(firsts, SESSION_KEYS, "_firsts"), SESSION_KEYS, "left")
+            .withColumn("_all", F.coalesce("_all", none))
+            .withColumn("_base", F.coalesce(F.when(F.col("kind") == "select_all", F.col("_all"))
+                                            .when(F.col("kind") == "apply_csv", F.col("_list"))
+                                            .when(F.col("kind") == "initial", F.col("_firsts")), none)))
+    flipped = lambda part: F.when(F.col("flip"), F.col(f"_all.{part}") - F.col(f"_base.{part}")).otherwise(F.col(f"_base.{part}"))
+
+    marks = lambda codes, name: codes.withColumn(name, F.lit(True))
+    touched = (_touched_codes(ann, cut, _catalog(catalog)).select("cut_id", *SESSION_KEYS, "code", "_in_cat", "ends_selected")
+               .join(cut.select("cut_id", "kind", "list_id", "flip"), "cut_id")
+               .join(marks(hits, "_hit"), [*SESSION_KEYS, "list_id", "code"], "left")
+               .join(marks(firsts.select(*SESSION_KEYS, "code"), "_first"), [*SESSION_KEYS, "code"], "left")
+               .join(per_code, [*SESSION_KEYS, "code"], "left"))
+    started = (F.when(F.col("kind") == "select_all", True).when(F.col("kind") == "apply_csv", F.col("_hit").isNotNull())
+               .when(F.col("kind") == "initial", F.col("_first").isNotNull()).otherwise(False))
+    was_in = F.col("_in_cat").isNotNull() & (started != F.col("flip"))
+    change = F.col("ends_selected").cast("long") - was_in.cast("long")
+    changes = touched.withColumn("_change", change).groupBy("cut_id").agg(
+        F.sum("_change").alias("_codes"), F.sum(F.when(F.col("_in_cat").isNotNull(), F.col("_change"))).alias("_found"),
+        F.sum(F.col("_change") * F.col("n_features")).alias("_features"))
+    counted = base.join(changes, "cut_id", "left")
+    with_change = lambda part, by: (flipped(part) + F.coalesce(by, F.lit(0))).cast("long")
+    counted = counted.select("cut_id", with_change("codes", "_codes").alias("n_selected"), with_change("codes", "_found").alias("n_found"),
+                             with_change("features", "_features").alias("n_present_features"), F.col("_all.codes").alias("n_zones"))
+    return (exports.join(counted, exports.action_id == counted.cut_id)
+            .select("action_id", "session_id", F.col("value").alias("format"), "n_selected", "n_found", "n_present_features",
+                    F.when(F.col("n_found") > 0, F.col("n_found") / F.col("n_zones") * 100).alias("coverage_pct")))
+
+
+def resolved_selections(actions: DataFrame, catalog: DataFrame, requested: DataFrame, n_default: int = DEFAULT_PICK) -> DataFrame:
+    """Each session's selection in tiers that never mix: ``(session_id, code, source)``.
+
+    ``manual``: codes that the last search shows and whose last pick or unpick is a pick.  Without any,
+    ``csv``: found codes of the list applied last.  Without any, ``default``: the first codes that the search shows."""
+    last = lambda kind: F.max(F.when(F.col("action") == kind, F.struct("ts", "action_id", "value")))["value"]
+    sessions = materialize(
+        actions.groupBy("session_id").agg(F.max(F.struct("ts", "action_id", *SESSION_KEYS)).alias("_last"),
+                                          last("search").alias("value"), last("apply_csv").alias("list_id"))
+        .select("session_id", *[f"_last.{k}" for k in SESSION_KEYS], "value", "list_id"), "sessions")
+    cat = _catalog(catalog)
+    in_catalog = lambda codes: codes.join(cat, [*SESSION_KEYS, "code"], "left_semi")
+    tier = lambda codes, name: codes.select("session_id", "code", F.lit(name).alias("source"))
+
+    touched = (actions.where(F.col("action").isin("pick", "unpick") & F.col("value").isNotNull())
+               .groupBy("session_id", F.col("value").alias("code")).agg(F.max_by("action", F.struct("ts", "action_id")).alias("_how")))
+    picked = touched.where(F.col("_how") == "pick").join(sessions, "session_id").where(contains_ignore_case("code", "value"))
+    manual = materialize(tier(in_catalog(picked), "manual"), "manual_selections")
+    others = sessions.join(manual, "session_id", "left_anti")
+    imported = materialize(tier(in_catalog(others.join(requested.select("list_id", "code"), "list_id")), "csv"), "csv_selections")
+    rest = others.join(imported, "session_id", "left_anti")
+    return manual.unionByName(imported).unionByName(tier(first_hits(rest, catalog, n_default), "default"))

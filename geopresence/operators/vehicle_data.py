@@ -17,7 +17,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from ..functions.telemetry import READINGS, seconds_between
-from ..session import materialize
+from .ranges import with_neighbours
 
 # Plausible ranges of each reading; values outside are treated as sensor errors.
 READING_RANGES = {
@@ -64,26 +64,24 @@ def segment_activity(msgs: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) ->
     """Activity periods: ``(vin, start_ts, end_ts, activity, n_messages,
     duration_s, soc_start, soc_end, odometer_start, odometer_end)``.
 
-    A distributed scan: messages are range-partitioned by (vin, ts,
-    message_id) so one vehicle's history can span many tasks; each range
-    finds its period starts with windows over its own rows, and the row
-    before a range's first message and the last period start of earlier
-    ranges come from a small per-range summary."""
-    n = int(msgs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    # The range id is written with the rows: every branch below must see the
-    # same ranges, which re-running the exchange per branch would not promise.
-    m = materialize(msgs.select("vin", "ts", "message_id", "soc", "odometer_km", activity().alias("activity"))
-                    .repartitionByRange(n, "vin", "ts", "message_id")
-                    .withColumn("_part", F.spark_partition_id()), "activity_ranges")
+    A message's activity lasts until the vehicle's next message, whose readings are
+    those at its end, unless that comes after more than ``max_gap_seconds``; then the
+    period ends with the message itself.  So the periods of a vehicle that never falls
+    silent add up to its whole span.
+
+    A distributed scan: messages are dealt by ranges of (vin, ts,
+    message_id), so one vehicle's history can span many tasks; each range
+    finds its period starts with windows over its own rows, and the last
+    period start of earlier ranges comes from a small per-range summary."""
+    m = with_neighbours(msgs.select("vin", "ts", "message_id", "soc", "odometer_km", activity().alias("activity")),
+                        "vin", ["ts", "message_id"], "activity_ranges")
     in_range = Window.partitionBy("vin", "_part").orderBy("ts", "message_id")
     earlier = Window.partitionBy("vin").orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    m = m.withColumns({"_prev_act": F.lag("activity").over(in_range), "_prev_ts": F.lag("ts").over(in_range)})
-    # The vehicle's last message before each range, for the range's first row.
-    before = (m.groupBy("vin", "_part").agg(F.max(F.struct("ts", "message_id", "activity")).alias("_last"))
-              .select("vin", "_part", F.max("_last").over(earlier).alias("_before")))
-    m = m.join(before, ["vin", "_part"])
-    prev_act = F.coalesce(F.col("_prev_act"), F.col("_before.activity"))
-    prev_ts = F.coalesce(F.col("_prev_ts"), F.col("_before.ts"))
+    prev_act, prev_ts = F.col("_before.activity"), F.col("_before.ts")
+    lasts = seconds_between(F.col("_after.ts"), F.col("ts")) <= max_gap_seconds
+    m = m.withColumn("_until", F.when(lasts, F.struct("_after.ts", F.coalesce("_after.soc", "soc").alias("soc"),
+                                                      F.coalesce("_after.odometer_km", "odometer_km").alias("odometer_km")))
+                     .otherwise(F.struct("ts", "soc", "odometer_km")))
     starts = (prev_act.isNull() | (prev_act != F.col("activity"))
               | (seconds_between(F.col("ts"), prev_ts) > max_gap_seconds))
     m = m.withColumn("_start", F.when(starts, F.struct("ts", "message_id")))
@@ -98,11 +96,11 @@ def segment_activity(msgs: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) ->
     order = F.struct("ts", "message_id")
     return (m.groupBy("vin", "_period").agg(
         F.first("activity").alias("activity"),
-        F.min("ts").alias("start_ts"), F.max("ts").alias("end_ts"),
+        F.min("ts").alias("start_ts"), F.max("_until.ts").alias("end_ts"),
         F.count(F.lit(1)).alias("n_messages"),
-        F.min_by("soc", order).alias("soc_start"), F.max_by("soc", order).alias("soc_end"),
+        F.min_by("soc", order).alias("soc_start"), F.max_by("_until.soc", order).alias("soc_end"),
         F.min_by("odometer_km", order).alias("odometer_start"),
-        F.max_by("odometer_km", order).alias("odometer_end"))
+        F.max_by("_until.odometer_km", order).alias("odometer_end"))
         .select("vin", "start_ts", "end_ts", "activity", "n_messages",
                 seconds_between(F.col("end_ts"), F.col("start_ts")).alias("duration_s"),
                 "soc_start", "soc_end", "odometer_start", "odometer_end"))

@@ -161,3 +161,8 @@ def vehicle_activity_daily(spark: SparkSession, folder: str) -> DataFrame:
     t = Tables(spark, folder)
     clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw, fleet.CLEAN_COLUMNS), t.vehicles)
     return vehicle_data.activity_per_day(vehicle_data.segment_activity(clean))
+
+
+def telemetry_lost_messages(spark: SparkSession, folder: str) -> DataFrame:
+    """Messages that never arrived, as gaps in each vehicle's counter."""
+    return fleet.lost_messages(fleet.messages(_raw(spark, folder), ["ts"]))

@@ -100,6 +100,12 @@ def unmatched_codes(spark: SparkSession, folder: str) -> DataFrame:
     return matching.unmatched_codes(i.requested, i.catalog).select("list_id", "code")
 
 
+def code_repair_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """Zones that the codes not found were probably meant to name."""
+    i = _Inputs(spark, folder)
+    return matching.code_repairs(matching.unmatched_codes(i.requested, i.catalog), i.catalog)
+
+
 def match_summary(spark: SparkSession, folder: str) -> DataFrame:
     """Found and not-found counts per list."""
     i = _Inputs(spark, folder)

@@ -55,3 +55,9 @@ def session_export_maps(spark: SparkSession, folder: str) -> DataFrame:
     """What every exported map shows."""
     i = _Inputs(spark, folder)
     return sessions.session_export_maps(i.actions, i.catalog, i.requested, i.features)
+
+
+def resolve_session_selection(spark: SparkSession, folder: str) -> DataFrame:
+    """Each session's selection: its picks, else its applied list, else the default."""
+    i = _Inputs(spark, folder)
+    return sessions.resolved_selections(i.actions, i.catalog, i.requested)

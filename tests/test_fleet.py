@@ -29,6 +29,7 @@ CASES = {
     "telemetry_daily_audit": sql.TELEMETRY_DAILY_AUDIT_SQL,
     "late_arrivals_report": sql.LATE_ARRIVALS_REPORT_SQL,
     "top_vehicles_per_day": sql.TOP_VEHICLES_PER_DAY_SQL,
+    "telemetry_lost_messages": sql.TELEMETRY_LOST_MESSAGES_SQL,
 }
 
 
@@ -116,3 +117,14 @@ def test_nightly_upserts_reach_the_full_state(spark, sf001):
         state = jobs.nightly_state_upsert(spark, path, raw, day)
     msgs = ops.messages(raw).where(F.col("day").isin(dt.date(2024, 3, 2), dt.date(2024, 3, 9)))
     assert_same_rows(state, [tuple(r) for r in ops.merge_latest_state(None, msgs).collect()])
+
+
+def test_lost_messages_of_a_hot_vehicle_and_far_ids(spark):
+    # Made-up messages: one vehicle with most of them, one whose ids are far apart.
+    at = dt.datetime(2024, 3, 1)
+    ids = [i for i in range(2000) if i % 100 != 7]
+    rows = [("hot", i, at + dt.timedelta(seconds=i)) for i in ids]
+    rows += [("far", -5, at), ("far", 2 ** 40, at), ("one", 3, at)]
+    got = ops.lost_messages(spark.createDataFrame(rows, "vin string, message_id bigint, ts timestamp"))
+    want = [("hot", i, i, 1, at + dt.timedelta(seconds=i - 1), at + dt.timedelta(seconds=i + 1)) for i in range(7, 2000, 100)]
+    assert_same_rows(got, [*want, ("far", -4, 2 ** 40 - 1, 2 ** 40 + 4, at, at)])

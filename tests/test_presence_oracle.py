@@ -25,6 +25,7 @@ CASES = {
     "matched_codes": sql.MATCHED_CODES_SQL,
     "unmatched_codes": sql.UNMATCHED_CODES_SQL,
     "match_summary": sql.MATCH_SUMMARY_SQL,
+    "code_repair_suggestions": sql.CODE_REPAIR_SUGGESTIONS_SQL,
     "flag_presence": sql.FLAG_PRESENCE_SQL,
     "style_features": sql.STYLE_FEATURES_SQL,
     "present_zones": sql.PRESENT_ZONES_SQL,

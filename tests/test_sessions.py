@@ -15,6 +15,7 @@ SQL_CASES = {
     "search_zones": sessions_sql.SEARCH_ZONES_SQL,
     "default_selection": sessions_sql.DEFAULT_SELECTION_SQL,
     "select_all_or_none": sessions_sql.SELECT_ALL_OR_NONE_SQL,
+    "resolve_session_selection": sessions_sql.RESOLVE_SESSION_SELECTION_SQL,
 }
 
 
@@ -143,3 +144,16 @@ def test_one_huge_session_spanning_many_ranges(spark):
                                           "ts timestamp, action string, value string")
     want = [("hot", c) for c in sel] + [("small", c) for c in sorted(codes)[:5] + ["99999"]]
     assert_same_rows(ops.session_selection_replay(actions, catalog, requested), want)
+
+
+def test_search_index_finds_long_texts_and_literal_signs(spark):
+    # Made-up codes, some longer than the substrings that the index holds.
+    from geopresence.operators import search
+    codes = ["59000", "59100", "2A", "zone-Nord-12", "zone-nord-13", "50%", "", "İstanbul"]
+    catalog = spark.createDataFrame([("u", "dept", c) for c in codes], "upload_id string, mode string, code string")
+    texts = ["59", "2a", "ZONE-NORD", "zone-nord-13", "zone-sud", "%", "_", None, "", "5", "İSTANBUL"]
+    searches = spark.createDataFrame([(i, "u", "dept", t) for i, t in enumerate(texts)], "id int, zone_upload string, mode string, value string")
+    want = {i: sorted(c for c in codes if (t or "").lower() in c.lower()) for i, t in enumerate(texts)}
+    assert {r["id"]: r["n_hits"] for r in search.hit_counts(searches, catalog).collect()} == {i: len(c) for i, c in want.items()}
+    got = search.first_hits(searches, catalog, 3).collect()
+    assert sorted((r["id"], r["rank"], r["code"]) for r in got) == sorted((i, k, c) for i, cs in want.items() for k, c in enumerate(cs[:3], 1))

@@ -30,13 +30,15 @@ def test_segmentation_matches_brute_force(spark, sf001):
     for vin, items in per_vin.items():
         items.sort(key=lambda r: (r["ts"], r["message_id"]))
         cur = None
-        for r in items:
+        for r, later in zip(items, [*items[1:], None]):
+            # A message's activity lasts until the next message, unless that comes too late.
+            lasts = later and (later["ts"] - r["ts"]).total_seconds() <= vehicle_data.MAX_GAP_SECONDS
             act = _activity(r["kind"], r["speed_kmh"], r["charging_state"])
-            if cur is None or act != cur[2] or (r["ts"] - cur[1]).total_seconds() > vehicle_data.MAX_GAP_SECONDS:
+            if cur is None or act != cur[2] or r["ts"] > cur[1]:
                 if cur is not None:
                     want.append((vin, cur[0], cur[1], cur[2], cur[3]))
                 cur = [r["ts"], r["ts"], act, 0]
-            cur[1] = r["ts"]
+            cur[1] = later["ts"] if lasts else r["ts"]
             cur[3] += 1
         want.append((vin, cur[0], cur[1], cur[2], cur[3]))
     got = vehicle_data.segment_activity(msgs).select("vin", "start_ts", "end_ts", "activity", "n_messages")
@@ -80,3 +82,17 @@ def test_activity_hours_add_up_to_period_durations(spark, sf001):
     want = periods.selectExpr("sum(duration_s) / 3600 AS h").first()["h"]
     assert abs(total - want) < 1e-6
     periods.unpersist()
+
+
+def test_a_day_adds_up_to_its_span_and_charge(spark):
+    # A made-up day: idle, a drive, a charge that ends between two messages, then silence.
+    at = lambda h, m=0: dt.datetime(2024, 3, 5, h, m)
+    msgs = spark.createDataFrame(
+        [("V", 1, at(8), 0.5, 0.0, None, "park"), ("V", 2, at(9), 0.5, 50.0, None, "drive"), ("V", 3, at(10), 0.4, 0.0, "Charging", "charge"),
+         ("V", 4, at(11, 30), 0.9, 0.0, None, "park"), ("V", 5, at(20), 0.9, 0.0, None, "park")],
+        "vin string, message_id long, ts timestamp, soc double, speed_kmh double, charging_state string, kind string")
+    periods = vehicle_data.segment_activity(msgs.selectExpr("*", "0D AS odometer_km")).cache()
+    charge = periods.where("activity = 'charging'").first()
+    assert (charge["end_ts"], charge["soc_start"], charge["soc_end"]) == (at(11, 30), 0.4, 0.9)
+    [day] = vehicle_data.activity_per_day(periods).collect()
+    assert (day["idle_hours"], day["driving_hours"], day["charging_hours"]) == (1.0, 1.0, 1.5)
