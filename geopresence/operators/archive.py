@@ -57,8 +57,12 @@ def write_buffer(rows: DataFrame, buffer_path: str, batch_id: int,
                  max_records: int = BUFFER_FILE_RECORDS) -> None:
     """Stage one batch as JSON under ``batch_id=<n>/``, one folder per
     vehicle and day, at most ``max_records`` per file.  Re-running a batch
-    replaces exactly its own folder."""
-    (rows.repartition(_write_tasks(rows), "vin", "event_date")
+    replaces exactly its own folder.
+
+    A vehicle numbers its messages, so blocks of ``max_records`` numbers fill about a file each;
+    a busy vehicle's day is written block by block, by as many tasks."""
+    block = F.floor(F.col("message_id") / F.lit(max_records))
+    (rows.repartition(_write_tasks(rows), "vin", "event_date", block)
      .write.mode("overwrite").option("partitionOverwriteMode", "static")
      .option("maxRecordsPerFile", max_records).option("timestampFormat", JSON_TIMESTAMP_FORMAT)
      .partitionBy(*BUFFER_PARTITIONS).json(f"{buffer_path.rstrip('/')}/batch_id={batch_id}"))
@@ -87,12 +91,25 @@ def with_archive_keys(rows: DataFrame) -> DataFrame:
     return rows.withColumns({"year": F.year(d), "month": F.month(d), "day": F.dayofmonth(d)})
 
 
+def _move_aside(spark: SparkSession, target, aside_path: str) -> None:
+    """Move a folder under ``aside_path``, where later ones sort after earlier ones."""
+    aside, fs = _folder(spark, aside_path)
+    fs.mkdirs(aside)
+    number = len(fs.listStatus(aside))
+    if not fs.rename(target, _folder(spark, f"{aside.toString()}/{number:08d}")[0]):
+        raise OSError(f"cannot move {target.toString()} aside")
+
+
 def write_archive(rows: DataFrame, archive_path: str) -> None:
-    """Write (or rewrite) a whole archive, one file per vehicle and day."""
+    """Write a whole archive, one file per vehicle and day; one that is there already is
+    moved aside, so ``rows`` must not read from it."""
+    spark = rows.sparkSession
+    target, fs = _folder(spark, archive_path.rstrip("/"))
+    if fs.exists(target):
+        _move_aside(spark, target, replaced_folder(archive_path, "all"))
     (with_archive_keys(rows).select(*ARCHIVE_COLUMNS, "year", "month", "day")
      .repartition(_write_tasks(rows), *ARCHIVE_PARTITIONS)
-     .write.mode("overwrite").option("partitionOverwriteMode", "static")
-     .partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path))
+     .write.partitionBy(*ARCHIVE_PARTITIONS).parquet(archive_path))
 
 
 def day_folder(archive_path: str, day: str) -> str:
@@ -122,12 +139,7 @@ def write_archive_day(rows: DataFrame, archive_path: str, day: str, staging_path
      .write.partitionBy("vin").parquet(staged))
     target, fs = _folder(spark, day_folder(archive_path, day))
     if fs.exists(target):
-        # Later replacements sort after earlier ones.
-        aside, _ = _folder(spark, replaced_folder(archive_path, day))
-        fs.mkdirs(aside)
-        number = len(fs.listStatus(aside))
-        if not fs.rename(target, _folder(spark, f"{aside.toString()}/{number:08d}")[0]):
-            raise OSError(f"cannot move {target.toString()} aside")
+        _move_aside(spark, target, replaced_folder(archive_path, day))
     fs.mkdirs(target.getParent())
     if not fs.rename(_folder(spark, staged)[0], target):
         raise OSError(f"cannot move {staged} to {target.toString()}")

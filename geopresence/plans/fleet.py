@@ -32,7 +32,7 @@ def ingest_telemetry(spark: SparkSession, folder: str) -> DataFrame:
 
 def write_rejects(rejects: DataFrame, path: str) -> DataFrame:
     """Write quarantined records to their own Parquet table; return it."""
-    rejects.write.mode("overwrite").parquet(path)
+    rejects.write.parquet(path)
     return rejects.sparkSession.read.parquet(path)
 
 

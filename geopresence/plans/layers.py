@@ -38,6 +38,6 @@ def ingest_zone_layers(spark: SparkSession, uploads_root: str, out: str) -> Data
     plan = materialize(plan_layers(files), "layer_plan")
     broken = plan.where(F.col("error").startswith(TRUNCATED)).select("upload_id", F.col("layer").alias("stem"), "error")
     audit = bundle_validation_audit(members.where(F.col("path").isNotNull()).select("upload_id", "archive", "path"))
-    audit.join(broken, ["upload_id", "stem"], "left").write.mode("overwrite").parquet(join_path(out, "audit"))
-    features_from_records(decode_layers(files, plan)).write.mode("overwrite").parquet(join_path(out, "features"))
+    audit.join(broken, ["upload_id", "stem"], "left").write.parquet(join_path(out, "audit"))
+    features_from_records(decode_layers(files, plan)).write.parquet(join_path(out, "features"))
     return spark.read.parquet(join_path(out, "features"))

@@ -11,6 +11,7 @@ machine-local folder would not survive the loss of an executor.
 from __future__ import annotations
 
 import os
+import re
 import tempfile
 import uuid
 
@@ -82,28 +83,22 @@ def new_run_dir(spark: SparkSession, job: str) -> str:
     return path
 
 
-def _strip_scheme(path: str) -> str:
-    return path[len("file:"):] if path.startswith("file:") else path
+def remove_own_files(files) -> int:
+    """Delete the files that the column ``file`` of a DataFrame names, in parallel on the executors.
 
+    All must lie in run folders that this process created; if any does not (because its path
+    came from an argument, a setting or the data), nothing is deleted.  Returns the number deleted."""
+    from pyspark.sql import functions as F
 
-def remove_own_files(spark: SparkSession, paths: list[str]) -> int:
-    """Delete files this process created under one of its run folders.
-
-    A path outside every run folder of this process (one that came from an
-    argument, a setting or the data) is refused.  Returns the number deleted.
-    """
-    roots = [_strip_scheme(r) for r in _OWN_RUN_DIRS]
-    jvm = spark._jvm
-    conf = spark._jsc.hadoopConfiguration()
-    deleted = 0
-    for p in paths:
-        plain = _strip_scheme(p)
-        if not any(plain.startswith(r.rstrip("/") + "/") for r in roots):
-            raise PermissionError(f"refusing to delete {p}: not created by this run")
-        hp = jvm.org.apache.hadoop.fs.Path(p)
-        if hp.getFileSystem(conf).delete(hp, False):
-            deleted += 1
-    return deleted
+    from .sources.stores import remove_files
+    plain = F.regexp_replace("file", "^file:/*", "/")
+    own = F.lit(False)
+    for folder in _OWN_RUN_DIRS:
+        own |= plain.startswith(re.sub("^file:/*", "/", folder).rstrip("/") + "/")
+    foreign = files.where(~own).select("file").first()
+    if foreign:
+        raise PermissionError(f"refusing to delete {foreign[0]}: not created by this run")
+    return files.select("file").mapInArrow(remove_files, "n bigint").agg(F.coalesce(F.sum("n"), F.lit(0))).first()[0]
 
 
 def _join(base: str, *parts: str) -> str:

@@ -2,9 +2,8 @@
 
 Uploads sit under a root folder, one folder per upload: ZIP archives
 (members at any depth) or loose files.  ``scan_upload_members`` lists every
-file of every upload as a row, unpacking archives inside the executors
-(``mapInPandas`` over Spark's binary file source), so a folder of thousands
-of archives becomes one table of members.
+file of every upload as a row, unpacking archives inside the executors, so a
+folder of thousands of archives becomes one table of members.
 
 ``plan_layers`` then reads each layer's headers and its index (``.shx``), which
 holds where every record begins, and cuts the layer into slices of bounded size.
@@ -18,20 +17,19 @@ plan and stops no other.  Formats follow the ESRI Shapefile Technical Descriptio
 from __future__ import annotations
 
 import codecs
-import io
 import re
 import struct
 import sys
 import zipfile
 
 import numpy as np
-import pandas as pd
 import pyarrow as pa
 from pyspark import cloudpickle
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..operators.bundles import REQUIRED_EXTENSIONS, extension, in_mac_folder, stem
+from . import stores
 
 # Executors may not have this package installed: ship this module's code
 # (the decoders) with the tasks that use it.
@@ -53,6 +51,8 @@ NULL_SHAPE = 0
 SHP_HEADER, DBF_HEADER = 100, 32
 # A slice holds about so many bytes of shapes, and at most so many records.
 SLICE_BYTES, SLICE_RECORDS = 4 << 20, 20_000
+# Members of an archive that one task unpacks hold about so many bytes.
+GROUP_BYTES = 64 << 20
 MISSING_FILES, TRUNCATED = "missing files", "truncated"
 
 
@@ -63,37 +63,66 @@ def _upload_and_path(file_col: str, root: str):
             F.regexp_replace(rel, r"^[^/]+/", "").alias("path"))
 
 
-def _unzip(batches):
-    for pdf in batches:
+def _list_members(batches):
+    """Groups of members of each archive, of about ``GROUP_BYTES`` unpacked; a broken archive has one without members."""
+    for batch in batches:
         out = []
-        for upload_id, archive, content in zip(pdf["upload_id"], pdf["archive"], pdf["content"]):
+        for file in batch.column("file").to_pylist():
+            system, name = stores.open_store(file)
+            groups, size = [[]], 0
             try:
-                with zipfile.ZipFile(io.BytesIO(content)) as zf:
-                    for info in zf.infolist():
+                with system.open_input_file(name) as source, zipfile.ZipFile(source) as archive:
+                    for info in archive.infolist():
                         if info.is_dir():
                             continue
-                        out.append((upload_id, archive, info.filename, zf.read(info)))
+                        if groups[-1] and size + info.file_size > GROUP_BYTES:
+                            groups.append([])
+                            size = 0
+                        groups[-1].append(info.filename)
+                        size += info.file_size
             except zipfile.BadZipFile:
-                out.append((upload_id, archive, None, None))
-        yield pd.DataFrame(out, columns=["upload_id", "archive", "path", "content"])
+                out.append({"file": file, "part": 0, "members": None})
+                continue
+            out += [{"file": file, "part": i, "members": g} for i, g in enumerate(groups) if g]
+        yield pa.RecordBatch.from_pylist(out, _GROUPS)
+
+
+_GROUPS = pa.schema([("file", pa.string()), ("part", pa.int32()), ("members", pa.list_(pa.string()))])
+
+
+def _read_members(batches):
+    """The bytes of each group's members; archives are read only where those members are."""
+    columns = pa.schema([("file", pa.string()), ("path", pa.string()), ("content", pa.binary())])
+    for batch in batches:
+        for group in batch.to_pylist():
+            if group["members"] is None:
+                yield pa.RecordBatch.from_pylist([{"file": group["file"]}], columns)
+                continue
+            system, name = stores.open_store(group["file"])
+            with system.open_input_file(name) as source, zipfile.ZipFile(source) as archive:
+                for member in group["members"]:
+                    yield pa.RecordBatch.from_pylist(
+                        [{"file": group["file"], "path": member, "content": archive.read(member)}], columns)
 
 
 def scan_upload_members(spark: SparkSession, root: str) -> DataFrame:
     """Every file of every upload under ``root``: ``(upload_id, archive,
     path, content)``; archive members carry their archive's name, loose files
-    a null archive.  An unreadable archive yields one row with a null path."""
+    a null archive.  An unreadable archive yields one row with a null path.
+
+    No task holds an archive: one lists its members, and groups of them are then unpacked apart.  A member
+    must fit a row, which holds up to 2 GB."""
     qualified = spark._jvm.org.apache.hadoop.fs.Path(root)
     fs = qualified.getFileSystem(spark._jsc.hadoopConfiguration())
     base = fs.makeQualified(qualified).toString()
-    files = (spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root)
-             .select("path", "content").withColumnRenamed("path", "file"))
-    located = files.select(*_upload_and_path("file", base), "content")
-    is_zip = F.lower(F.col("path")).endswith(".zip")
-    archives = (located.where(is_zip)
-                .select("upload_id", F.regexp_extract("path", r"([^/]+)$", 1).alias("archive"), "content")
-                .mapInPandas(_unzip, MEMBER_SCHEMA))
-    loose = located.where(~is_zip).select("upload_id", F.lit(None).cast("string").alias("archive"),
-                                          "path", "content")
+    files = spark.read.format("binaryFile").option("recursiveFileLookup", True).load(root).withColumnRenamed("path", "file")
+    is_zip = F.lower(F.col("file")).endswith(".zip")
+    # Spark reads no content for these, only their names.
+    groups = files.where(is_zip).select("file").mapInArrow(_list_members, "file string, part int, members array<string>")
+    unpacked = groups.repartition("file", "part").mapInArrow(_read_members, "file string, path string, content binary")
+    upload, path_in_upload = _upload_and_path("file", base)
+    archives = unpacked.select(upload, F.regexp_extract("file", r"([^/]+)$", 1).alias("archive"), "path", "content")
+    loose = files.where(~is_zip).select(upload, F.lit(None).cast("string").alias("archive"), path_in_upload, "content")
     return archives.unionByName(loose)
 
 

@@ -46,6 +46,17 @@ def test_buffer_files_hold_at_most_1000_records(spark):
     assert sum(counts) == 2001 and max(counts) <= 1000
 
 
+def test_dominant_vehicle_is_written_by_several_tasks(spark):
+    # Made-up records: nearly all from one vehicle on one day.
+    rows = [(0, i, "V1", _msg("VIN00000000000001", i, "2024-03-05T10:00:00Z"), _at("2024-03-05 10:00:01")) for i in range(7000)]
+    rows.append((0, 7000, "V2", _msg("VIN00000000000002", 1, "2024-03-05T10:00:00Z"), _at("2024-03-05 10:00:01")))
+    run = new_run_dir(spark, "hot-vehicle")
+    jobs.stage_raw(spark, _raw(spark, rows), join_path(run, "buffer"))
+    files = glob.glob(os.path.join(run, "buffer", "batch_id=*", "vin=*01", "event_date=*", "*.json"))
+    tasks = {os.path.basename(f).split("-")[1] for f in files}
+    assert len(files) == 7 and len(tasks) >= 3
+
+
 def test_day_boundary_and_late_rows_merge_without_doubling(spark):
     vin = "VIN00000000000002"
     first = [(0, 1, "k", _msg(vin, 1, "2024-03-15T23:59:59.999999Z"), _at("2024-03-16 00:00:01")),
@@ -89,7 +100,7 @@ def test_only_own_files_can_be_removed(spark, tmp_path):
     foreign = tmp_path / "keep.json"
     foreign.write_text("{}")
     with pytest.raises(PermissionError):
-        remove_own_files(spark, [str(foreign)])
+        remove_own_files(spark.createDataFrame([(str(foreign),)], "file string"))
     assert foreign.exists()
 
 
