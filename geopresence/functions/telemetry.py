@@ -35,6 +35,7 @@ REASON_NULL = "null_value"
 REASON_UNPARSEABLE = "unparseable"
 REASON_MISSING = "missing_field"
 
+END_MARK = "end of value"
 DUPLICATE_KEYS = "spark.sql.variant.allowDuplicateKeys"
 
 RAW_KEYS = ["kafka_partition", "kafka_offset"]
@@ -68,14 +69,19 @@ def seconds_between(later, earlier) -> Column:
 
 
 def _parse_json(raw: DataFrame) -> DataFrame:
-    """Add the parsed ``value`` as ``_v``; of a key given twice, the last value counts."""
+    """Add the parsed ``value`` as ``_v``, null if it isn't one whole JSON value; of a key given twice, the last value counts.
+
+    The parser stops after the first value it reads, whatever follows.  So ``value`` is parsed as the first element
+    of an array, and counts only if the mark behind it is the second."""
     conf = raw.sparkSession.conf
     before = conf.get(DUPLICATE_KEYS, "false")
     conf.set(DUPLICATE_KEYS, "true")
     try:
-        return raw.withColumn("_v", F.try_parse_json(F.col("value")))
+        parsed = raw.withColumn("_array", F.try_parse_json(F.concat(F.lit("["), F.col("value"), F.lit(f',"{END_MARK}"]'))))
     finally:
         conf.set(DUPLICATE_KEYS, before)
+    whole = F.expr("try_variant_get(_array, '$[1]', 'string')") == END_MARK
+    return parsed.withColumn("_v", F.when(whole, F.expr("variant_get(_array, '$[0]', 'variant')"))).drop("_array")
 
 
 def _checked(raw: DataFrame) -> DataFrame:
@@ -84,8 +90,9 @@ def _checked(raw: DataFrame) -> DataFrame:
     # Each step is its own projection, so the parse and the validity test
     # are computed once per record and reused by every output column.
     parsed = _parse_json(raw)
+    begins = F.ltrim(F.col("value"), F.lit(" \t\n\r")).startswith("{")
     parsed = parsed.withColumns({
-        "_is_object": F.coalesce(F.col("_v").isNotNull() & F.col("value").rlike(r"^\s*\{[\s\S]*\}\s*\z"), F.lit(False)),
+        "_is_object": F.coalesce(F.col("_v").isNotNull() & begins, F.lit(False)),
         "_vin_t": _vtype("$.vin"),
         "_vin": F.expr("variant_get(_v, '$.vin', 'string')"),
         "_mid_t": _vtype("$.message_id"),
