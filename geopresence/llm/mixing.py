@@ -20,7 +20,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from geopresence.llm.rows import row_key
+from geopresence.llm.rows import free_name, row_key
 from geopresence.llm.store import save
 from geopresence.sources.tables import read_table
 
@@ -53,27 +53,31 @@ def source_targets(sizes: DataFrame, weights: tuple = WEIGHTS, budget: float = B
     order = Window.orderBy(F.col("source_size") / F.col("weight"), F.col("source").asc_nulls_last())
     so_far = order.rowsBetween(Window.unboundedPreceding, Window.currentRow)
     most = MOST_REPEATS * F.col("source_size")
+    place = F.row_number().over(order)
     filled = (weighted
               .withColumn("total", budget * F.sum("source_size").over(all_rows))
               .withColumn("left", F.col("total") - F.sum(most).over(so_far) + most)
               .withColumn("weight_left", F.sum("weight").over(all_rows) - F.sum("weight").over(so_far) + F.col("weight"))
               .withColumn("level", F.col("left") / F.col("weight_left"))
+              .withColumn("place", place)
               .withColumn("open", most > F.col("level") * F.col("weight")))
-    level = F.min(F.when(F.col("open"), F.struct(F.col("source_size") / F.col("weight"), F.col("level")))).over(all_rows)
+    # The level of the first open source in that order: those that tie with it have counted it as filled.
+    level = F.min(F.when(F.col("open"), F.struct(F.col("place"), F.col("level")))).over(all_rows)
     return (filled.withColumn("final", level["level"])
             .select("source", "source_size", "n_docs",
                     F.when(F.col("open"), F.col("final") * F.col("weight")).otherwise(most).cast("double").alias("target")))
 
 
-def queue_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, budget: float = BUDGET) -> DataFrame:
+def queue_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, budget: float = BUDGET,
+                    row: str | None = None) -> DataFrame:
     """``doc_id, row, source, size, source_size, target, place`` and ``copies``: how often the mix takes the document.
 
-    ``place`` is the words that the source's queue sends before the document.  ``row`` is the input's column ``row``
-    if it has one that tells rows apart, else a hash of id, source and text."""
-    row = row_key(docs, "doc_id", "source", "text")
+    ``place`` is the words that the source's queue sends before the document.  ``row`` may name a column of
+    the input that tells rows apart; else a hash of id, source and text does."""
+    key = row_key(docs, "doc_id", "source", "text", row=row)
     sized = save(docs.select(
-        F.col("doc_id").cast("long"), row.alias("row"), F.col("source").cast("string"), word_count(F.col("text").cast("string")).alias("size"),
-        F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), row), "source", F.lit(seed)).alias("turn")), "sizes")
+        F.col("doc_id").cast("long"), key.alias("row"), F.col("source").cast("string"), word_count(F.col("text").cast("string")).alias("size"),
+        F.xxhash64(F.coalesce(F.col("doc_id").cast("long"), key), "source", F.lit(seed)).alias("turn")), "sizes")
     targets = save(source_targets(sized, weights, budget), "targets")
     placed = sized.join(targets, sized["source"].eqNullSafe(targets["source"])).drop(targets["source"])
     ranges = F.ceil(F.col("n_docs") / RANGE_ROWS)
@@ -99,14 +103,15 @@ def mix_documents(docs: DataFrame, seed: int = 0, weights: tuple = WEIGHTS, budg
 
     The columns are those of ``docs``.  Rows alike in every column are
     taken as often as the queue takes them together."""
-    rows = docs.withColumn("row", row_key(docs))
-    taken = (queue_documents(rows, seed, weights, budget).where("copies > 0")
+    key, finish = free_name(docs, "_row"), free_name(docs, "_finish")
+    rows = docs.withColumn(key, row_key(docs))
+    taken = (queue_documents(rows, seed, weights, budget, row=key).where("copies > 0")
              .groupBy("row").agg(F.first("source_size").alias("source_size"), F.first("target").alias("target"),
-                                             F.sum("copies").alias("copies"), F.min(F.col("place") + F.col("size")).alias("end")))
+                                 F.sum("copies").alias("copies"), F.min(F.col("place") + F.col("size")).alias("end")))
     again = taken.select("row", "target", "source_size", "end", F.explode(F.sequence(F.lit(1), F.col("copies"))).alias("_k"))
-    timed = again.select("row", ((F.col("end") + (F.col("_k") - 1) * F.col("source_size")) / F.col("target")).alias("_finish"))
-    return (rows.dropDuplicates(["row"]).join(timed, "row")
-            .repartitionByRange("_finish").sortWithinPartitions("_finish", "doc_id", "row").select(*docs.columns))
+    timed = again.select(F.col("row").alias(key), ((F.col("end") + (F.col("_k") - 1) * F.col("source_size")) / F.col("target")).alias(finish))
+    return (rows.dropDuplicates([key]).join(timed, key)
+            .repartitionByRange(finish).sortWithinPartitions(finish, "doc_id", key).select(*docs.columns))
 
 
 def source_mix(spark: SparkSession, folder: str) -> DataFrame:

@@ -320,13 +320,13 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
         turn += 1
 
 
-def link_documents(docs: DataFrame) -> DataFrame:
+def link_documents(docs: DataFrame, row: str | None = None) -> DataFrame:
     """Every row's ``doc_id, row, n_shingles, component_id, first_row``.
 
-    ``component_id`` is the smallest doc_id that links reach, and ``first_row`` the row that has it.  ``row`` is the
-    input's column ``row`` if it has one that tells rows apart, else a hash of id and text."""
+    ``component_id`` is the smallest doc_id that links reach, and ``first_row`` the row that has it.  ``row`` may
+    name a column of the input that tells rows apart; else a hash of id and text does."""
     spark, parts = docs.sparkSession, shuffle_partitions(docs.sparkSession)
-    docs = docs.select(F.col("doc_id").cast("long"), row_key(docs, "doc_id", "text").alias("row"), F.col("text").cast("string"))
+    docs = docs.select(F.col("doc_id").cast("long"), row_key(docs, "doc_id", "text", row=row).alias("row"), F.col("text").cast("string"))
     sizes = save(docs.mapInArrow(_summarise, "doc_id long, row long, n_shingles long, set_id long, low long, low_agree long, "
                                              "high long, high_agree long"), "set_sizes")
     runs = save(

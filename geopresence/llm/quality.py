@@ -96,26 +96,26 @@ def _score(ratios: np.ndarray):
     return score
 
 
-def score_documents(docs: DataFrame, labels: DataFrame) -> DataFrame:
+def score_documents(docs: DataFrame, labels: DataFrame, row: str | None = None) -> DataFrame:
     """``doc_id, row, good, ratio``: mean log ratio of the good to the raw model; ``good`` marks the target sample."""
     sample = (labels.where("quality = 1 and doc_id is not null").select(F.col("doc_id").cast("long")).distinct()
               .orderBy(F.xxhash64("doc_id")).limit(TARGET_DOCUMENTS).withColumn("good", F.lit(True)))
-    marked = (docs.select(F.col("doc_id").cast("long"), row_key(docs, "doc_id", "text").alias("row"), F.col("text").cast("string"))
+    marked = (docs.select(F.col("doc_id").cast("long"), row_key(docs, "doc_id", "text", row=row).alias("row"), F.col("text").cast("string"))
               .join(F.broadcast(sample), "doc_id", "left").select("doc_id", "row", "text", F.coalesce("good", F.lit(False)).alias("good")))
     counts = np.zeros((2, CELLS))
-    for row in (marked.mapInArrow(_count, "cell long, raw long, target long")
-                .groupBy("cell").agg(F.sum("raw"), F.sum("target")).collect()):
-        counts[:, row[0]] = row[1:]
+    for cell, *found in (marked.mapInArrow(_count, "cell long, raw long, target long")
+                         .groupBy("cell").agg(F.sum("raw"), F.sum("target")).collect()):
+        counts[:, cell] = found
     shares = (counts + 1) / (counts.sum(axis=1, keepdims=True) + CELLS)
     ratios = np.log(shares[1] / shares[0]) if counts[1].sum() else np.zeros(CELLS)
     return marked.mapInArrow(_score(ratios), "doc_id long, row long, good boolean, ratio double")
 
 
-def draw_documents(docs: DataFrame, labels: DataFrame, seed: int = 0) -> DataFrame:
+def draw_documents(docs: DataFrame, labels: DataFrame, seed: int = 0, row: str | None = None) -> DataFrame:
     """``doc_id, row, ratio, log_weight, kept`` of every document.
 
-    ``row`` is the input's column ``row`` if it has one that tells rows apart, else a hash of id and text."""
-    scored = score_documents(docs, labels)
+    ``row`` may name a column of the input that tells rows apart; else a hash of id and text does."""
+    scored = score_documents(docs, labels, row)
     noise = -F.log(-F.log((F.pmod(F.xxhash64(F.coalesce("doc_id", "row"), F.lit(seed)), F.lit(1 << 40)) + 0.5) / float(1 << 40)))
     weighed = save(scored.withColumn("log_weight", SHARPNESS * F.col("ratio") + noise), "weights")
     cut = weighed.where("good").agg(F.percentile_approx("ratio", MISSED, 100_000)).first()[0]

@@ -229,14 +229,14 @@ def _cut(docs: pa.Table, found: pa.Table) -> pa.Table:
                      "n_spans": pa.array(spans, pa.int64()), "kept": pa.array(kept, pa.binary())})
 
 
-def remove_repeats(docs: DataFrame) -> DataFrame:
+def remove_repeats(docs: DataFrame, row: str | None = None) -> DataFrame:
     """``doc_id, row, n_removed, n_spans, kept`` of every document: what is left of its bytes.
 
-    ``row`` is the input's column ``row`` if it has one that tells rows apart, else null."""
+    ``row`` may name a column of the input that tells rows apart; else it is null."""
     spark = docs.sparkSession
     buckets = shuffle_partitions(spark)
-    row = F.col("row").cast("long") if "row" in docs.columns else F.lit(None).cast("long")
-    docs = docs.select(F.col("doc_id").cast("long"), row.alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
+    key = F.lit(None).cast("long") if row is None else F.col(row).cast("long")
+    docs = docs.select(F.col("doc_id").cast("long"), key.alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
     homes = 2 * buckets
     at_home = docs.withColumn("home", F.pmod(F.conv(F.hex("key"), 16, 10).cast("decimal(20,0)"), F.lit(homes)).cast("int"))

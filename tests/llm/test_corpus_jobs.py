@@ -158,6 +158,26 @@ def test_mix_meets_targets(docs, texts, none):
     assert mixing.queue_documents(none).count() == 0
 
 
+def test_targets_of_sources_that_tie(spark):
+    # All three run out at the same level; together they may take 1.5 times what they have.
+    sizes = spark.createDataFrame([("a", 500), ("b", 200), ("c", 100)], "source string, size long")
+    assert {r["source"]: round(r["target"], 6) for r in mixing.source_targets(sizes).collect()} == {"a": 750, "b": 300, "c": 150}
+    sizes = spark.createDataFrame([("a", 50), ("b", 20), ("c", 1000), (None, 1000)], "source string, size long")
+    targets = {r["source"]: r["target"] for r in mixing.source_targets(sizes).collect()}
+    assert (targets["a"], targets["b"]) == (100, 40) and abs(sum(targets.values()) - 3105) < 1e-6 and max(targets.values()) <= 2000
+
+
+def test_columns_named_like_the_operators_own_change_nothing(spark, tmp_path):
+    # Every document has the same values in columns that clash with inner names.
+    texts = [" ".join(f"w{k * 40 + i}" for i in range(30)) for k in range(8)]
+    docs = spark.createDataFrame([(k, t, "en", "s", len(t), 1, "x", 0.5, "y") for k, t in enumerate(texts)],
+                                 "doc_id long, text string, lang string, source string, n_chars long, row int, _row string, _finish double, _left string")
+    spark.createDataFrame([(0, 1, 0)], "doc_id long, quality int, toxic int").write.parquet(str(tmp_path / "labels.parquet"))
+    for name, stage in corpus_pipeline.STAGES[1:4]:
+        got = stage(spark, docs, str(tmp_path))
+        assert got.columns == docs.columns and {(r["doc_id"], r["text"]) for r in got.collect()} == set(enumerate(texts)), name
+
+
 def test_stages_keep_documents_whatever_their_ids(spark, tmp_path):
     # Made-up texts that share nothing, half under null ids and half under one id; the last is a near copy of the first.
     texts = [" ".join(f"{x}{k}" for k in range(60)) for x in "abcdefgh"]
