@@ -9,7 +9,7 @@ fits nowhere whole is cut and fills the room that is left, so at most the last
 
 Every task tokenises and packs the documents it reads in windows of a bounded
 number of tokens: nothing is shuffled, memory does not grow with the input, and
-a lost task is simply run again.  Words repeat, so each is tokenised once.
+a lost task is simply run again.  Words repeat, so a worker process tokenises each once.
 
 Null and empty texts are one closing token.  Rows that repeat a ``doc_id`` are
 packed as documents of their own; other columns are ignored.
@@ -20,6 +20,7 @@ from __future__ import annotations
 import heapq
 import os
 from collections.abc import Iterator
+from functools import cache
 
 import numpy as np
 import pyarrow as pa
@@ -34,8 +35,8 @@ SEQUENCE_TOKENS = 2048
 #: Closes every document.
 END_TOKEN = 1
 #: Documents are packed together in windows of about so many tokens.
-WINDOW_TOKENS = 8 << 20
-#: A task forgets the words it has tokenised beyond so many.
+WINDOW_TOKENS = 2 << 20
+#: A worker process forgets the words it has tokenised beyond so many.
 KNOWN_WORDS = 1_000_000
 
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
@@ -57,15 +58,15 @@ class WordTokens:
         self.ids = np.zeros(0, np.uint32)
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
+        """Tokenise words whose hashes, in ascending order, are not known yet."""
         found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
         sizes = np.array([len(x) for x in found], np.int64)
         ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
         begins = len(self.ids) + np.cumsum(sizes) - sizes
-        known = np.concatenate([self.known, hashes])
-        order = np.argsort(known)
-        self.known, self.ids = known[order], np.concatenate([self.ids, ids])
-        self.begins = np.concatenate([self.begins, begins])[order]
-        self.sizes = np.concatenate([self.sizes, sizes])[order]
+        self.ids = np.concatenate([self.ids, ids])
+        place = np.searchsorted(self.known, hashes)
+        self.known, self.begins, self.sizes = (
+            np.insert(*x) for x in ((self.known, place, hashes), (self.begins, place, begins), (self.sizes, place, sizes)))
 
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, offsets = text_bytes(texts)
@@ -91,6 +92,12 @@ class WordTokens:
                 yield np.append(ids[b:e], np.uint32(END_TOKEN))
 
 
+@cache
+def shared_tokens(vocabulary: str) -> WordTokens:
+    """One for each worker process, whose tasks share what it has tokenised."""
+    return WordTokens(vocabulary)
+
+
 def assign(sizes: np.ndarray, length: int) -> list[tuple[int, int, int, int, int]]:
     """Pack documents of the given sizes: (document, start, tokens, sequence, offset) of every piece."""
     pieces, used = [], []
@@ -141,7 +148,7 @@ def assign(sizes: np.ndarray, length: int) -> list[tuple[int, int, int, int, int
 
 def _pack(vocabulary: str, length: int):
     def pack(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        tokens, sequence = WordTokens(vocabulary), TaskContext.get().partitionId() << 32
+        tokens, sequence = shared_tokens(vocabulary), TaskContext.get().partitionId() << 32
         ids: list[np.ndarray] = []
         docs: list[int | None] = []
         waiting = 0

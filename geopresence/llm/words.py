@@ -12,10 +12,13 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import xxhash
 
 SPACES = b" \t\n\v\f\r"
 #: Texts are hashed in blocks of about so many bytes; a longer text is a block of its own.
 BLOCK_BYTES = 2 << 20
+#: Polynomials modulo 2**64 give some regular strings of 1,024 bytes or more the same hash, so words from this length have another.
+LONG_WORD = 512
 
 _BASE = np.uint64(0x9E3779B97F4A7C15 | 3)
 _UNBASE = np.uint64(pow(int(_BASE), -1, 1 << 64))
@@ -101,6 +104,9 @@ def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Wo
     sums = np.zeros(len(data) + 1, np.uint64)
     np.cumsum(_codes[lower][data] * power[:-1], out=sums[1:])
     hashes = mix((sums[ends] - sums[begins]) * unpower[begins])
+    for k in np.flatnonzero(ends - begins >= LONG_WORD):
+        word = data[begins[k]:ends[k]]
+        hashes[k] = xxhash.xxh64_intdigest((_lower[word] if lower else word).tobytes(), 1)
     return Words(data, hashes, begins, ends, np.searchsorted(begins, offsets))
 
 

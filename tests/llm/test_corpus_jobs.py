@@ -15,7 +15,7 @@ import pytest
 from pyspark.sql import functions as F
 
 import corpus_pipeline
-from geopresence.llm import language_model, licenses, mixing, near_duplicates, packing, quality, repeated_text, rules, toxicity, vector_search
+from geopresence.llm import language_model, licenses, mixing, near_duplicates, packing, quality, repeated_text, rules, toxicity, vector_search, words
 
 SCHEMA = "doc_id long, text string, lang string, source string, n_chars long, extra string"
 WORD = re.compile(r"[^\x20\x09-\x0D]+")
@@ -143,6 +143,19 @@ def test_packing_is_gapless_and_lossless(docs, texts, none):
     assert packing.pack_documents(none, vocabulary).count() == 0
 
 
+def test_long_regular_words_keep_their_own_tokens(spark):
+    # Two made-up words of 2,048 letters that every polynomial hash modulo 2**64 takes for the same.
+    order = "".join("ab"[k.bit_count() % 2] for k in range(2048))
+    texts = [order, order.translate(str.maketrans("ab", "ba"))]
+    data = np.frombuffer(" ".join(texts).encode(), np.uint8)
+    assert len(set(words.split_words(data, np.array([0, len(data)])).hashes.tolist())) == 2
+    packed = packing.pack_documents(spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").coalesce(1), packing.default_vocabulary())
+    from tokenizers import Tokenizer
+    own = Tokenizer.from_file(packing.default_vocabulary())
+    got = {k: b"".join(r["tokens"] for r in sorted(packed.where(F.col("doc_id") == k).collect(), key=lambda r: r["start"])) for k in (0, 1)}
+    assert got == {k: np.array([*own.encode(t, add_special_tokens=False).ids, 1], "<u4").tobytes() for k, t in enumerate(texts)}
+
+
 def test_mix_meets_targets(docs, texts, none):
     rows = mixing.queue_documents(docs).collect()
     sizes = {k: len(words_of(t)) for k, t in texts.items()}
