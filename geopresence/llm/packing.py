@@ -19,6 +19,7 @@ from __future__ import annotations
 
 import heapq
 import os
+import re
 from collections.abc import Iterator
 from functools import cache
 
@@ -37,7 +38,17 @@ END_TOKEN = 1
 #: Documents are packed together in windows of about so many tokens.
 WINDOW_TOKENS = 2 << 20
 #: A worker process forgets the words it has tokenised beyond so many.
-KNOWN_WORDS = 1_000_000
+KNOWN_WORDS = 2_000_000
+#: The vocabulary's tokens end between a letter of A-Z and one of these signs.
+SIGNS = np.frombuffer(b".,;:!?", np.uint8)
+_is_sign, _is_letter = np.zeros(256, bool), np.zeros(256, bool)
+_is_sign[SIGNS] = True
+_is_letter[[*range(65, 91), *range(97, 123)]] = True
+
+#: Tokens that close a word end so.
+WORD_END = "</w>"
+JOINED_WORDS = 500
+_LETTERS = re.compile("[A-Za-zÀ-ÖØ-öø-ÿ]+")
 
 PIECES = ("doc_id long, start long, length long, tokens binary, doc_tokens long, sequence_id long, offset long")
 
@@ -49,6 +60,8 @@ class WordTokens:
         from tokenizers import Tokenizer
 
         self.tokenizer = Tokenizer.from_file(vocabulary)
+        self.closing = np.zeros(self.tokenizer.get_vocab_size(), bool)
+        self.closing[[k for token, k in self.tokenizer.get_vocab().items() if token.endswith(WORD_END)]] = True
         self.forget()
 
     def forget(self) -> None:
@@ -59,19 +72,36 @@ class WordTokens:
 
     def learn(self, hashes: np.ndarray, texts: list[str]) -> None:
         """Tokenise words whose hashes, in ascending order, are not known yet."""
-        found = [e.ids for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
-        sizes = np.array([len(x) for x in found], np.int64)
-        ids = np.fromiter((i for x in found for i in x), np.uint32, int(sizes.sum()))
-        begins = len(self.ids) + np.cumsum(sizes) - sizes
-        self.ids = np.concatenate([self.ids, ids])
+        plain = np.array([_LETTERS.fullmatch(t) is not None for t in texts], bool)
+        order = np.concatenate([np.flatnonzero(plain), np.flatnonzero(~plain)])
+        texts = [texts[k] for k in order]
+        letters, others = texts[:plain.sum()], texts[plain.sum():]
+        # A word of letters is one run of tokens up to one that closes it, so many go through the tokenizer as one text.
+        joined = self._run([" ".join(letters[k:k + JOINED_WORDS]) for k in range(0, len(letters), JOINED_WORDS)])
+        ids = np.concatenate([np.zeros(0, np.uint32), *joined])
+        ends = np.flatnonzero(self.closing[ids]) + 1
+        if len(ends) != len(letters):
+            raise ValueError("the vocabulary does not close every word with a token of its own")
+        apart = self._run(others)
+        sizes = np.empty(len(texts), np.int64)
+        sizes[order] = np.concatenate([np.diff(ends, prepend=0), np.array([len(x) for x in apart], np.int64)])
+        begins = np.empty(len(texts), np.int64)
+        begins[order] = len(self.ids) + np.cumsum(sizes[order]) - sizes[order]
+        self.ids = np.concatenate([self.ids, ids, *apart])
         place = np.searchsorted(self.known, hashes)
         self.known, self.begins, self.sizes = (
             np.insert(*x) for x in ((self.known, place, hashes), (self.begins, place, begins), (self.sizes, place, sizes)))
 
+    def _run(self, texts: list[str]) -> list[np.ndarray]:
+        return [np.array(e.ids, np.uint32) for e in self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)]
+
     def encode(self, texts: pa.Array) -> Iterator[np.ndarray]:
         data, offsets = text_bytes(texts)
         for at, to in blocks(offsets):
-            words = split_words(data[offsets[at]:offsets[to]], offsets[at:to + 1] - offsets[at], lower=False)
+            own = data[offsets[at]:offsets[to]]
+            # So "word," needs no tokens of its own beside those of "word" and ",".
+            cuts = np.flatnonzero(_is_letter[own[:-1]] & _is_sign[own[1:]]) + 1
+            words = split_words(own, offsets[at:to + 1] - offsets[at], lower=False, cuts=cuts)
             unique, first, which = np.unique(words.hashes, return_index=True, return_inverse=True)
             if len(self.known) > KNOWN_WORDS:
                 self.forget()
@@ -88,8 +118,10 @@ class WordTokens:
             total = int(ends[-1]) if len(ends) else 0
             ids = self.ids[np.arange(total) + np.repeat(begins - ends + sizes, sizes)]
             edges = np.concatenate([[0], ends])[words.first]
+            closed = np.insert(ids, edges[1:], END_TOKEN)
+            edges += np.arange(len(edges))
             for b, e in zip(edges[:-1], edges[1:]):
-                yield np.append(ids[b:e], np.uint32(END_TOKEN))
+                yield closed[b:e]
 
 
 @cache

@@ -87,11 +87,13 @@ class Words:
         return np.diff(self.first)
 
 
-def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True) -> Words:
-    """Split texts (bytes, and where each begins) into words; ``lower`` folds A-Z."""
+def split_words(data: np.ndarray, offsets: np.ndarray, lower: bool = True, cuts: np.ndarray | None = None) -> Words:
+    """Split texts (bytes, and where each begins) into words; ``lower`` folds A-Z.  Words also end before the places ``cuts``."""
     inside = ~_is_space[data]
     new = np.zeros(len(data) + 1, bool)
     new[offsets] = True
+    if cuts is not None:
+        new[cuts] = True
     before = np.empty(len(data), bool)
     before[:1] = False
     before[1:] = inside[:-1]
