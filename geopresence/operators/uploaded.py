@@ -77,3 +77,23 @@ def drawn_records(lists: DataFrame, keyed: DataFrame, looked_up: DataFrame) -> D
     return (salted_join(drawn, keyed, BINDING, "file_id").join(present, ["file_id", "code"], "left")
             .select("file_id", _by_mode(MAP_NAMES).alias("map"), "upload_id", "feature_id",
                     F.coalesce("_present", F.lit(False)).alias("present")))
+
+
+def column_matches(code_files: DataFrame, values: DataFrame, records: DataFrame, columns: DataFrame) -> DataFrame:
+    """The CSV column and layer attribute that share the most codes, per list: ``(file_id, code_column, key_column, n_found)``.
+
+    ``values`` has the distinct codes of every column of each list (``file_id, position, code_column, code``), and
+    ``columns`` the attributes of each layer in order.  Ties go to the first column, then to the first attribute.
+    Lists that share no code with their layer have no row."""
+    lists = code_files.select("file_id", "upload_id", "mode")
+    attribute = F.posexplode("columns").alias("_place", "key_column")
+    text = F.nullif(F.trim(F.element_at("attributes", F.col("key_column"))), F.lit(""))
+    # Values are compared as codes of each mode in which lists use the layer.
+    held = (records.select("upload_id", "attributes").join(columns, "upload_id").select("upload_id", "attributes", attribute)
+            .select("upload_id", "_place", "key_column", text.alias("_text")).where(F.col("_text").isNotNull()).distinct()
+            .join(lists.select("upload_id", "mode").distinct(), "upload_id")
+            .select("upload_id", "mode", "_place", "key_column", normalize_code("_text", F.col("mode")).alias("code")).distinct())
+    shared = (values.join(lists, "file_id").join(held, ["upload_id", "mode", "code"])
+              .groupBy("file_id", "position", "code_column", "_place", "key_column").agg(F.count("*").alias("n_found")))
+    best = F.min(F.struct((-F.col("n_found")).alias("less"), "position", "_place", "code_column", "key_column")).alias("best")
+    return shared.groupBy("file_id").agg(best).select("file_id", "best.code_column", "best.key_column", (-F.col("best.less")).alias("n_found"))

@@ -92,3 +92,14 @@ def layer_table_files(layer_files: DataFrame) -> DataFrame:
 def layers_of_plan(plan: DataFrame) -> DataFrame:
     """``upload_id, error, columns`` of each planned layer."""
     return plan.groupBy("upload_id").agg(F.first("error").alias("error"), F.first("columns").alias("columns"))
+
+
+def code_column_suggestions(spark: SparkSession, folder: str) -> DataFrame:
+    """For each readable code list, the column and the attribute of its layer that match best, whatever was chosen."""
+    tables = Tables(spark, folder)
+    files = layer_table_files(tables.layer_files)
+    plan = materialize(plan_layers(files, default_encoding="latin-1"), "layer_plan")
+    records = materialize(decode_layers(files, plan).select("upload_id", "attributes"), "layer_attributes")
+    values = codes_of_values(code_file_values(tables.code_files, every_column=True), tables.code_files)
+    columns = layers_of_plan(plan).where(F.col("error").isNull()).select("upload_id", "columns")
+    return uploaded.column_matches(tables.code_files, values, records, columns)

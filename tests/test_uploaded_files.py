@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from geopresence.plans import uploads
 from geopresence.plans.layers import ingest_zone_layers
 from geopresence.sources import shapefile
+from geopresence.sources.code_csv import Unreadable, csv_lines
 from test_shapefile import SQUARE, _dbf, _polygon, _shp
 
 
@@ -73,6 +74,31 @@ def test_flow_equals_a_plain_reading(spark, request, tmp_path, folder_name):
     assert {m.split("file_id=")[1]: len(list(ET.parse(m).getroot())) for m in maps} == drawn
 
 
+@pytest.mark.parametrize("folder_name", ["sf001", "odd"])
+def test_suggested_columns_equal_a_plain_comparison(spark, request, folder_name):
+    folder = request.getfixturevalue(folder_name)
+    files = defaultdict(dict)
+    for f in spark.read.parquet(os.path.join(folder, "layer_files.parquet")).collect():
+        files[f["upload_id"]][f["name"].rsplit(".")[-1].lower()] = bytes(f["content"])
+    want = set()
+    for f in spark.read.parquet(os.path.join(folder, "code_files.parquet")).collect():
+        layer, pad = plain_layer(files[f["upload_id"]]), 5 if f["mode"] == "postal" else 0
+        try:
+            header, *lines = csv_lines(f["content"])
+        except Unreadable:
+            continue
+        best = (0,)
+        for i, column in enumerate(header):
+            own = {r[i].zfill(pad) for r in lines if i < len(r) and r[i] not in ("", "NA", "N/A", "NULL", "null", "NaN", "nan", "None")}
+            for j, key in enumerate(layer[0] if layer else []):
+                found = own & {v[key].zfill(pad) for _, v in layer[1] if v[key]}
+                best = max(best, (len(found), -i, -j, column, key)) if found else best
+        if best[0]:
+            want.add((f["file_id"], best[3], best[4], best[0]))
+    got = uploads.code_column_suggestions(spark, folder).collect()
+    assert len(got) == len(want) and set(map(tuple, got)) == want
+
+
 def _index(records: list[bytes]) -> bytes:
     at, body = 50, b""
     for r in records:
