@@ -106,9 +106,11 @@ def segment_activity(msgs: DataFrame, max_gap_seconds: int = MAX_GAP_SECONDS) ->
                 "soc_start", "soc_end", "odometer_start", "odometer_end"))
 
 
-def battery_results(clean: DataFrame, periods: DataFrame, vehicles: DataFrame) -> DataFrame:
+def battery_results(clean: DataFrame, periods: DataFrame, vehicles: DataFrame, health: DataFrame) -> DataFrame:
     """Per vehicle: reporting span, state-of-charge and temperature figures,
-    time spent hot, charging sessions and charge gained."""
+    time spent hot, charging sessions and charge gained, mileage and state of health.
+
+    Vehicles known only from messages, or only from battery readings (``health``), have a row too."""
     per_vehicle = clean.groupBy("vin").agg(
         F.count(F.lit(1)).alias("n_messages"),
         F.min("ts").alias("first_ts"), F.max("ts").alias("last_ts"),
@@ -121,12 +123,12 @@ def battery_results(clean: DataFrame, periods: DataFrame, vehicles: DataFrame) -
         F.count(F.lit(1)).alias("n_charge_sessions"),
         F.sum(F.greatest(F.col("soc_end") - F.col("soc_start"), F.lit(0.0))).alias("soc_charged")))
     register = vehicles.select("vin", "brand", "model", "model_year")
-    return (per_vehicle.join(charging, "vin", "left").join(register, "vin", "left")
-            .select("vin", "brand", "model", "model_year", "n_messages", "first_ts", "last_ts",
+    return (per_vehicle.join(charging, "vin", "left").join(health, "vin", "full").join(register, "vin", "left")
+            .select("vin", "brand", "model", "model_year", F.coalesce("n_messages", F.lit(0).cast("bigint")).alias("n_messages"), "first_ts", "last_ts",
                     "mean_soc", "min_soc", F.col("_soc_q")[0].alias("p10_soc"), F.col("_soc_q")[1].alias("p90_soc"),
                     "mean_battery_temp_c", "max_battery_temp_c", "share_hot",
                     F.coalesce("n_charge_sessions", F.lit(0).cast("bigint")).alias("n_charge_sessions"),
-                    F.coalesce("soc_charged", F.lit(0.0)).alias("soc_charged")))
+                    F.coalesce("soc_charged", F.lit(0.0)).alias("soc_charged"), "odometer_km", "measured_kwh", "soh_pct"))
 
 
 def activity_per_day(periods: DataFrame) -> DataFrame:

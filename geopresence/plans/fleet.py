@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..functions.codes import pad_postal
-from ..operators import fleet, spatial, vehicle_data, zones
-from ..session import join_path, new_run_dir
+from ..operators import battery, fleet, spatial, vehicle_data, zones
+from ..session import join_path, materialize, new_run_dir
 from ..sources.state_table import StateTable
 from ..sources.tables import Tables
 
@@ -146,14 +146,22 @@ def vehicle_segmentation(spark: SparkSession, folder: str) -> DataFrame:
 
 
 def battery_results(spark: SparkSession, folder: str) -> DataFrame:
-    """Battery figures per vehicle from cleaned messages and charging periods."""
+    """Battery figures per vehicle from cleaned messages, charging periods and battery readings."""
     t = Tables(spark, folder)
     run = new_run_dir(spark, "battery_results")
     clean_path = join_path(run, "clean")
     clean = vehicle_data.clean_messages(fleet.messages(t.telemetry_raw, fleet.CLEAN_COLUMNS), t.vehicles)
     clean.write.parquet(clean_path)
     clean = spark.read.parquet(clean_path)
-    return vehicle_data.battery_results(clean, vehicle_data.segment_activity(clean), t.vehicles)
+    health = battery.battery_health(t.battery_readings, t.vehicle_batteries)
+    return vehicle_data.battery_results(clean, vehicle_data.segment_activity(clean), t.vehicles, health)
+
+
+def battery_health_vs_model(spark: SparkSession, folder: str) -> DataFrame:
+    """Each vehicle's battery health against its model's at the same mileage."""
+    t = Tables(spark, folder)
+    health = materialize(battery.battery_health(t.battery_readings, t.vehicle_batteries), "battery_health")
+    return battery.health_against_model(health, t.vehicles)
 
 
 def vehicle_activity_daily(spark: SparkSession, folder: str) -> DataFrame:

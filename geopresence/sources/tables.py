@@ -17,6 +17,8 @@ CODE_REQUESTS = "code_requests"
 SELECTION_ACTIONS = "selection_actions"
 VEHICLES = "vehicles"
 TELEMETRY_RAW = "telemetry_raw"
+BATTERY_READINGS = "battery_readings"
+VEHICLE_BATTERIES = "vehicle_batteries"
 LAYER_FILES = "layer_files"
 CODE_FILES = "code_files"
 
@@ -75,3 +77,11 @@ class Tables:
     @property
     def code_files(self) -> DataFrame:
         return self._read(CODE_FILES)
+
+    @property
+    def battery_readings(self) -> DataFrame:
+        return self._read(BATTERY_READINGS)
+
+    @property
+    def vehicle_batteries(self) -> DataFrame:
+        return self._read(VEHICLE_BATTERIES)
