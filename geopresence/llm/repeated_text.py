@@ -18,8 +18,8 @@ far as 200 bytes deep:
   200 bytes and sorted, a bucket for each task.  Neighbours with equal names
   repeat.
 
-A bucket is a share of the names, so its size follows the number of buckets and
-not how often a passage repeats in a text.  Names are 64-bit hashes, and travel
+A bucket is a share of the names; how many there are follows the bytes of all texts, so
+their size stays the same.  All places of one name lie in one bucket, though.  Names are 64-bit hashes, and travel
 packed into arrays together with the positions they belong to.
 
 Null texts are empty.  Rows that repeat a ``doc_id`` are documents of their
@@ -36,7 +36,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from geopresence.llm.partitions import apply_to_both
-from geopresence.llm.store import drop, save, shuffle_partitions
+from geopresence.llm.store import drop, save
 from geopresence.llm.words import blocks, byte_sums, mix, text_bytes
 from geopresence.sources.tables import read_table
 
@@ -48,6 +48,9 @@ COVER_MODULUS = 133
 #: A string this long with a twin makes a repeat of each of the modulus's strings in it.
 LONG_BYTES = REPEAT_BYTES + COVER_MODULUS - 1
 
+#: There is a bucket for so many bytes of text.
+BUCKET_BYTES = 10 << 20
+
 PACKED = "bucket int, keys binary, counts binary, places binary, names binary"
 FOUND = "home int, keys binary, counts binary, places binary"
 
@@ -233,8 +236,8 @@ def remove_repeats(docs: DataFrame, row: str | None = None) -> DataFrame:
     """``doc_id, row, n_removed, n_spans, kept`` of every document: what is left of its bytes.
 
     ``row`` may name a column of the input that tells rows apart; else it is null."""
-    spark = docs.sparkSession
-    buckets = shuffle_partitions(spark)
+    size = docs.agg(F.sum(F.octet_length(F.col("text").cast("string")))).first()[0] or 0
+    buckets = -(-size // BUCKET_BYTES) or 1
     key = F.lit(None).cast("long") if row is None else F.col(row).cast("long")
     docs = docs.select(F.col("doc_id").cast("long"), key.alias("row"), F.coalesce(F.col("text").cast("string"), F.lit("")).alias("text"))
     docs = docs.withColumn("key", F.xxhash64("doc_id", "text"))
@@ -252,8 +255,9 @@ def remove_repeats(docs: DataFrame, row: str | None = None) -> DataFrame:
     long = sort_suffixes("long_repeats", twins, long_starts, LONG_BYTES, long=True)
     still_open = sort_suffixes(
         "open_places", twins.union(long), twin_places, REPEAT_BYTES - COVER_MODULUS + 1, marked=True)
+    drop(twins)
     short = sort_suffixes("repeats", still_open, near_starts, REPEAT_BYTES)
-    drop(twins, still_open)
+    drop(still_open)
     repeats = long.union(short)
     return apply_to_both(
         at_home, repeats, "home", homes, _cut, "doc_id long, row long, n_removed long, n_spans long, kept binary")
