@@ -50,6 +50,7 @@ LONG_BYTES = REPEAT_BYTES + COVER_MODULUS - 1
 
 #: There is a bucket for so many bytes of text.
 BUCKET_BYTES = 10 << 20
+NAME_TURNS = 2
 
 PACKED = "bucket int, keys binary, counts binary, places binary, names binary"
 FOUND = "home int, keys binary, counts binary, places binary"
@@ -186,8 +187,9 @@ def long_starts(found: np.ndarray, size: int) -> np.ndarray:
     return found[found <= size - LONG_BYTES]
 
 
-def _name_suffixes(buckets: int, choose: Callable[[np.ndarray, int], np.ndarray], depth: int, mark: bool = False):
-    """Names of the strings of ``depth`` bytes at the places that ``choose`` takes from what is found so far.
+def _name_suffixes(buckets: int, choose: Callable[[np.ndarray, int], np.ndarray], depth: int, mark: bool = False, turn: int = 0, turns: int = 1):
+    """Names of the strings of ``depth`` bytes at the places that ``choose`` takes from what is found so far, as far
+    as their ``turn`` is on.
 
     With ``mark``, a name's last bit tells whether its place is unsettled."""
     def name(docs: pa.Table, found: pa.Table) -> pa.Table:
@@ -210,7 +212,10 @@ def _name_suffixes(buckets: int, choose: Callable[[np.ndarray, int], np.ndarray]
                 names = names_at(sums, unpower, place + (offsets[at:to] - offsets[at])[owner], depth)
                 if mark:
                     names = names & ~np.uint64(1) | np.concatenate(marks).astype(np.uint64)
-                out.append(deal(((names >> np.uint64(1)) % np.uint64(buckets)).astype(np.int32), keys[at:to], owner, place, names))
+                group = names >> np.uint64(1)
+                now = group // np.uint64(buckets) % np.uint64(turns) == turn
+                group, owner, place, names = group[now], owner[now], place[now], names[now]
+                out.append(deal((group % np.uint64(buckets)).astype(np.int32), keys[at:to], owner, place, names))
         return pa.Table.from_batches(out) if out else pa.table(
             {"bucket": pa.array([], pa.int32()), **{c: pa.array([], pa.binary()) for c in ("keys", "counts", "places", "names")}})
     return name
@@ -247,18 +252,20 @@ def remove_repeats(docs: DataFrame, row: str | None = None) -> DataFrame:
                  .repartitionById(buckets, "bucket").mapInArrow(_sort_buckets(homes), FOUND), "cover_twins")
     texts = at_home.select("home", "key", "text")
 
-    def sort_suffixes(name: str, found: DataFrame, choose: Callable, depth: int, **kind: bool) -> DataFrame:
-        named = apply_to_both(
-            texts, found, "home", homes, _name_suffixes(buckets, choose, depth, kind.get("marked", False)), PACKED)
+    def sort_suffixes(name: str, found: DataFrame, choose: Callable, depth: int, turn: int = 0, turns: int = 1, **kind: bool) -> DataFrame:
+        names = _name_suffixes(buckets, choose, depth, kind.get("marked", False), turn, turns)
+        named = apply_to_both(texts, found, "home", homes, names, PACKED)
         return save(named.repartitionById(buckets, "bucket").mapInArrow(_sort_buckets(homes, **kind), FOUND), name)
 
     long = sort_suffixes("long_repeats", twins, long_starts, LONG_BYTES, long=True)
     still_open = sort_suffixes(
         "open_places", twins.union(long), twin_places, REPEAT_BYTES - COVER_MODULUS + 1, marked=True)
     drop(twins)
-    short = sort_suffixes("repeats", still_open, near_starts, REPEAT_BYTES)
+    # Most places are named here, so names take turns, which halves what lies on disk at once.
+    repeats = long
+    for turn in range(NAME_TURNS):
+        repeats = repeats.union(sort_suffixes("repeats", still_open, near_starts, REPEAT_BYTES, turn, NAME_TURNS))
     drop(still_open)
-    repeats = long.union(short)
     return apply_to_both(
         at_home, repeats, "home", homes, _cut, "doc_id long, row long, n_removed long, n_spans long, kept binary")
 
