@@ -14,9 +14,13 @@ have a Jaccard similarity of 0.75 or more.  The join finds every such link:
   a cell for every shingle instead.
 * Linked sets agree in many cells, so all but one fewer may be left out: each
   set leaves out those it shares with most others.
-* Sets that share a cell are compared with one of them first.  Then only sets that no chain of links has joined so far are compared
-  with each other, so a group of thousands of copies costs little more than
-  its size, and no link that matters to a component is missed.
+* Linked sets a and b share at least 3 (|a| + |b|) / 7 shingles.  So it is
+  counted how many of a set's shingles any other set has, and pairs of which one
+  side has fewer are never made.
+* Sets that share a cell are compared with one of them first, the one with the
+  fewest shingles of its own.  Then only sets that no chain of links has joined
+  so far are compared with each other, so a group of thousands of copies costs
+  little more than its size, and no link that matters to a component is missed.
 
 Cells and sets travel as packed arrays, a row for each task and target
 partition, which keeps the join's shuffle near eight bytes a cell.
@@ -33,6 +37,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
@@ -154,6 +159,33 @@ def sketch(sets: Sets, chosen: np.ndarray, band: np.ndarray) -> tuple[np.ndarray
     return names << np.uint64(6) | band.astype(np.uint64)[owner], chosen[owner]
 
 
+PACKED = "part int, names binary, counts binary, cells binary"
+
+
+def _packed(part: np.ndarray, names: np.ndarray, owner: np.ndarray, cells: np.ndarray) -> pa.RecordBatch:
+    """A row for each target partition: the sets that have cells there, how many each, and the cells."""
+    order = np.lexsort((owner, part))
+    cells, owner, part = cells[order], owner[order], part[order]
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    out = []
+    for b, e in zip(begins, [*begins[1:], len(part)]):
+        own = np.flatnonzero(np.diff(owner[b:e], prepend=-1))
+        n = np.diff(np.append(own, e - b)).astype(np.int32)
+        out.append((int(part[b]), names[owner[b:e][own]].tobytes(), n.tobytes(), cells[b:e].tobytes()))
+    return pa.RecordBatch.from_arrays(
+        [pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+        ["part", "names", "counts", "cells"])
+
+
+def _unpacked(batches: Iterator[pa.RecordBatch]) -> tuple[np.ndarray, np.ndarray]:
+    """The names of the sets and the cells of all packed rows."""
+    names, counts, cells = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [np.zeros(0, np.uint64)]
+    for batch in batches:
+        for kind, to, column in ((np.int64, names, "names"), (np.int32, counts, "counts"), (np.uint64, cells, "cells")):
+            to += [np.frombuffer(x.as_buffer(), kind) for x in batch.column(column)]
+    return np.repeat(np.concatenate(names), np.concatenate(counts)), np.concatenate(cells)
+
+
 def _deal_cells(parts: int):
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -166,31 +198,13 @@ def _deal_cells(parts: int):
                 low, high = bands(sets.sizes()[once])
                 cells, owner = map(np.concatenate, zip(sketch(sets, once, low), *(
                     [sketch(sets, once[high != low], high[high != low])] if (high != low).any() else [])))
-                part = ((cells >> np.uint64(6)) % np.uint64(parts)).astype(np.int32)
-                order = np.lexsort((owner, part))
-                cells, owner, part = cells[order], owner[order], part[order]
-                begins = np.flatnonzero(np.diff(part, prepend=-1))
-                out = []
-                for b, e in zip(begins, [*begins[1:], len(part)]):
-                    own = np.flatnonzero(np.diff(owner[b:e], prepend=-1))
-                    n = np.diff(np.append(own, e - b)).astype(np.int32)
-                    out.append((int(part[b]), names[owner[b:e][own]].tobytes(), n.tobytes(), cells[b:e].tobytes()))
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(x, t) for x, t in zip(zip(*out), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
-                    ["part", "names", "counts", "cells"])
+                yield _packed(((cells >> np.uint64(6)) % np.uint64(parts)).astype(np.int32), names, owner, cells)
     return deal
 
 
 def _equal_cells(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Groups of sets that agree in a cell; a group that meets in many cells comes out once."""
-    names, counts, cells = [], [], []
-    for batch in batches:
-        for kind, to, column in ((np.int64, names, "names"), (np.int32, counts, "counts"), (np.uint64, cells, "cells")):
-            to += [np.frombuffer(x, kind) for x in batch.column(column).to_pylist()]
-    if not cells:
-        return
-    owner, cell = np.repeat(np.concatenate(names), np.concatenate(counts)), np.concatenate(cells)
-    del names, counts, cells
+    owner, cell = _unpacked(batches)
     order = np.argsort(cell, kind="stable")
     cell, owner = cell[order], owner[order]
     same = np.zeros(len(cell) + 1, bool)
@@ -225,6 +239,63 @@ def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield pa.RecordBatch.from_arrays([batch.column("set_id"), pa.array(packed, pa.binary())], ["set_id", "members"])
 
 
+def _deal_members(parts: int):
+    """Shingles on their way to be counted.  Of those that several sets of a block have, one goes, under the name 0; how many
+    such shingles each set has goes as a count without shingles."""
+    def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            packed = batch.column("members")
+            for at, to in blocks(np.concatenate([[0], np.cumsum(pc.binary_length(packed).to_numpy(zero_copy_only=False))])):
+                own = [np.frombuffer(x.as_buffer(), np.uint64) for x in packed[at:to]]
+                names = np.append(batch.column("set_id")[at:to].to_numpy(zero_copy_only=False), 0)
+                owner, members = np.repeat(np.arange(to - at), [len(x) for x in own]), np.concatenate(own)
+                order = np.argsort(members, kind="stable")
+                owner, members = owner[order], members[order]
+                again = np.append(members[1:] == members[:-1], False)
+                shared = again | np.append(False, again[:-1])
+                known = np.bincount(owner[shared], minlength=to - at).astype(np.int32)
+                owner[shared] = to - at
+                owner, members = owner[~again], members[~again]
+                yield _packed((mix(members, 12) % np.uint64(parts)).astype(np.int32), names, owner, members)
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array([int(names[0] % parts)], pa.int32()), *(pa.array([x], pa.binary()) for x in (
+                        names[:-1].tobytes(), known.tobytes(), b""))], ["part", "names", "counts", "cells"])
+    return deal
+
+
+def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """How many shingles each set shares with others, in parts to be added up."""
+    def counted(names, counts):
+        own = names != 0
+        return pa.RecordBatch.from_arrays([pa.array(names[own], pa.int64()), pa.array(counts[own], pa.int64())], ["set_id", "shared"])
+    dealt = []
+    for batch in batches:
+        empty = pc.equal(pc.binary_length(batch.column("cells")), 0)
+        for row in batch.filter(empty).to_pylist():
+            yield counted(np.frombuffer(row["names"], np.int64), np.frombuffer(row["counts"], np.int32))
+        dealt.append(batch.filter(pc.invert(empty)))
+    owner, members = _unpacked(dealt)
+    order = np.argsort(members, kind="stable")
+    owner, members = owner[order], members[order]
+    same = np.zeros(len(members) + 1, bool)
+    same[1:-1] = members[1:] == members[:-1]
+    yield counted(*np.unique(owner[same[1:] | same[:-1]], return_counts=True))
+
+
+def shared_shingles(sets: DataFrame) -> DataFrame:
+    """``set_id, n, shared``: each set's size, and how many of its shingles any other set has."""
+    parts = shuffle_partitions(sets.sparkSession)
+    shared = (sets.mapInArrow(_deal_members(parts), PACKED).repartitionById(parts, "part")
+              .mapInArrow(_count_shared, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared")))
+    return sets.select("set_id", (F.octet_length("members") / 8).cast("long").alias("n")).join(shared, "set_id")
+
+
+def keep_hopeful(met: DataFrame) -> DataFrame:
+    """``met`` without the sets that share too little to link with even the smallest set of their run."""
+    least = met.groupBy("run_id").agg(F.min("n").alias("least"), F.count("*").alias("sets"))
+    return met.join(least, "run_id").where("sets > 1 and 7 * shared >= 3 * (n + least)").drop("least", "sets")
+
+
 def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Exact check: 100 * intersection >= 75 * union."""
     for batch in batches:
@@ -282,42 +353,45 @@ def keep_rare_runs(runs: DataFrame, sizes: DataFrame) -> DataFrame:
 def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links that join all sets that sets linking with each other can join, and the components they make.
 
-    ``met`` has the runs (sets that share a cell).  Each round compares one set
-    of every run with all others there, as long as that closes a tenth of what is
-    open; as runs draw their sets in one order, few sets take that part.  At last all
-    sets that share a run but no component are compared."""
-    links, components, turn, before, narrowing = None, None, 0, None, True
+    ``met`` has the runs (sets that share a cell) with each set's ``n`` and ``shared``.  Each round compares one set of
+    every run with all others there, after which that set leaves the run, as long as that closes a tenth of what is
+    open.  It is the set that shares most of its shingles: near copies mostly link with the one that was changed least,
+    and as all runs choose alike, few sets take that part.  At last all sets that share a run but no component are
+    compared."""
+    links, components, before, last = None, None, None, None
+    may_link = F.expr("7 * least(shared_a, shared_b) >= 3 * (n_a + n_b)")
+    side = lambda rows, s: rows.select("run_id", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "component", "n", "shared")))
     while True:
-        placed = met if components is None else met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
-        placed = placed.select("run_id", "set_id", (F.lit(None) if components is None else F.col("component")).cast("long").alias("component"))
-        placed = placed.withColumn("component", F.coalesce("component", "set_id"))
+        placed = (met.withColumn("component", F.col("set_id")) if components is None else
+                  met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
+                  .withColumn("component", F.coalesce("component", "set_id")))
         split = placed.groupBy("run_id").agg(
             F.min("component").alias("low"), F.max("component").alias("high"),
-            F.min_by("set_id", F.xxhash64("set_id", F.lit(turn))).alias("a")).where("low <> high")
-        several = save(placed.join(split.select("run_id", "a"), "run_id"), "open_runs")
+            F.max_by("set_id", F.struct(F.col("shared") / F.col("n"), "set_id")).alias("first")).where("low <> high")
+        several = save(placed.join(split.select("run_id", "first"), "run_id"), "open_runs")
+        if last is not None:
+            drop(last)
         still = several.count()
         if not still and links is not None:
+            drop(several)
             return links, components
         narrowing = before is None or 10 * still <= 9 * before
         before = still
-        if narrowing:
-            own = several.where("a = set_id").select("run_id", F.col("component").alias("own"))
-            pairs = several.join(own, "run_id").where("own <> component").select("a", F.col("set_id").alias("b"))
-        else:
-            one, other = (several.select("run_id", F.col("set_id").alias(s), F.col("component").alias(f"component_{s}"))
-                          for s in "ab")
-            pairs = one.join(other, "run_id").where("component_a < component_b").select("a", "b")
-        found = check_in_turns(pairs.distinct(), sets)
+        one = several.where("set_id = first") if narrowing else several
+        apart = "component_a <> component_b" if narrowing else "component_a < component_b"
+        pairs = side(one, "a").join(side(several, "b"), "run_id").where(apart).where(may_link)
+        found = check_in_turns(pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
+                               .distinct(), sets)
         if links is None:
             links, components = found, connected_components(found)
         elif not found.isEmpty():
             all_links = save(links.union(found), "links")
             drop(links, components)
             links, components = all_links, connected_components(all_links)
-        drop(several)
         if not narrowing:
+            drop(several)
             return links, components
-        turn += 1
+        last, met = several, several.where("set_id <> first").drop("first", "component")
 
 
 def link_documents(docs: DataFrame, row: str | None = None) -> DataFrame:
@@ -330,7 +404,7 @@ def link_documents(docs: DataFrame, row: str | None = None) -> DataFrame:
     sizes = save(docs.mapInArrow(_summarise, "doc_id long, row long, n_shingles long, set_id long, low long, low_agree long, "
                                              "high long, high_agree long"), "set_sizes")
     runs = save(
-        docs.select("text").mapInArrow(_deal_cells(parts), "part int, names binary, counts binary, cells binary")
+        docs.select("text").mapInArrow(_deal_cells(parts), PACKED)
         .repartitionById(parts, "part").mapInArrow(_equal_cells, "run_id long, band long, cells long, members array<long>")
         .groupBy("run_id", "band").agg(F.sum("cells").alias("cells"), F.first("members").alias("members")), "equal_cells")
     met = save(keep_rare_runs(runs, sizes), "met")
@@ -340,7 +414,8 @@ def link_documents(docs: DataFrame, row: str | None = None) -> DataFrame:
         docs.join(chosen, "row").select("set_id", "text")
         .mapInArrow(_keep_sets, "set_id long, members binary").dropDuplicates(["set_id"]), "sets")
 
-    links, joined = link_runs(met, sets)
+    hopeful = save(keep_hopeful(met.join(shared_shingles(sets), "set_id")), "hopeful")
+    links, joined = link_runs(hopeful, sets)
 
     # Name each component by its smallest document; null ids come last.
     document = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", "row")
@@ -350,7 +425,7 @@ def link_documents(docs: DataFrame, row: str | None = None) -> DataFrame:
     named = classes.groupBy("component").agg(F.min("least").alias("first"))
     labels = save(classes.join(named, "component").select(
         "set_id", F.col("first.doc_id").alias("component_id"), F.col("first.row").alias("first_row")), "labels")
-    drop(runs, met, sets, links, joined)
+    drop(runs, met, hopeful, sets, links, joined)
     return sizes.join(labels, "set_id", "left").select(
         "doc_id", "row", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id"),
         F.coalesce("first_row", "row").alias("first_row"))

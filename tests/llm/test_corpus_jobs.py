@@ -107,6 +107,32 @@ def test_near_copies_link_whatever_their_ids(spark):
     assert len({r["first_row"] for r in found}) == 1 + len(others)
 
 
+def test_a_group_of_near_and_too_distant_copies(spark):
+    # Made-up copies of one text with up to 14 words changed: some link with most others, some with none.
+    draw = random.Random(8)
+    base = [f"w{k}" for k in range(150)]
+    texts = []
+    for k in range(240):
+        copy = list(base)
+        for _ in range(k % 15):
+            copy[draw.randrange(150)] = f"x{draw.randrange(40)}"
+        texts.append(" ".join(copy))
+    sets = [{tuple(w[i:i + 5]) for i in range(146)} for w in map(str.split, texts)]
+    group = list(range(240))
+    for a, b in [(a, b) for a in range(240) for b in range(a) if 100 * len(sets[a] & sets[b]) >= 75 * len(sets[a] | sets[b])]:
+        low, high = sorted((group[a], group[b]))
+        group = [low if g == high else g for g in group]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string").repartition(3)
+    found = {r["doc_id"]: r["component_id"] for r in near_duplicates.link_documents(docs).collect()}
+    assert found == dict(enumerate(group)) and 2 < len(set(group)) < 200
+
+    held = Counter(x for s in {frozenset(s) for s in sets} for x in s)
+    packed = docs.withColumn("set_id", F.col("doc_id") + 1).mapInArrow(near_duplicates._keep_sets, "set_id long, members binary")
+    shared = near_duplicates.shared_shingles(packed.dropDuplicates(["members"])).collect()
+    assert sorted((r["n"], r["shared"]) for r in shared) == sorted(
+        (len(s), sum(held[x] > 1 for x in s)) for s in {frozenset(s) for s in sets})
+
+
 def test_repeats_match_brute_force(docs, texts, none):
     raw = {k: (t or "").encode() for k, t in texts.items()}
     seen = Counter(b[i:i + 200] for b in raw.values() for i in range(len(b) - 199))
