@@ -15,8 +15,9 @@ have a Jaccard similarity of 0.75 or more.  The join finds every such link:
 * Linked sets agree in many cells, so all but one fewer may be left out: each
   set leaves out those it shares with most others.
 * Linked sets a and b share at least 3 (|a| + |b|) / 7 shingles.  So it is
-  counted how many of a set's shingles any other set has, and pairs of which one
-  side has fewer are never made.
+  counted how many of a set's shingles any other set has, segment by segment (by
+  their hashes).  Two sets share at most the smaller count of every segment, and
+  pairs for which these add up to less are never made.
 * Sets that share a cell are compared with one of them first, the one with the
   fewest shingles of its own.  Then only sets that no chain of links has joined
   so far are compared with each other, so a group of thousands of copies costs
@@ -50,6 +51,8 @@ from geopresence.sources.tables import read_table
 SHINGLE_WORDS = 5
 #: Bands below the first have so many cells (as a power of two) that no two shingles share one.
 LEAST_BAND, OWN_CELLS = 6, 60
+#: Groups of shingles in which two sets' counts are compared.
+SEGMENTS = 32
 #: Pairs of sets that are checked in one job.
 PAIRS_AT_ONCE = 400_000
 
@@ -241,7 +244,7 @@ def _keep_sets(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
 
 def _deal_members(parts: int):
     """Shingles on their way to be counted.  Of those that several sets of a block have, one goes, under the name 0; how many
-    such shingles each set has goes as a count without shingles."""
+    such shingles each set has goes as counts without shingles."""
     def deal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             packed = batch.column("members")
@@ -251,42 +254,77 @@ def _deal_members(parts: int):
                 owner, members = np.repeat(np.arange(to - at), [len(x) for x in own]), np.concatenate(own)
                 order = np.argsort(members, kind="stable")
                 owner, members = owner[order], members[order]
+                part = (mix(members, 12) % np.uint64(parts)).astype(np.int32)
                 again = np.append(members[1:] == members[:-1], False)
                 shared = again | np.append(False, again[:-1])
-                known = np.bincount(owner[shared], minlength=to - at).astype(np.int32)
+                yield from _counted(part[shared], names[owner[shared]])
                 owner[shared] = to - at
-                owner, members = owner[~again], members[~again]
-                yield _packed((mix(members, 12) % np.uint64(parts)).astype(np.int32), names, owner, members)
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array([int(names[0] % parts)], pa.int32()), *(pa.array([x], pa.binary()) for x in (
-                        names[:-1].tobytes(), known.tobytes(), b""))], ["part", "names", "counts", "cells"])
+                yield _packed(part[~again], names, owner[~again], members[~again])
     return deal
 
 
-def _count_shared(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    """How many shingles each set shares with others, in parts to be added up."""
-    def counted(names, counts):
-        own = names != 0
-        return pa.RecordBatch.from_arrays([pa.array(names[own], pa.int64()), pa.array(counts[own], pa.int64())], ["set_id", "shared"])
-    dealt = []
-    for batch in batches:
-        empty = pc.equal(pc.binary_length(batch.column("cells")), 0)
-        for row in batch.filter(empty).to_pylist():
-            yield counted(np.frombuffer(row["names"], np.int64), np.frombuffer(row["counts"], np.int32))
-        dealt.append(batch.filter(pc.invert(empty)))
-    owner, members = _unpacked(dealt)
-    order = np.argsort(members, kind="stable")
-    owner, members = owner[order], members[order]
-    same = np.zeros(len(members) + 1, bool)
-    same[1:-1] = members[1:] == members[:-1]
-    yield counted(*np.unique(owner[same[1:] | same[:-1]], return_counts=True))
+def _counted(part: np.ndarray, names: np.ndarray) -> Iterator[pa.RecordBatch]:
+    """A row for each partition: the names found with it and how often."""
+    order = np.lexsort((names, part))
+    part, names = part[order], names[order]
+    new = np.flatnonzero((np.diff(part, prepend=-1) != 0) | np.append(True, names[1:] != names[:-1])[:len(names)])
+    counts, part, names = np.diff(np.append(new, len(names))).astype(np.int32), part[new], names[new]
+    begins = np.flatnonzero(np.diff(part, prepend=-1))
+    rows = [(int(part[b]), names[b:e].tobytes(), counts[b:e].tobytes(), b"") for b, e in zip(begins, [*begins[1:], len(part)])]
+    if rows:
+        yield pa.RecordBatch.from_arrays(
+            [pa.array(x, t) for x, t in zip(zip(*rows), (pa.int32(), pa.binary(), pa.binary(), pa.binary()))],
+            ["part", "names", "counts", "cells"])
+
+
+def _count_shared(parts: int):
+    """For each partition of sets, how many shingles of this partition's segment they share with others."""
+    def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        names, counts, dealt, segment = [np.zeros(0, np.int64)], [np.zeros(0, np.int32)], [], 0
+        for batch in batches:
+            segment = batch.column("part")[0].as_py() % SEGMENTS if len(batch) else segment
+            known = pc.equal(pc.binary_length(batch.column("cells")), 0)
+            for row in batch.filter(known).to_pylist():
+                names.append(np.frombuffer(row["names"], np.int64))
+                counts.append(np.frombuffer(row["counts"], np.int32))
+            dealt.append(batch.filter(pc.invert(known)))
+        owner, members = _unpacked(dealt)
+        order = np.argsort(members, kind="stable")
+        owner, members = owner[order], members[order]
+        same = np.zeros(len(members) + 1, bool)
+        same[1:-1] = members[1:] == members[:-1]
+        found = owner[(same[1:] | same[:-1])[:len(owner)] & (owner != 0)]
+        names, place = np.unique(np.concatenate([*names, found]), return_inverse=True)
+        counts = np.bincount(place, np.concatenate([*counts, np.ones(len(found), np.int32)]), len(names)).astype(np.int32)
+        home = mix(names.astype(np.uint64), 13) % np.uint64(parts)
+        for k in np.unique(home):
+            own = home == k
+            yield pa.RecordBatch.from_arrays(
+                [pa.array([int(k)], pa.int32()), pa.array([segment], pa.int32()),
+                 *(pa.array([x[own].tobytes()], pa.binary()) for x in (names, counts))], ["part", "segment", "names", "counts"])
+    return count
+
+
+def _add_up(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    rows = [(r["segment"], np.frombuffer(r["names"], np.int64), np.frombuffer(r["counts"], np.int32)) for b in batches for r in b.to_pylist()]
+    if not rows:
+        return
+    names = np.unique(np.concatenate([own for _, own, _ in rows]))
+    shared = np.zeros((len(names), SEGMENTS), np.int32)
+    for segment, own, counts in rows:
+        shared[np.searchsorted(names, own), segment] += counts
+    yield pa.RecordBatch.from_arrays(
+        [pa.array(names), pa.array(shared.sum(axis=1, dtype=np.int64)), pa.array(list(shared), pa.list_(pa.int32()))],
+        ["set_id", "shared", "segments"])
 
 
 def shared_shingles(sets: DataFrame) -> DataFrame:
-    """``set_id, n, shared``: each set's size, and how many of its shingles any other set has."""
+    """``set_id, n, shared, segments``: each set's size, and how many of its shingles any other set has, in all and by segment.
+    Sets that share nothing are left out."""
     parts = shuffle_partitions(sets.sparkSession)
     shared = (sets.mapInArrow(_deal_members(parts), PACKED).repartitionById(parts, "part")
-              .mapInArrow(_count_shared, "set_id long, shared long").groupBy("set_id").agg(F.sum("shared").alias("shared")))
+              .mapInArrow(_count_shared(parts), "part int, segment int, names binary, counts binary").repartitionById(parts, "part")
+              .mapInArrow(_add_up, "set_id long, shared long, segments array<int>"))
     return sets.select("set_id", (F.octet_length("members") / 8).cast("long").alias("n")).join(shared, "set_id")
 
 
@@ -353,14 +391,15 @@ def keep_rare_runs(runs: DataFrame, sizes: DataFrame) -> DataFrame:
 def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Links that join all sets that sets linking with each other can join, and the components they make.
 
-    ``met`` has the runs (sets that share a cell) with each set's ``n`` and ``shared``.  Each round compares one set of
+    ``met`` has the runs (sets that share a cell) with what ``shared_shingles`` counts.  Each round compares one set of
     every run with all others there, after which that set leaves the run, as long as that closes a tenth of what is
     open.  It is the set that shares most of its shingles: near copies mostly link with the one that was changed least,
     and as all runs choose alike, few sets take that part.  At last all sets that share a run but no component are
     compared."""
     links, components, before, last = None, None, None, None
-    may_link = F.expr("7 * least(shared_a, shared_b) >= 3 * (n_a + n_b)")
-    side = lambda rows, s: rows.select("run_id", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "component", "n", "shared")))
+    may_link = F.expr("7 * least(shared_a, shared_b) >= 3 * (n_a + n_b) and 7 * aggregate("
+                      "zip_with(segments_a, segments_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x) >= 3 * (n_a + n_b)")
+    side = lambda rows, s: rows.select("run_id", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "component", "n", "shared", "segments")))
     while True:
         placed = (met.withColumn("component", F.col("set_id")) if components is None else
                   met.join(components.withColumnRenamed("node", "set_id"), "set_id", "left")
