@@ -9,8 +9,6 @@ continuously on a Kafka source with a processing-time trigger.
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 
 from ..session import join_path, new_run_dir
@@ -19,7 +17,11 @@ from ..streaming import telemetry as st
 
 
 def _source(spark: SparkSession, folder: str) -> DataFrame:
-    return st.file_source(spark, folder, file_glob=os.path.basename(table_path(folder, TELEMETRY_RAW)))
+    """The record table as a stream, whether it is one file or a folder of part files.
+
+    A plain stream path must be a folder; a pattern, here one that fits this name only, may also be a file."""
+    path = table_path(folder, TELEMETRY_RAW)
+    return st.file_source(spark, f"{path[:-1]}[{path[-1]}]")
 
 
 def telemetry_stream_buffer(spark: SparkSession, folder: str) -> DataFrame:
