@@ -11,6 +11,7 @@ from collections import Counter, defaultdict
 import numpy as np
 import pytest
 import xxhash
+from pyspark.sql import functions as F
 
 from geopresence.llm import cells, fingerprints, hard_negatives, spelling
 
@@ -206,3 +207,12 @@ def test_bounds_keep_every_row_that_reaches_its_threshold():
         kept = hard_negatives.rows_reaching(stored, asked, least)
         assert set(np.flatnonzero((scores >= least[:, None]).any(axis=0))) <= set(kept)
     assert len(hard_negatives.rows_reaching(stored, asked, least * 3)) < 200
+
+
+def test_negatives_sample_sends_few_rows_to_the_sort(spark):
+    rows = spark.range(0, 200_000, 1, 50).withColumnRenamed("id", "row")
+    found = hard_negatives.sample_rows(rows, 200_000)
+    want = rows.orderBy(F.xxhash64("row"), "row").limit(hard_negatives.SAMPLE_ROWS)
+    assert [r[0] for r in found.collect()] == [r[0] for r in want.collect()]
+    # Made-up small table: all of it is the sample.
+    assert hard_negatives.sample_rows(rows.limit(10), 10).count() == 10
