@@ -201,3 +201,26 @@ def test_rerun_batch_replaces_its_whole_folder(spark):
         spark.conf.set("spark.sql.sources.partitionOverwriteMode", before)
     vins = glob.glob(os.path.join(buffer_path, "batch_id=7", "vin=*"))
     assert len(vins) == 1
+
+
+def test_vehicle_names_survive_the_folders(spark):
+    # Made-up vehicle names with signs that folder names or addresses escape.
+    vins = ["a b+c", "50%", "x/y=z", "é?#", "%2F"]
+    rows = [(0, i, "k", _msg(vin, i, "2024-03-05T10:00:00Z"), _at("2024-03-05 10:00:01")) for i, vin in enumerate(vins)]
+    run = new_run_dir(spark, "names")
+    buffer_path, archive_path = join_path(run, "buffer"), join_path(run, "archive")
+    jobs.stage_raw(spark, _raw(spark, rows), buffer_path)
+    assert {r["vin"] for r in jobs.backfill(spark, buffer_path, archive_path).collect()} == set(vins)
+    assert {r["vin"] for r in ops.read_archive(spark, archive_path).collect()} == set(vins)
+    report = jobs.purge_buffer(spark, buffer_path, archive_path, delete=True).collect()
+    assert len(report) == len(vins) and all(r["purgeable"] for r in report)
+    assert not glob.glob(os.path.join(buffer_path, "batch_id=*", "vin=*", "event_date=*", "*.json"))
+
+
+def test_archive_of_many_folders_is_read_in_few_tasks(spark):
+    # Made-up records of 300 vehicles.
+    rows = [(0, i, "k", _msg(f"V{i}", i, "2024-03-05T10:00:00Z"), _at("2024-03-05 10:00:01")) for i in range(300)]
+    run = new_run_dir(spark, "many")
+    jobs.stage_raw(spark, _raw(spark, rows), join_path(run, "buffer"))
+    staged = ops.read_buffer(spark, join_path(run, "buffer"))
+    assert staged.count() == 300 and staged.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
