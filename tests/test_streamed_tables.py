@@ -8,7 +8,7 @@ from geopresence.plans import streams
 from geopresence.sources.tables import Tables
 from sparkfixtures import assert_same_rows
 
-JOBS = [streams.streaming_hourly_message_counts, streams.streaming_vehicle_latest_state]
+JOBS = [streams.streaming_hourly_message_counts, streams.streaming_vehicle_latest_state, streams.telemetry_stream_buffer]
 
 
 @pytest.mark.parametrize("job", JOBS)
