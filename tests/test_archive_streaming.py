@@ -224,3 +224,14 @@ def test_archive_of_many_folders_is_read_in_few_tasks(spark):
     jobs.stage_raw(spark, _raw(spark, rows), join_path(run, "buffer"))
     staged = ops.read_buffer(spark, join_path(run, "buffer"))
     assert staged.count() == 300 and staged.rdd.getNumPartitions() <= int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def test_one_day_of_the_buffer_is_read_from_its_folders_only(spark):
+    # Made-up records of one vehicle on three days.
+    rows = [(0, i, "k", _msg("V", i, f"2024-03-0{i}T10:00:00Z"), _at("2024-03-05 10:00:01")) for i in (4, 5, 6)]
+    buffer_path = join_path(new_run_dir(spark, "one-day"), "buffer")
+    jobs.stage_raw(spark, _raw(spark, rows), buffer_path)
+    day = ops.read_buffer(spark, buffer_path, "2024-03-05")
+    assert [r["message_id"] for r in day.collect()] == [5]
+    assert len(day.inputFiles()) == 1
+    assert ops.read_buffer(spark, buffer_path, "2024-03-07").count() == 0
