@@ -188,7 +188,6 @@ def test_hard_negatives_equal_brute_force(spark, request, monkeypatch, folder_na
 
 
 def test_hard_negatives_with_ties_negative_scores_and_no_rows(spark):
-    from pyspark.sql import functions as F
     rnd = random.Random(9)
     rows = [(i, [rnd.choice([-0.5, 0.25, 0.5]) for _ in range(4)], rnd.randrange(3)) for i in range(250)]
     rows += [(900, [float("nan")] * 4, 1), (1000, None, 1), (1100, [0.5] * 4, None), (1200, [-9.0] * 4, 7), (1300, [9.0] * 4, 7)]
