@@ -235,3 +235,21 @@ def test_one_day_of_the_buffer_is_read_from_its_folders_only(spark):
     assert [r["message_id"] for r in day.collect()] == [5]
     assert len(day.inputFiles()) == 1
     assert ops.read_buffer(spark, buffer_path, "2024-03-07").count() == 0
+
+
+def test_buffer_files_are_listed_and_read_by_tasks(spark):
+    """The driver holds no list of the buffer's files, and rows and file names are those that Spark's reader gives."""
+    buffer_path = join_path(new_run_dir(spark, "listed_by_tasks"), "buffer")
+    # Vehicle names made up for the test, with signs that folders or addresses escape.
+    vins = ["V1", "a b", "50%", "x+y", "é/ü", "q?#[1]"]
+    rows = spark.createDataFrame([(v, i) for v in vins for i in range(3)], "vin string, message_id bigint").selectExpr(
+        "vin", "message_id", "timestamp'2024-03-05 10:00:00.000001Z' ts", "'{\"a\": \"é\\u2028\"}' payload",
+        "timestamp'2024-03-05 11:00:00Z' kafka_ts", "0 kafka_partition", "message_id kafka_offset", "date'2024-03-05' event_date")
+    ops.write_buffer(rows, buffer_path, 7, max_records=2)
+    staged = ops.read_buffer(spark, buffer_path)
+    assert staged.inputFiles() == []
+    assert_same_rows(staged.select(*rows.columns), [tuple(r) for r in rows.collect()])
+    assert {r[0] for r in staged.select("batch_id").collect()} == {7}
+    by_spark = (spark.read.schema("message_id bigint").option("recursiveFileLookup", True).json(buffer_path)
+                .selectExpr("_metadata.file_path", "message_id"))
+    assert_same_rows(staged.select("file", "message_id"), [tuple(r) for r in by_spark.collect()])
