@@ -22,6 +22,10 @@ have a Jaccard similarity of 0.75 or more.  The join finds every such link:
   fewest shingles of its own.  Then only sets that no chain of links has joined
   so far are compared with each other, so a group of thousands of copies costs
   little more than its size, and no link that matters to a component is missed.
+* Those last sets meet in their rarest shingles.  Linked sets share so many that
+  the first one they share, from the rarest on, comes early in both.  Texts of one
+  mould that are too different to link share only its common passages, which come
+  late, so hardly any of their pairs are made.
 
 Cells and sets travel as packed arrays, a row for each task and target
 partition, which keeps the join's shuffle near eight bytes a cell.
@@ -348,6 +352,38 @@ def _linked(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield batch.select(["a", "b"]).filter(pa.array(ok, pa.bool_()))
 
 
+def _one_by_one(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    """A row for each shingle of each set."""
+    for batch in batches:
+        packed = batch.column("members")
+        for at, to in blocks(np.concatenate([[0], np.cumsum(pc.binary_length(packed).to_numpy(zero_copy_only=False))])):
+            own = [np.frombuffer(x.as_buffer(), np.int64) for x in packed[at:to]]
+            sizes = np.array([len(x) for x in own])
+            whose = pa.array(np.repeat(np.arange(at, to), sizes))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("set_id").take(whose), batch.column("component").take(whose),
+                 pa.array(np.repeat(sizes, sizes), pa.int64()), pa.array(np.concatenate(own))],
+                ["set_id", "component", "n", "shingle"])
+
+
+def pairs_by_rare_shingles(shingled: DataFrame) -> DataFrame:
+    """Pairs ``a, b`` of sets of different components, with every pair that links among them.
+
+    ``shingled`` has a row ``set_id, component, n, shingle`` for each shingle of a set of ``n``.  Shingles are put in one
+    order for all sets, those of the fewest components first.  Two sets share nothing before the first shingle that
+    they share, so what is left from there on in each must hold all that linked sets share.  Most sets with a
+    shingle often are of one component; they need no pairs among themselves."""
+    spread = (shingled.groupBy("shingle", "component").agg(F.count("*").alias("sets"))
+              .groupBy("shingle").agg(F.count("*").alias("components"), F.max_by("component", F.struct("sets", "component")).alias("main")))
+    rarest_first = Window.partitionBy("set_id").orderBy("components", "shingle")
+    early = (shingled.join(spread, "shingle").withColumn("rest", F.col("n") + 1 - F.row_number().over(rarest_first))
+             .where("components > 1 and 4 * rest >= 3 * n"))
+    side = lambda rows, s: rows.select("shingle", *(F.col(c).alias(f"{c}_{s}") for c in ("set_id", "component", "n", "rest")))
+    return (side(early.where("component <> main"), "a").join(side(early, "b"), "shingle")
+            .where("component_a <> component_b and 7 * least(rest_a, rest_b) >= 3 * (n_a + n_b)")
+            .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+
+
 def check_links(pairs: DataFrame, sets: DataFrame) -> DataFrame:
     """The pairs ``a, b`` of set names whose sets are similar enough."""
     left = sets.select(F.col("set_id").alias("a"), F.col("members").alias("set_a"))
@@ -394,8 +430,8 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
     ``met`` has the runs (sets that share a cell) with what ``shared_shingles`` counts.  Each round compares one set of
     every run with all others there, after which that set leaves the run, as long as that closes a tenth of what is
     open.  It is the set that shares most of its shingles: near copies mostly link with the one that was changed least,
-    and as all runs choose alike, few sets take that part.  At last all sets that share a run but no component are
-    compared."""
+    and as all runs choose alike, few sets take that part.  At last the sets that are still open are compared with those
+    of other components that share their rare shingles."""
     links, components, before, last = None, None, None, None
     may_link = F.expr("7 * least(shared_a, shared_b) >= 3 * (n_a + n_b) and 7 * aggregate("
                       "zip_with(segments_a, segments_b, (x, y) -> least(x, y)), 0, (s, x) -> s + x) >= 3 * (n_a + n_b)")
@@ -416,11 +452,15 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             return links, components
         narrowing = before is None or 10 * still <= 9 * before
         before = still
-        one = several.where("set_id = first") if narrowing else several
-        apart = "component_a <> component_b" if narrowing else "component_a < component_b"
-        pairs = side(one, "a").join(side(several, "b"), "run_id").where(apart).where(may_link)
-        found = check_in_turns(pairs.select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b"))
-                               .distinct(), sets)
+        if narrowing:
+            pairs = (side(several.where("set_id = first"), "a").join(side(several, "b"), "run_id")
+                     .where("component_a <> component_b").where(may_link)
+                     .select(F.least("set_id_a", "set_id_b").alias("a"), F.greatest("set_id_a", "set_id_b").alias("b")).distinct())
+        else:
+            shingled = save(several.select("set_id", "component").distinct().join(sets, "set_id")
+                            .mapInArrow(_one_by_one, "set_id long, component long, n long, shingle long"), "open_shingles")
+            pairs = pairs_by_rare_shingles(shingled)
+        found = check_in_turns(pairs, sets)
         if links is None:
             links, components = found, connected_components(found)
         elif not found.isEmpty():
@@ -428,7 +468,7 @@ def link_runs(met: DataFrame, sets: DataFrame) -> tuple[DataFrame, DataFrame]:
             drop(links, components)
             links, components = all_links, connected_components(all_links)
         if not narrowing:
-            drop(several)
+            drop(several, shingled)
             return links, components
         last, met = several, several.where("set_id <> first").drop("first", "component")
 

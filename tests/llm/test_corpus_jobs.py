@@ -133,6 +133,18 @@ def test_a_group_of_near_and_too_distant_copies(spark):
         (len(s), sum(held[x] > 1 for x in s)) for s in {frozenset(s) for s in sets})
 
 
+def test_texts_of_one_mould_that_are_too_different_make_few_pairs(spark, monkeypatch):
+    # Made-up texts: each shares every one of its own passages with one other text, and the rest with all.
+    passage = lambda k, j: [f"common{j}x{i}" for i in range(22)] + [f"own{j}x{min(k, k ^ 1 << j)}x{i}" for i in range(8)]
+    texts = [" ".join(w for j in range(6) for w in passage(k, j)) for k in range(64)]
+    compared, check = [], near_duplicates.check_in_turns
+    monkeypatch.setattr(near_duplicates, "check_in_turns", lambda pairs, sets: compared.append(pairs.count()) or check(pairs, sets))
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    found = near_duplicates.link_documents(docs).collect()
+    assert all(r["component_id"] == r["doc_id"] for r in found) and len(found) == 64
+    assert compared[-1] <= 64 * 6 // 2
+
+
 def test_repeats_match_brute_force(docs, texts, none):
     raw = {k: (t or "").encode() for k, t in texts.items()}
     seen = Counter(b[i:i + 200] for b in raw.values() for i in range(len(b) - 199))
