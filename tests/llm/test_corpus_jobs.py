@@ -312,6 +312,28 @@ def test_long_unseen_words_cost_by_their_length(spark):
     assert 9 < score[20] / score[10] < 11 and 9 < score[30] / score[20] < 11
 
 
+def test_model_predicts_bytes_across_words(spark):
+    # Made-up texts: only the word before tells which of two endings, and whether the text ends, comes next.
+    rows = [(k, ("ab xyzq " if k % 2 else "cd xyzw ") * 40) for k in range(200)]
+    scored = language_model.score_texts(spark.createDataFrame(rows, "doc_id long, text string"), F.col("doc_id") % 10 < 2).collect()
+    strings, sizes = language_model.byte_strings(words.split_words(np.frombuffer(b" Ab  cab", np.uint8), np.array([0, 4, 4, 8])))
+    assert sizes.tolist() == [4, 1, 5] and bytes(int(x) & 255 for x in strings) == b"ab \n\ncab \n"
+    assert int(strings[3]).to_bytes(6) == b"\n\nab \n" and int(strings[4]).to_bytes(6) == b"\n" * 6
+    # By its words alone, each would cost at least a bit for every second one.
+    assert len(scored) == 200 and all(r["score"] > -0.5 * 40 * math.log10(2) for r in scored)
+
+
+def test_weights_are_those_of_the_whole_tree():
+    # Split between short and long contexts, the tree says the same as in one piece.
+    draw = np.random.default_rng(5)
+    text = draw.choice(np.frombuffer(b"abc ", np.uint8), 3000)
+    strings, _ = language_model.byte_strings(words.split_words(text, np.array([0, 3000])))
+    strings, counts = np.unique(strings, return_counts=True)
+    whole, long = language_model.ContextTree(strings, counts), language_model.ContextTree(strings, counts, language_model.SHARED)
+    asked = np.append(strings, int.from_bytes(b"zzzab "))
+    assert np.allclose(whole.log10(asked), language_model.ContextTree.above(*long.roots).log10(asked, long.bits(asked)), rtol=1e-5)
+
+
 def test_model_spends_no_more_than_all_probability():
     strings = np.array([int.from_bytes(b"  a"), int.from_bytes(b" ab"), int.from_bytes(b"ab ")])
     tree = language_model.ContextTree(strings, np.array([5.0, 3.0, 3.0]))
